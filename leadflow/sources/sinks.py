@@ -63,3 +63,31 @@ def publish_views(tables: dict[str, DataFrame]) -> None:
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
+
+
+def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+    """Make catalog table ``name`` read the data at ``path``.
+
+    Used after a new version has been written completely to its own folder:
+    readers of the table see the previous version until this switch.
+    """
+    q = _quote(name)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {q} USING {fmt} LOCATION '{path}'")
+
+
+def write_version(df: DataFrame, name: str, base: str, version: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as a new version folder of table ``name`` and switch the
+    table to it once the write has committed. Returns the version's path.
+
+    Versions are named by the caller (for example by the increments they
+    contain), so a replay after a failure rewrites the same folder instead of
+    adding a new one.
+    """
+    path = f"{base.rstrip('/')}/version={version}"
+    df.write.mode("overwrite").format(fmt).save(path)
+    point_table(df.sparkSession, name, path, fmt)
+    return path
