@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadflow.operators import changes, silver
 from leadflow.session import job_dir
 from leadflow.sources.bronze import RawTables
-from leadflow.sources.sinks import write_version
+from leadflow.sources.sinks import read_if_exists, write_version
 
 CURRENT_DEAL_COLUMNS = ["deal_id", "lead_id", "stage", "value", "close_date", "account_name"]
 
@@ -65,9 +65,9 @@ def load_deal_changes(
     manifest_path = f"{out_dir}/_applied_increments"
     base = f"{out_dir}/{table}"
     tagged = feed.withColumn("increment_id", increment_of.cast("string"))
-    fs_has_manifest = _exists(spark, manifest_path)
+    applied = read_if_exists(spark, manifest_path)
+    fs_has_manifest = applied is not None
     if fs_has_manifest:
-        applied = spark.read.parquet(manifest_path)
         current = spark.read.parquet(_latest_version(spark, manifest_path))
         pending = tagged.join(applied.select("increment_id"), "increment_id", "left_anti")
     else:
@@ -87,12 +87,6 @@ def load_deal_changes(
     return spark.read.parquet(path).select(*CURRENT_DEAL_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _latest_version(spark: SparkSession, manifest_path: str) -> str:
     row = spark.read.parquet(manifest_path).orderBy(F.col("applied_at").desc(), F.col("version_path").desc()).first()
     return row["version_path"]

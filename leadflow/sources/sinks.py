@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,3 +92,55 @@ def write_version(df: DataFrame, name: str, base: str, version: str, fmt: str =
     df.write.mode("overwrite").format(fmt).save(path)
     point_table(df.sparkSession, name, path, fmt)
     return path
+
+
+def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The data at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+class VersionLog:
+    """Numbered versions of one table under ``base``, each in its own folder.
+
+    A version is written completely before it is recorded in a small log
+    table (``base/_versions``), so readers never see a half-written version,
+    and re-writing a version number after a failure replaces that folder.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.fmt = fmt
+        self.log_path = f"{self.base}/_versions"
+
+    def path(self, version: int) -> str:
+        return f"{self.base}/version={version}"
+
+    def latest(self) -> tuple[int, str] | None:
+        log = read_if_exists(self.spark, self.log_path)
+        if log is None:
+            return None
+        row = log.orderBy(F.col("version").desc()).select("version", "path").first()
+        return None if row is None else (int(row["version"]), row["path"])
+
+    def read_latest(self) -> DataFrame | None:
+        found = self.latest()
+        return None if found is None else self.spark.read.format(self.fmt).load(found[1])
+
+    def commit(self, df: DataFrame, version: int, table: str | None = None) -> str:
+        path = self.path(version)
+        df.write.mode("overwrite").format(self.fmt).save(path)
+        entry = self.spark.range(1).select(
+            F.lit(version).cast("bigint").alias("version"),
+            F.lit(path).alias("path"),
+            F.current_timestamp().alias("committed_at"),
+        )
+        entry.write.mode("append").parquet(self.log_path)
+        if table:
+            point_table(self.spark, table, path, self.fmt)
+        return path
