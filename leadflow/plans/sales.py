@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.operators import attribution, gold, kpis, silver, sketches
+from leadflow.operators import attribution, gold, kpis, propensity, silver, sketches
 from leadflow.plans.sql_fragments import (
     LATEST_DEALS_SQL,
     SILVER_DEALS_SQL,
@@ -211,3 +211,11 @@ SELECT g.*, CAST(coalesce(a.n, 0) AS BIGINT) AS account_records FROM g LEFT JOIN
 def deal_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of deal value per normalised stage."""
     return sketches.value_quantiles(_latest_deals(RawTables(spark, folder)))
+
+
+def deal_win_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Open deals scored with a win probability learned from closed deals."""
+    raw = RawTables(spark, folder)
+    return propensity.deal_win_propensity(
+        _latest_deals(raw), raw.deal_changes, silver.latest_entities(raw.crm_leads, "crm_leads"), raw.crm_accounts
+    )
