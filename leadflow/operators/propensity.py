@@ -80,15 +80,22 @@ def propensity_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
-def fit_propensity(features: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
-    """Fit on closed deals: label 1 for won, 0 for lost."""
+def fit_propensity(features: DataFrame, model_path: str, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
+    """Fit on closed deals (label 1 for won, 0 for lost), save the model to
+    ``model_path`` and return the saved model.
+
+    Scoring uses the saved copy: it carries no training summary, which holds
+    a reference to the session that cannot be shipped to tasks.
+    """
     closed = features.filter(F.col("outcome") != "open").withColumn(
         "label", (F.col("outcome") == "won").cast("double")
     ).persist()
     try:
-        return propensity_pipeline(reg_param, max_iter).fit(closed)
+        fitted = propensity_pipeline(reg_param, max_iter).fit(closed)
     finally:
         closed.unpersist()
+    fitted.write().overwrite().save(model_path)
+    return PipelineModel.load(model_path)
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -98,10 +105,11 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def deal_win_propensity(deals: DataFrame, changes: DataFrame, leads: DataFrame, accounts: DataFrame,
-                        won_mode: str = "contains") -> DataFrame:
-    """Open deals (neither won nor lost) with a learned probability of being won."""
+                        model_path: str, won_mode: str = "contains") -> DataFrame:
+    """Open deals (neither won nor lost) with a learned probability of being
+    won; the fitted model is kept at ``model_path``."""
     features = deal_features(deals, changes, leads, accounts, won_mode)
-    model = fit_propensity(features)
+    model = fit_propensity(features, model_path)
     open_deals = features.filter(F.col("outcome") == "open")
     return score(model, open_deals).select(
         "deal_id", "stage", "value", "close_date", "account_name", "win_probability"

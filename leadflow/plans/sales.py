@@ -12,6 +12,7 @@ from leadflow.plans.sql_fragments import (
     WON_CONTAINS_SQL,
     WON_EXACT_SQL,
 )
+from leadflow.session import fresh_dir
 from leadflow.sources.bronze import RawTables
 
 
@@ -217,5 +218,6 @@ def deal_win_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Open deals scored with a win probability learned from closed deals."""
     raw = RawTables(spark, folder)
     return propensity.deal_win_propensity(
-        _latest_deals(raw), raw.deal_changes, silver.latest_entities(raw.crm_leads, "crm_leads"), raw.crm_accounts
+        _latest_deals(raw), raw.deal_changes, silver.latest_entities(raw.crm_leads, "crm_leads"), raw.crm_accounts,
+        fresh_dir(spark, "deal_win_propensity", "model"),
     )

@@ -158,7 +158,7 @@ def test_lineage_stamps(spark, sf_check):
     assert kept.filter(F.col("batch_id") == "batch-7").count() == raw.select("deal_id").distinct().count()
 
 
-def test_propensity_is_calibrated_on_held_out_deals(spark, sf_check):
+def test_propensity_is_calibrated_on_held_out_deals(spark, sf_check, tmp_path):
     from leadflow.sources.bronze import RawTables
 
     raw = RawTables(spark, sf_check)
@@ -169,7 +169,7 @@ def test_propensity_is_calibrated_on_held_out_deals(spark, sf_check):
     closed = feats.filter(F.col("outcome") != "open")
     bucket = F.abs(F.xxhash64("deal_id")) % 5
     train, test = closed.filter(bucket != 0), closed.filter(bucket == 0)
-    model = propensity.fit_propensity(train)
+    model = propensity.fit_propensity(train, str(tmp_path / "model"))
     scored = propensity.score(model, test).select("outcome", "win_probability").collect()
     y = [1.0 if r.outcome == "won" else 0.0 for r in scored]
     p = [r.win_probability for r in scored]
