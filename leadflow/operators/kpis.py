@@ -149,7 +149,8 @@ def sales_funnel(deals: DataFrame, stages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("deals_count"),
         F.sum("value").cast(SUM_DECIMAL).alias("total_value"),
     )
-    total = deals.agg(F.count(F.lit(1))).scalar()
+    # The total comes from the per-stage aggregate, not from a second pass over the deals.
+    total = per_key.agg(F.sum("deals_count")).scalar()
     lookup = stages.select(F.col("stage_key").alias("_key"), "stage_order")
     joined = per_key.join(lookup, F.col("stage_key") == F.col("_key"), "left")
     return joined.select(
@@ -161,32 +162,32 @@ def sales_funnel(deals: DataFrame, stages: DataFrame) -> DataFrame:
     )
 
 
-def _projects_per_won_deal(deals: DataFrame, projects: DataFrame, won_mode: str) -> DataFrame:
-    """Won deals left-joined to their project counts (one row per won deal).
+def deal_link_totals(deals: DataFrame, projects: DataFrame, won_mode: str = "contains") -> DataFrame:
+    """One row over all deals: deals_total, deals_won, projects_created,
+    deals_converted and linked_revenue, in a single pass over the deals.
 
-    Projects are counted per deal_id before the join, so a deal with many
-    projects never multiplies deal rows.
+    Projects are first counted per deal_id, so the left join is one row per
+    deal and a deal with many projects never multiplies its value.
     """
-    won = deals.filter(is_won("stage", won_mode)).select("deal_id", "value")
-    counts = projects.filter(F.col("deal_id").isNotNull()).groupBy("deal_id").agg(
+    counts = projects.filter(F.col("deal_id").isNotNull()).groupBy(F.col("deal_id").alias("_pdeal")).agg(
         F.count(F.lit(1)).alias("n_projects")
     )
-    return won.join(counts, "deal_id", "left").withColumn(
-        "n_projects", F.coalesce(F.col("n_projects"), F.lit(0)).cast("bigint")
+    won = F.coalesce(is_won("stage", won_mode), F.lit(False))
+    joined = deals.select("deal_id", "stage", "value").join(counts, F.col("deal_id") == F.col("_pdeal"), "left")
+    n = F.coalesce(F.col("n_projects"), F.lit(0))
+    linked = won & (n > 0)
+    return joined.agg(
+        F.count(F.lit(1)).alias("deals_total"),
+        F.count_if(won).alias("deals_won"),
+        F.coalesce(F.sum(F.when(won, n)), F.lit(0)).cast("bigint").alias("projects_created"),
+        F.count_if(linked).alias("deals_converted"),
+        F.coalesce(F.sum(F.when(linked, F.col("value"))).cast(SUM_DECIMAL), zero_money()).alias("linked_revenue"),
     )
 
 
 def project_link_totals(deals: DataFrame, projects: DataFrame, won_mode: str = "contains") -> DataFrame:
     """One row: deals_won, projects_created, deals_converted, linked_revenue."""
-    linked = _projects_per_won_deal(deals, projects, won_mode)
-    return linked.agg(
-        F.count(F.lit(1)).alias("deals_won"),
-        F.coalesce(F.sum("n_projects"), F.lit(0)).cast("bigint").alias("projects_created"),
-        F.count_if(F.col("n_projects") > 0).alias("deals_converted"),
-        F.coalesce(F.sum(F.when(F.col("n_projects") > 0, F.col("value"))).cast(SUM_DECIMAL), zero_money()).alias(
-            "linked_revenue"
-        ),
-    )
+    return deal_link_totals(deals, projects, won_mode).drop("deals_total")
 
 
 def deals_to_projects(deals: DataFrame, projects: DataFrame, won_mode: str = "contains") -> DataFrame:
@@ -254,15 +255,15 @@ def executive_scorecard(
 ) -> DataFrame:
     """One row with the nine documented metrics across marketing, sales and delivery.
 
-    Each metric group is its own global aggregate; they are combined as
-    scalar subqueries, which Spark evaluates once each.
+    All deal metrics come from one pass over the deals; marketing, lead and
+    task metrics are global aggregates of their own, attached as scalar
+    subqueries (evaluated once each), so no join can fan out.
     """
-    links = project_link_totals(deals, projects, won_mode)
-    conv = conversion_rate(deals, won_mode)
+    links = deal_link_totals(deals, projects, won_mode)
     completion = project_completion(projects, tasks)
     leads_generated = marketing.agg(F.sum("leads")).scalar()
     qualified = leads_qualified(leads, qualified_statuses).select("leads_qualified").scalar()
-    rate = conv.select("conversion_rate").scalar()
+    rate = ratio("deals_won", "deals_total")
     completion_pct = completion.select("completion_pct").scalar()
     return links.select(
         leads_generated.cast("bigint").alias("leads_generated"),
