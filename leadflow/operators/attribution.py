@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.rules import completed_task, count_where, is_lost, is_won, space_trim_lower
 from leadflow.operators.gold import SUM_DECIMAL, task_summary, zero_money
+from leadflow.operators.joins import distinct_keys, split_left_join
 
 
 
@@ -72,10 +73,10 @@ def leads_to_deals(leads: DataFrame, deals: DataFrame) -> DataFrame:
     d = deals.filter(F.col("lead_id").isNotNull()).select(
         F.col("lead_id").alias("_lead"), "deal_id", "stage", "value", "close_date"
     )
-    j = leads.select("lead_id", "source", "status", "created_date").join(
-        d, F.col("lead_id") == F.col("_lead"), "left"
+    return split_left_join(
+        leads.select("lead_id", "source", "status", "created_date"),
+        d, "lead_id", "_lead", ["deal_id", "stage", "value", "close_date"],
     )
-    return j.select("lead_id", "source", "status", "created_date", "deal_id", "stage", "value", "close_date")
 
 
 def lead_to_delivery(
@@ -85,8 +86,8 @@ def lead_to_delivery(
     lead x deal x project. Tasks are summarised per project before joining."""
     chain = leads_to_deals(leads, deals)
     p = projects.select(F.col("deal_id").alias("_pdeal"), "project_id")
-    linked = chain.join(
-        p, (F.col("deal_id") == F.col("_pdeal")) & F.coalesce(is_won("stage", won_mode), F.lit(False)), "left"
+    linked = split_left_join(
+        chain, p, "deal_id", "_pdeal", ["project_id"], F.coalesce(is_won("stage", won_mode), F.lit(False))
     )
     summary = task_summary(tasks).withColumnRenamed("project_id", "_tproj")
     full = linked.join(summary, F.col("project_id") == F.col("_tproj"), "left")
@@ -167,7 +168,7 @@ def project_start_lag(deals: DataFrame, projects: DataFrame, won_mode: str = "co
 def unstarted_won_deals(deals: DataFrame, projects: DataFrame, won_mode: str = "contains") -> DataFrame:
     """Won deals for which no project names the deal: the delivery backlog."""
     won = deals.filter(is_won("stage", won_mode))
-    with_project = projects.select(F.col("deal_id").alias("_deal")).filter(F.col("_deal").isNotNull())
+    with_project = distinct_keys(projects, "deal_id", "_deal")
     return won.join(with_project, won["deal_id"] == with_project["_deal"], "left_anti").select(
         "deal_id", "account_name", "value", "close_date"
     )

@@ -3,7 +3,8 @@
 Aggregations are plain ``groupBy().agg()`` so Spark splits them into a
 map-side partial and a final step; skewed groups (one always-on campaign, one
 huge account) are combined before the shuffle. Every join that meets a skewed
-fact table (tasks) joins an aggregate that is already one row per key.
+fact table (tasks) joins an aggregate that is already one row per key, and a
+left join whose right side may hold a hot key is split (see ``joins``).
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.rules import completed_task, count_where, is_won, pct, ratio
+from leadflow.operators.joins import split_left_join
 
 SUM_DECIMAL = "decimal(38,2)"
 
@@ -135,7 +137,7 @@ def sales_to_projects(deals: DataFrame, projects: DataFrame, won_mode: str = "ex
         "project_name",
         F.col("status").alias("project_status"),
     )
-    joined = won.join(p, won["deal_id"] == p["p_deal_id"], "left")
+    joined = split_left_join(won, p, "deal_id", "p_deal_id", ["project_id", "project_name", "project_status"])
     return joined.select(
         "deal_id",
         "lead_id",

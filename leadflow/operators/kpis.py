@@ -226,7 +226,7 @@ def project_completion(projects: DataFrame, tasks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         count_where(completed_task("status")).alias("done"),
     )
-    known = per_project.join(projects.select("project_id"), "project_id", "left_semi")
+    known = per_project.join(projects.select("project_id").distinct(), "project_id", "left_semi")
     agg = known.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_tasks"),
         F.coalesce(F.sum("done"), F.lit(0)).cast("bigint").alias("completed_tasks"),

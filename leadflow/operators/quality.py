@@ -87,7 +87,7 @@ def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, table: str) -
     """One row (table, 'orphan', n): child rows whose non-NULL ``fk`` matches
     no parent ``pk`` (exact text). The child is grouped by ``fk`` first."""
     per_fk = child.filter(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("_fk")).agg(F.count(F.lit(1)).alias("_n"))
-    keys = parent.select(F.col(pk).alias("_pk")).filter(F.col("_pk").isNotNull())
+    keys = parent.select(F.col(pk).alias("_pk")).filter(F.col("_pk").isNotNull()).distinct()
     missing = per_fk.join(keys, F.col("_fk") == F.col("_pk"), "left_anti")
     return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan")).select(
         F.lit(table).alias("table_name"), F.lit("orphan").alias("check_name"), F.col("orphan").alias("failures")
