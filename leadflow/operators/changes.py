@@ -33,21 +33,52 @@ def deal_cycle_time(changes: DataFrame, won_mode: str = "contains") -> DataFrame
     )
 
 
-def stage_transitions(changes: DataFrame) -> DataFrame:
+# Width of the change_seq buckets used to pair consecutive versions. A deal
+# has at most this many versions per bucket (change_seq is unique per version).
+SEQ_BUCKET = 1 << 20
+
+
+def consecutive_versions(versions: DataFrame, key: str, seq: str, value: str, bucket: int = SEQ_BUCKET) -> DataFrame:
+    """(from, to) value pairs of consecutive versions of each key, ordered by ``seq``.
+
+    ``versions`` must hold one row per (key, seq). A window partitioned by
+    the key alone would put every version of a hot key into one task, so
+    versions are paired in two levels: inside windows partitioned by (key,
+    seq bucket), each holding at most ``bucket`` rows, and across buckets by
+    a window over one (first, last) summary per (key, bucket), which is
+    about ``bucket`` times smaller. Both levels are plain DataFrame windows.
+    """
+    bucketed = versions.withColumn("_bucket", F.expr(f"`{seq}` div {int(bucket)}"))
+    w1 = Window.partitionBy(key, "_bucket").orderBy(seq)
+    inner = bucketed.select(
+        F.lag(value).over(w1).alias("from_value"),
+        F.col(value).alias("to_value"),
+        (F.row_number().over(w1) > 1).alias("_has_prev"),
+    ).filter("_has_prev").drop("_has_prev")
+    ends = bucketed.groupBy(key, "_bucket").agg(
+        F.min(F.struct(seq, value)).alias("_first"),
+        F.max(F.struct(seq, value)).alias("_last"),
+    )
+    w2 = Window.partitionBy(key).orderBy("_bucket")
+    across = ends.select(
+        F.lag(F.col("_last")[value]).over(w2).alias("from_value"),
+        F.col("_first")[value].alias("to_value"),
+        (F.row_number().over(w2) > 1).alias("_has_prev"),
+    ).filter("_has_prev").drop("_has_prev")
+    return inner.unionByName(across)
+
+
+def stage_transitions(changes: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:
     """Counts of (from_stage, to_stage) moves between consecutive versions.
 
-    Repeated rows count once. Consecutive versions are paired with ``lag``
-    over each deal's versions in change order; the counts are a grouped
-    aggregate over the pairs.
+    Stages are space-trimmed and lower-cased; repeated rows count once; a
+    deal with one version gives none.
     """
-    versions = changes.select("deal_id", "change_seq", "stage").distinct()
-    w = Window.partitionBy("deal_id").orderBy("change_seq")
-    pairs = versions.select(
-        F.lag(space_trim_lower("stage")).over(w).alias("from_stage"),
-        space_trim_lower("stage").alias("to_stage"),
-        (F.row_number().over(w) > 1).alias("has_prev"),
-    ).filter("has_prev")
-    return pairs.groupBy("from_stage", "to_stage").agg(F.count(F.lit(1)).alias("transitions"))
+    versions = changes.select("deal_id", "change_seq", space_trim_lower("stage").alias("stage")).distinct()
+    pairs = consecutive_versions(versions, "deal_id", "change_seq", "stage", bucket)
+    return pairs.groupBy(F.col("from_value").alias("from_stage"), F.col("to_value").alias("to_stage")).agg(
+        F.count(F.lit(1)).alias("transitions")
+    )
 
 
 def high_water_mark(target: DataFrame, ts_col: str):

@@ -125,3 +125,24 @@ def test_deal_change_stream_late_rows_and_restart(spark, sf_check, tmp_path):
     assert_same_bag(spark_rows(pipeline), spark_rows(gold.sales_pipeline(expected)))
     kpis = spark.read.parquet(f"{out}/gold_executive_kpis")
     assert_same_bag(spark_rows(kpis), spark_rows(gold.executive_kpis(expected)))
+
+
+def test_stage_transitions_across_seq_buckets(spark, sf_check):
+    from leadflow.plans.changes import STAGE_TRANSITIONS_SQL
+
+    feed = RawTables(spark, sf_check).deal_changes
+    expected = duck_views(sf_check).execute(STAGE_TRANSITIONS_SQL).fetchall()
+    for bucket in (1, 2, 3, 1000):
+        assert_same_bag(spark_rows(changes.stage_transitions(feed, bucket)), expected)
+
+
+def test_stage_transitions_hot_deal(spark):
+    # Made-up change feed: one deal with 5,000 versions cycling through stages, plus a small deal.
+    names = ["Qualification", "Proposal", " won ", None]
+    rows = [("hot", names[i % 4], i * 3) for i in range(5000)] + [("cold", "Won", 7), ("cold", "Lost", 2)]
+    rows += rows[:10]
+    df = spark.createDataFrame(rows, "deal_id STRING, stage STRING, change_seq BIGINT")
+    got = {(r.from_stage, r.to_stage): r.transitions for r in changes.stage_transitions(df, bucket=64).collect()}
+    assert sum(got.values()) == 4999 + 1
+    assert got[("lost", "won")] == 1
+    assert got[("qualification", "proposal")] == 1250
