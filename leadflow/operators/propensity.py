@@ -71,13 +71,13 @@ def deal_features(deals: DataFrame, changes: DataFrame, leads: DataFrame, accoun
 
 
 def propensity_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORICAL], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
                             standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def fit_propensity(features: DataFrame, model_path: str, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
@@ -108,7 +108,8 @@ def deal_win_propensity(deals: DataFrame, changes: DataFrame, leads: DataFrame,
                         model_path: str, won_mode: str = "contains") -> DataFrame:
     """Open deals (neither won nor lost) with a learned probability of being
     won; the fitted model is kept at ``model_path``."""
-    features = deal_features(deals, changes, leads, accounts, won_mode)
+    # Fitting and scoring both read the features: checkpoint them once.
+    features = deal_features(deals, changes, leads, accounts, won_mode).checkpoint(eager=True)
     model = fit_propensity(features, model_path)
     open_deals = features.filter(F.col("outcome") == "open")
     return score(model, open_deals).select(

@@ -77,7 +77,7 @@ def build_silver(spark: SparkSession, raw: RawTables, out_dir: str, fmt: str = "
     figures = {}
     for name, df in silver_frames(raw).items():
         figures[name] = write_observed(df, name, f"{out_dir}/{name}", fmt)["row_count"]
-    publish_views({name: spark.table(name) for name in SILVER_TABLES})
+    publish_views({name: spark.read.format(fmt).load(f"{out_dir}/{name}") for name in SILVER_TABLES})
     return _counts(spark, "table_name", figures)
 
 

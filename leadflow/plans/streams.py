@@ -1,8 +1,11 @@
 """Streaming jobs over a folder of raw tables: start, drain what has landed, return the result.
 
-Each job keeps its checkpoint and output under a folder named after the job
-and the input folder, so running it again resumes from the checkpoint: files
-already processed are not read again and nothing is counted twice.
+Each job keeps its checkpoint and output under a folder named after the job,
+the Spark application and the input folder, so calling it again in the same
+application resumes from the checkpoint: files already processed are not
+read again and nothing is counted twice. Pipelines that must resume across
+applications call the ``leadflow.streaming`` functions with their own
+checkpoint and output locations.
 """
 
 from __future__ import annotations
@@ -10,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.plans.marketing import GOLD_MARKETING_PERFORMANCE_SQL, SILVER_MARKETING_LEADS_SQL
-from leadflow.session import job_dir
+from leadflow.session import app_dir
 from leadflow.streaming import deal_changes as deal_stream
 from leadflow.streaming import marketing as marketing_stream_mod
 
 
 def _place(spark: SparkSession, job: str, folder: str) -> str:
     tag = folder.rstrip("/").replace("/", "_").strip("_")
-    return f"{job_dir(spark, job)}/{tag}"
+    return f"{app_dir(spark, job)}/{tag}"
 
 
 def _sources(folder: str) -> dict[str, tuple[str, str | None]]:

@@ -36,3 +36,13 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder for one run (output locations, stream checkpoints)."""
     return job_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def app_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder scoped to this Spark application, for state that a job keeps
+    between calls in one application (stream checkpoints, load manifests).
+
+    Long-lived pipelines that must resume across applications pass explicit
+    checkpoint and table locations to the streaming and loading functions.
+    """
+    return job_dir(spark, *parts, spark.sparkContext.applicationId)
