@@ -13,15 +13,30 @@ from pyspark.sql import functions as F
 from leadflow.operators import silver
 from leadflow.schemas import EXPORT_HEADERS
 from leadflow.sources.csv_exports import read_csv_export
-from leadflow.sources.sinks import publish_views
+from leadflow.sources.sinks import publish_views, write_table
 
 WAREHOUSE_EXPORTS = ("meta_ads", "google_ads", "youtube_analytics", "crm_leads", "crm_accounts")
 WAREHOUSE_VIEWS = ("silver_marketing_leads", "silver_sales_leads", "silver_accounts")
 
 
-def warehouse_frames(spark: SparkSession, exports: dict[str, str]) -> dict[str, DataFrame]:
-    """The three warehouse silver frames from export paths keyed by raw table name."""
+def load_raw_exports(spark: SparkSession, exports: dict[str, str], out_dir: str | None = None,
+                     fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Read each export into its raw table. With ``out_dir`` the raw tables
+    are stored (as ``bronze_<table>``) and read back, so the CSV text is
+    parsed once however many views use it."""
     raw = {t: read_csv_export(spark, exports[t], t) for t in WAREHOUSE_EXPORTS}
+    if out_dir is None:
+        return raw
+    stored = {}
+    for t, df in raw.items():
+        path = f"{out_dir}/bronze_{t}"
+        write_table(df, f"bronze_{t}", path, fmt)
+        stored[t] = spark.read.format(fmt).load(path)
+    return stored
+
+
+def warehouse_frames(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three warehouse silver frames over the five raw tables."""
     return {
         "silver_marketing_leads": silver.silver_marketing_leads(
             raw["meta_ads"], raw["google_ads"], raw["youtube_analytics"]
@@ -31,9 +46,11 @@ def warehouse_frames(spark: SparkSession, exports: dict[str, str]) -> dict[str,
     }
 
 
-def load_warehouse_exports(spark: SparkSession, exports: dict[str, str]) -> DataFrame:
-    """Load the exports, publish the three views, return (view_name, row_count)."""
-    publish_views(warehouse_frames(spark, exports))
+def load_warehouse_exports(spark: SparkSession, exports: dict[str, str], out_dir: str | None = None,
+                           fmt: str = "parquet") -> DataFrame:
+    """Load the exports into raw tables (stored under ``out_dir`` when given),
+    publish the three views, return (view_name, row_count)."""
+    publish_views(warehouse_frames(load_raw_exports(spark, exports, out_dir, fmt)))
     parts = [
         spark.table(v).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(v).alias("view_name"), "row_count")
         for v in WAREHOUSE_VIEWS
