@@ -45,27 +45,33 @@ def consecutive_versions(versions: DataFrame, key: str, seq: str, value: str, bu
     the key alone would put every version of a hot key into one task, so
     versions are paired in two levels: inside windows partitioned by (key,
     seq bucket), each holding at most ``bucket`` rows, and across buckets by
-    a window over one (first, last) summary per (key, bucket), which is
-    about ``bucket`` times smaller. Both levels are plain DataFrame windows.
+    a window over the first and last version of each (key, bucket), which is
+    about ``bucket`` times smaller. Both levels read the same windowed frame.
     """
     bucketed = versions.withColumn("_bucket", F.expr(f"`{seq}` div {int(bucket)}"))
     w1 = Window.partitionBy(key, "_bucket").orderBy(seq)
-    inner = bucketed.select(
-        F.lag(value).over(w1).alias("from_value"),
-        F.col(value).alias("to_value"),
-        (F.row_number().over(w1) > 1).alias("_has_prev"),
-    ).filter("_has_prev").drop("_has_prev")
-    ends = bucketed.groupBy(key, "_bucket").agg(
-        F.min(F.struct(seq, value)).alias("_first"),
-        F.max(F.struct(seq, value)).alias("_last"),
+    win = bucketed.select(
+        key,
+        "_bucket",
+        seq,
+        value,
+        F.lag(value).over(w1).alias("_prev"),
+        F.row_number().over(w1).alias("_rn"),
+        F.lead(seq).over(w1).isNull().alias("_is_last"),
+    )
+    inner = win.filter(F.col("_rn") > 1).select(F.col("_prev").alias("from_value"), F.col(value).alias("to_value"))
+    # The first and last version of every (key, bucket), in one small frame.
+    ends = win.filter((F.col("_rn") == 1) | F.col("_is_last")).select(
+        key, "_bucket", seq, value, (F.col("_rn") == 1).alias("_is_first")
     )
-    w2 = Window.partitionBy(key).orderBy("_bucket")
+    w2 = Window.partitionBy(key).orderBy("_bucket", seq)
     across = ends.select(
-        F.lag(F.col("_last")[value]).over(w2).alias("from_value"),
-        F.col("_first")[value].alias("to_value"),
-        (F.row_number().over(w2) > 1).alias("_has_prev"),
-    ).filter("_has_prev").drop("_has_prev")
-    return inner.unionByName(across)
+        F.lag(value).over(w2).alias("from_value"),
+        F.col(value).alias("to_value"),
+        F.col("_is_first"),
+        F.lag("_bucket").over(w2).alias("_prev_bucket"),
+    ).filter(F.col("_is_first") & F.col("_prev_bucket").isNotNull())
+    return inner.unionByName(across.select("from_value", "to_value"))
 
 
 def stage_transitions(changes: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:

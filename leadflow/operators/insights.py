@@ -50,7 +50,7 @@ def stage_reach(changes: DataFrame, stages: DataFrame) -> DataFrame:
     share of all deals in the feed, and the stage's order from the lookup."""
     reached = changes.select("deal_id", space_trim_lower("stage").alias("stage_key")).distinct()
     per_stage = reached.groupBy("stage_key").agg(F.count(F.lit(1)).alias("deals_reached"))
-    total = changes.agg(F.count_distinct("deal_id")).scalar()
+    total = reached.agg(F.count_distinct("deal_id")).scalar()
     lookup = stages.select(F.col("stage_key").alias("_key"), "stage_order")
     j = per_stage.join(lookup, F.col("stage_key") == F.col("_key"), "left")
     return j.select(

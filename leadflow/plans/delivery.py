@@ -99,8 +99,11 @@ FROM ({_DELIVERY_SQL})
 def gold_sales_to_projects(spark: SparkSession, folder: str) -> DataFrame:
     """Won deals (strict rule) mapped to their projects, flagging deals without one."""
     raw = RawTables(spark, folder)
+    # Both inputs feed two join branches; checkpoint them so each is deduplicated once.
     return gold.sales_to_projects(
-        silver.silver_table(raw.crm_deals, "crm_deals"), silver.silver_table(raw.projects, "projects"), "exact"
+        silver.silver_table(raw.crm_deals, "crm_deals").checkpoint(eager=True),
+        silver.silver_table(raw.projects, "projects").checkpoint(eager=True),
+        "exact",
     )
 
 
