@@ -229,3 +229,26 @@ def test_null_quarantine_keeps_every_row(spark, odd_dir):
     assert clean.filter(F.col("source").isNull() | F.col("status").isNull()).count() == 0
     reasons = {r.reason for r in rejected.select("reason").distinct().collect()}
     assert reasons <= {"missing lead_id", "missing contact_email"}
+
+
+def test_raw_read_tolerates_extra_and_missing_columns(spark, tmp_path):
+    from leadflow.sources.bronze import read_bronze
+
+    path = str(tmp_path / "meta_ads.parquet")
+    spark.createDataFrame(
+        [(dt.date(2024, 1, 1), "c", 10, D("1.5"), D("3.00"), 99)],
+        "date DATE, campaign_name STRING, impressions BIGINT, ctr DECIMAL(9,4), cpc DECIMAL(18,2), extra INT",
+    ).write.parquet(path)
+    df = read_bronze(spark, path)
+    assert df.columns == ["date", "campaign_name", "impressions", "ctr", "spend", "leads"]
+    assert dict(df.dtypes)["spend"] == "decimal(18,2)" and dict(df.dtypes)["leads"] == "bigint"
+    assert [tuple(r) for r in df.collect()] == [(dt.date(2024, 1, 1), "c", 10, D("1.5000"), None, None)]
+
+
+def test_raw_read_from_catalog_table(spark, tmp_path):
+    from leadflow.sources.bronze import read_bronze
+
+    spark.createDataFrame([("s1", 1, D("0.5"))], "stage_key STRING, stage_order INT, probability DECIMAL(5,4)") \
+        .write.mode("overwrite").option("path", str(tmp_path / "t")).saveAsTable("stages_catalog_copy")
+    df = read_bronze(spark, "stages_catalog_copy", "stages")
+    assert [tuple(r) for r in df.collect()] == [("s1", 1, D("0.5000"))]
