@@ -9,6 +9,8 @@
   aggregates, and orphans are counted after grouping the child by its
   foreign key, so hot keys never meet a skewed join.
 * ``with_lineage`` stamps raw rows with their table, file and load batch.
+* ``layer_audit`` gives row counts and money totals per table and layer, so
+  gold can be reconciled with bronze.
 """
 
 from __future__ import annotations
@@ -149,3 +151,25 @@ LINEAGE_COLUMNS = ("source_table", "source_file", "batch_id")
 def without_lineage(df: DataFrame) -> DataFrame:
     """The data columns only, for whole-row comparisons that must ignore stamps."""
     return df.select(*[c for c in df.columns if c not in LINEAGE_COLUMNS])
+
+
+def layer_audit(entries: Mapping[str, tuple[str, DataFrame, str | None]]) -> DataFrame:
+    """Per table: (table_name, layer, row_count, money_total) from one global
+    aggregate each, combined into one result (one Spark job).
+
+    ``entries`` maps a table name to (layer, DataFrame, money column or None).
+    Money totals skip NULLs and are 0 when there is nothing to add.
+    """
+    parts = []
+    for name, (layer, df, money) in entries.items():
+        total = F.sum(F.col(money)) if money else F.lit(None)
+        parts.append(
+            df.agg(
+                F.count(F.lit(1)).alias("row_count"),
+                F.coalesce(total.cast("decimal(38,2)"), F.lit(0).cast("decimal(38,2)")).alias("money_total"),
+            ).select(F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), "row_count", "money_total")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -383,20 +383,26 @@ def layer_reconciliation(spark: SparkSession, folder: str, fmt: str = "parquet")
         total = F.sum(F.col(money)) if money else F.sum(F.lit(0).cast("decimal(18,2)"))
         return df.observe(obs, F.count(F.lit(1)).alias("row_count"), total.alias("money_total")), obs
 
+    # The ad tables are observed where they flow, unshuffled, into the silver
+    # marketing write: that is the write's final stage, whose metrics count
+    # each task once even when tasks are retried.
     meta, o_meta = observed(raw.meta_ads, "meta_ads", "spend")
     google, o_google = observed(raw.google_ads, "google_ads", "cost")
     youtube, o_youtube = observed(raw.youtube_analytics, "youtube_analytics", None)
-    deals, o_deals = observed(raw.crm_deals, "crm_deals", "value")
 
     figures: dict[str, tuple[str, dict]] = {}
     figures["silver_marketing_leads"] = ("silver", write_observed(
         silver.silver_marketing_leads(meta, google, youtube), "silver_marketing_leads",
         f"{out_dir}/silver_marketing_leads", fmt, "cost"))
     figures["silver_deals"] = ("silver", write_observed(
-        silver.silver_table(deals, "crm_deals"), "silver_deals", f"{out_dir}/silver_deals", fmt, "value"))
-    for name, o in (("meta_ads", o_meta), ("google_ads", o_google), ("youtube_analytics", o_youtube),
-                    ("crm_deals", o_deals)):
+        silver.silver_table(raw.crm_deals, "crm_deals"), "silver_deals", f"{out_dir}/silver_deals", fmt, "value"))
+    for name, o in (("meta_ads", o_meta), ("google_ads", o_google), ("youtube_analytics", o_youtube)):
         figures[name] = ("bronze", o.get)
+    # Raw deals reach the silver write only through a shuffle (the distinct),
+    # where observed metrics could count a re-run map task twice; their
+    # figures come from a plain aggregate, which stays exact under retries.
+    bronze_deals = raw.crm_deals.agg(F.count(F.lit(1)).alias("row_count"), F.sum("value").alias("money_total"))
+    figures["crm_deals"] = ("bronze", bronze_deals.first().asDict())
     marketing = spark.read.format(fmt).load(f"{out_dir}/silver_marketing_leads")
     sdeals = spark.read.format(fmt).load(f"{out_dir}/silver_deals")
     figures["gold_marketing_performance"] = ("gold", write_observed(

@@ -252,3 +252,21 @@ def test_raw_read_from_catalog_table(spark, tmp_path):
         .write.mode("overwrite").option("path", str(tmp_path / "t")).saveAsTable("stages_catalog_copy")
     df = read_bronze(spark, "stages_catalog_copy", "stages")
     assert [tuple(r) for r in df.collect()] == [("s1", 1, D("0.5000"))]
+
+
+def test_layer_audit_reconciles(spark, sf_small):
+    from leadflow.operators.quality import layer_audit
+    from leadflow.sources.bronze import RawTables
+
+    raw = RawTables(spark, sf_small)
+    m = silver.silver_marketing_leads(raw.meta_ads, raw.google_ads, raw.youtube_analytics)
+    out = {r.table_name: r for r in layer_audit({
+        "meta_ads": ("bronze", raw.meta_ads, "spend"),
+        "google_ads": ("bronze", raw.google_ads, "cost"),
+        "youtube_analytics": ("bronze", raw.youtube_analytics, None),
+        "silver_marketing_leads": ("silver", m, "cost"),
+        "gold_marketing_performance": ("gold", gold.marketing_performance(m), "total_spend"),
+    }).collect()}
+    bronze = out["meta_ads"].money_total + out["google_ads"].money_total + out["youtube_analytics"].money_total
+    assert bronze == out["silver_marketing_leads"].money_total == out["gold_marketing_performance"].money_total
+    assert out["youtube_analytics"].money_total == 0
