@@ -337,10 +337,11 @@ FROM (SELECT unnest(data) AS e FROM deal_pages)
 # ------------------------------------------------------- lineage and audit
 
 def lineage_stamped_bronze(spark: SparkSession, folder: str, batch_id: str | None = None) -> DataFrame:
-    """Raw deal rows stamped with source table, source file and load batch."""
+    """Raw deal rows stamped with source table, source file and load batch
+    (by default the Spark application id of the load)."""
     path = RawTables(spark, folder).path("crm_deals")
     scanned = spark.read.schema(CRM_DEALS).parquet(path)
-    batch = batch_id or uuid.uuid4().hex
+    batch = batch_id or spark.sparkContext.applicationId
     return quality.with_lineage(scanned, "crm_deals", batch)
 
 
