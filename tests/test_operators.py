@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 from decimal import Decimal as D
 
 import pytest
@@ -270,3 +269,32 @@ def test_layer_audit_reconciles(spark, sf_small):
     bronze = out["meta_ads"].money_total + out["google_ads"].money_total + out["youtube_analytics"].money_total
     assert bronze == out["silver_marketing_leads"].money_total == out["gold_marketing_performance"].money_total
     assert out["youtube_analytics"].money_total == 0
+
+
+def test_csv_files_with_different_header_orders_fail(spark, tmp_path, sf_small):
+    from leadflow.schemas import EXPORT_HEADERS
+    from leadflow.sources.bronze import RawTables
+    from leadflow.sources.csv_exports import read_csv_export, write_csv_export
+
+    accounts = RawTables(spark, sf_small).crm_accounts
+    folder = str(tmp_path / "mixed")
+    write_csv_export(accounts.coalesce(1), folder, EXPORT_HEADERS["crm_accounts"])
+    write_csv_export(accounts.select(*accounts.columns[::-1]).coalesce(1), folder, EXPORT_HEADERS["crm_accounts"],
+                     mode="append")
+    with pytest.raises(Exception):
+        read_csv_export(spark, folder, "crm_accounts").collect()
+
+
+def test_split_left_join_with_hot_right_key(spark):
+    from leadflow.operators.joins import split_left_join
+
+    left = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("c", 4), (None, 5)], "k STRING, x INT")
+    right = spark.createDataFrame([("a", i) for i in range(2000)] + [("c", -1), ("z", 9)], "rk STRING, y INT")
+    out = split_left_join(left, right, "k", "rk", ["y"])
+    rows = [tuple(r) for r in out.collect()]
+    assert len(rows) == 2000 + 1 + 1 + 2
+    expected = [("b", 2, None), ("c", 4, -1), (None, 3, None), (None, 5, None)]
+    assert sorted((r for r in rows if r[0] != "a"), key=repr) == sorted(expected, key=repr)
+    won_only = split_left_join(left, right, "k", "rk", ["y"], F.col("x") > 1)
+    assert sorted((tuple(r) for r in won_only.collect()), key=repr) == sorted(
+        [("a", 1, None), ("b", 2, None), ("c", 4, -1), (None, 3, None), (None, 5, None)], key=repr)
