@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import gold, silver
-from leadflow.session import job_dir
+from leadflow.session import output_dir
 from leadflow.sources.deal_pages import read_deal_pages as scan_deal_pages
 from leadflow.sources.sinks import write_table
 
@@ -96,7 +96,7 @@ def refresh_from_pages(
 
 def deal_api_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The scheduled API run over the folder's landed pages; returns the stored pipeline."""
-    return refresh_from_pages(spark, _pages_path(folder), job_dir(spark, "deal_api_gold_refresh"))
+    return refresh_from_pages(spark, _pages_path(folder), output_dir(spark, "deal_api_gold_refresh", folder))
 
 
 DEAL_API_GOLD_REFRESH_SQL = f"""

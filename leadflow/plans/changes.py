@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import changes, silver
-from leadflow.session import app_dir
+from leadflow.session import app_dir, folder_tag
 from leadflow.sources.bronze import RawTables
 from leadflow.sources.sinks import read_if_exists, write_version
 
@@ -97,14 +97,10 @@ def incremental_deal_load(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables(spark, folder)
     initial = silver.latest_entities(raw.crm_deals, "crm_deals")
     feed = raw.deal_changes
-    out_dir = f"{app_dir(spark, 'incremental_deal_load')}/{_folder_tag(folder)}"
+    out_dir = f"{app_dir(spark, 'incremental_deal_load')}/{folder_tag(folder)}"
     return load_deal_changes(spark, initial, feed, F.date_format("changed_at", "yyyy-MM"), out_dir)
 
 
-def _folder_tag(folder: str) -> str:
-    return folder.rstrip("/").replace("/", "_").strip("_")
-
-
 INCREMENTAL_DEAL_LOAD_SQL = """
 WITH i AS (
   SELECT * EXCLUDE (rn__) FROM (

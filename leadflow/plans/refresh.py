@@ -29,7 +29,7 @@ from leadflow.plans.sql_fragments import (
     WON_CONTAINS_SQL,
 )
 from leadflow.schemas import CRM_DEALS, CRM_LEADS
-from leadflow.session import job_dir
+from leadflow.session import output_dir
 from leadflow.sources.bronze import RawTables
 from leadflow.sources.deal_pages import read_deal_pages
 from leadflow.sources.sinks import publish_views, recreate_table, write_observed, write_table
@@ -83,7 +83,7 @@ def build_silver(spark: SparkSession, raw: RawTables, out_dir: str, fmt: str = "
 
 def bronze_to_silver_build(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the eight raw tables into six stored silver tables and publish them."""
-    return build_silver(spark, RawTables(spark, folder), job_dir(spark, "bronze_to_silver_build"))
+    return build_silver(spark, RawTables(spark, folder), output_dir(spark, "bronze_to_silver_build", folder))
 
 
 BRONZE_TO_SILVER_BUILD_SQL = f"""
@@ -141,7 +141,7 @@ UNION ALL SELECT 'gold_project_delivery', count(*) FROM ({SILVER_PROJECTS_SQL})
 def gold_table_overwrite(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Write the stage pipeline to a table twice (overwrite); return the stored rows."""
     raw = RawTables(spark, folder)
-    path = f"{job_dir(spark, 'gold_table_overwrite')}/gold_sales_pipeline"
+    path = f"{output_dir(spark, 'gold_table_overwrite', folder)}/gold_sales_pipeline"
     pipeline = gold.sales_pipeline(silver.silver_table(raw.crm_deals, "crm_deals"))
     write_table(pipeline, "gold_sales_pipeline", path, fmt)
     write_table(pipeline, "gold_sales_pipeline", path, fmt)
@@ -152,7 +152,7 @@ def table_recreate(spark: SparkSession, folder: str, fmt: str = "parquet") -> Da
     """Write a four-column mapping table, then recreate it from gold_sales_to_projects."""
     raw = RawTables(spark, folder)
     name = "gold_deal_project_mapping"
-    path = f"{job_dir(spark, 'table_recreate')}/{name}"
+    path = f"{output_dir(spark, 'table_recreate', folder)}/{name}"
     mapping = gold.sales_to_projects(
         silver.silver_table(raw.crm_deals, "crm_deals"), silver.silver_table(raw.projects, "projects"), "exact"
     )
@@ -165,7 +165,7 @@ def gold_executive_kpis(spark: SparkSession, folder: str, fmt: str = "parquet")
     """Overwrite the one-row executive KPI table (loose won rule, one row per
     deal_id) and return the stored row."""
     deals = silver.latest_entities(RawTables(spark, folder).crm_deals, "crm_deals")
-    path = f"{job_dir(spark, 'gold_executive_kpis')}/gold_executive_kpis"
+    path = f"{output_dir(spark, 'gold_executive_kpis', folder)}/gold_executive_kpis"
     write_table(gold.executive_kpis(deals, "contains"), "gold_executive_kpis", path, fmt)
     return spark.read.format(fmt).load(path)
 
@@ -187,7 +187,7 @@ def executive_scorecard(spark: SparkSession, folder: str, fmt: str = "parquet")
         silver.latest_entities(raw.projects, "projects"),
         silver.latest_entities(raw.tasks, "tasks"),
     )
-    path = f"{job_dir(spark, 'executive_scorecard')}/gold_executive_scorecard"
+    path = f"{output_dir(spark, 'executive_scorecard', folder)}/gold_executive_scorecard"
     write_table(card, "gold_executive_scorecard", path, fmt)
     return spark.read.format(fmt).load(path)
 
@@ -264,7 +264,7 @@ def full_refresh(
 
 def medallion_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """One call: all raw tables -> silver -> five gold tables (loose won rule)."""
-    return full_refresh(spark, RawTables(spark, folder), job_dir(spark, "medallion_full_refresh"))
+    return full_refresh(spark, RawTables(spark, folder), output_dir(spark, "medallion_full_refresh", folder))
 
 
 MEDALLION_FULL_REFRESH_SQL = f"""
@@ -287,7 +287,7 @@ def data_quality_report(spark: SparkSession, folder: str, fmt: str = "parquet")
         raw.crm_leads, raw.crm_accounts, raw.crm_deals, raw.projects, raw.tasks,
         read_deal_pages(spark, raw.path("deal_pages")),
     )
-    path = f"{job_dir(spark, 'data_quality_report')}/data_quality_report"
+    path = f"{output_dir(spark, 'data_quality_report', folder)}/data_quality_report"
     write_table(report, "data_quality_report", path, fmt)
     return spark.read.format(fmt).load(path)
 
@@ -352,7 +352,7 @@ def null_handling_quarantine(spark: SparkSession, folder: str, fmt: str = "parqu
     clean, rejected = quality.handle_nulls(
         raw, ["lead_id", "contact_email"], {"source": "Unknown", "status": "New"}
     )
-    path = f"{job_dir(spark, 'null_handling_quarantine')}/crm_leads_rejected"
+    path = f"{output_dir(spark, 'null_handling_quarantine', folder)}/crm_leads_rejected"
     write_table(rejected, "crm_leads_rejected", path, fmt)
     return clean
 
@@ -376,7 +376,7 @@ def layer_reconciliation(spark: SparkSession, folder: str, fmt: str = "parquet")
     """Row counts and money totals per table and layer, gathered while the
     silver and gold tables are written (no extra pass over the data)."""
     raw = RawTables(spark, folder)
-    out_dir = job_dir(spark, "layer_reconciliation")
+    out_dir = output_dir(spark, "layer_reconciliation", folder)
     from pyspark.sql import Observation
 
     def observed(df: DataFrame, name: str, money: str | None) -> tuple[DataFrame, Observation]:

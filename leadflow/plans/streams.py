@@ -13,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.plans.marketing import GOLD_MARKETING_PERFORMANCE_SQL, SILVER_MARKETING_LEADS_SQL
-from leadflow.session import app_dir
+from leadflow.session import app_dir, folder_tag
 from leadflow.streaming import deal_changes as deal_stream
 from leadflow.streaming import marketing as marketing_stream_mod
 
 
 def _place(spark: SparkSession, job: str, folder: str) -> str:
-    tag = folder.rstrip("/").replace("/", "_").strip("_")
-    return f"{app_dir(spark, job)}/{tag}"
+    return f"{app_dir(spark, job)}/{folder_tag(folder)}"
 
 
 def _sources(folder: str) -> dict[str, tuple[str, str | None]]:

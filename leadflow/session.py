@@ -46,3 +46,15 @@ def app_dir(spark: SparkSession, *parts: str) -> str:
     checkpoint and table locations to the streaming and loading functions.
     """
     return job_dir(spark, *parts, spark.sparkContext.applicationId)
+
+
+def folder_tag(folder: str) -> str:
+    """A path-safe name for an input folder."""
+    return folder.rstrip("/").replace("/", "_").replace(":", "_").strip("_")
+
+
+def output_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a job stores the tables it computes from ``folder``: one place
+    per job and input folder, so runs over different inputs never overwrite
+    each other's tables."""
+    return job_dir(spark, job, folder_tag(folder))
