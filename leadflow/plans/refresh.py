@@ -29,7 +29,7 @@ from leadflow.plans.sql_fragments import (
     WON_CONTAINS_SQL,
 )
 from leadflow.schemas import CRM_DEALS, CRM_LEADS
-from leadflow.session import output_dir
+from leadflow.session import application_id, output_dir
 from leadflow.sources.bronze import RawTables
 from leadflow.sources.deal_pages import read_deal_pages
 from leadflow.sources.sinks import publish_views, recreate_table, write_observed, write_table
@@ -341,7 +341,7 @@ def lineage_stamped_bronze(spark: SparkSession, folder: str, batch_id: str | Non
     (by default the Spark application id of the load)."""
     path = RawTables(spark, folder).path("crm_deals")
     scanned = spark.read.schema(CRM_DEALS).parquet(path)
-    batch = batch_id or spark.sparkContext.applicationId
+    batch = batch_id or application_id(spark)
     return quality.with_lineage(scanned, "crm_deals", batch)
 
 

@@ -19,7 +19,7 @@ def work_root(spark: SparkSession) -> str:
     checkpoint subfolder, so state such as load manifests survives across
     applications.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: set it to a folder shared by all executors "
@@ -28,6 +28,19 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder set with ``SparkContext.setCheckpointDir``, where a context exists."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
+def application_id(spark: SparkSession) -> str:
+    """The id of the running Spark application."""
+    return spark.conf.get("spark.app.id", None) or spark.sparkContext.applicationId
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's stored tables, under the shared work root."""
     return "/".join([work_root(spark), "leadflow", *parts])
@@ -45,7 +58,7 @@ def app_dir(spark: SparkSession, *parts: str) -> str:
     Long-lived pipelines that must resume across applications pass explicit
     checkpoint and table locations to the streaming and loading functions.
     """
-    return job_dir(spark, *parts, spark.sparkContext.applicationId)
+    return job_dir(spark, *parts, application_id(spark))
 
 
 def folder_tag(folder: str) -> str:
