@@ -133,3 +133,20 @@ def change_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
 def current_versions(versions: DataFrame, key: str = "deal_id") -> DataFrame:
     """One row per key: the highest (is_change, change_seq) version."""
     return latest_by_key(versions, key, ["_is_change", "change_seq"])
+
+
+def merge_newest(previous: DataFrame, incoming: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Merge two tables that each hold one row per (non-NULL) key: per key,
+    the row greatest by ``order`` and then the remaining columns, all
+    descending with NULLs last (the rule of ``latest_by_key``).
+
+    A full outer join on the key replaces a union and re-deduplication: when
+    ``previous`` is stored bucketed by the key, Spark reads it without a
+    shuffle and only ``incoming`` is shuffled into the same buckets.
+    """
+    cols = previous.columns
+    ordered = list(order) + [c for c in cols if c != key and c not in order]
+    p = previous.select(key, F.struct(*ordered).alias("_p"))
+    i = incoming.select(key, F.struct(*[F.col(c) for c in ordered]).alias("_i"))
+    merged = p.join(i, key, "full_outer").select(key, F.greatest("_p", "_i").alias("_w"))
+    return merged.select(key, *[F.col(f"_w.{c}").alias(c) for c in ordered]).select(*cols)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.operators import changes, silver
-from leadflow.session import app_dir, folder_tag
+from leadflow.session import app_dir, folder_tag, table_name
 from leadflow.sources.bronze import RawTables
-from leadflow.sources.sinks import read_if_exists, write_version
+from leadflow.sources.sinks import VersionLog, read_if_exists
 
 CURRENT_DEAL_COLUMNS = ["deal_id", "lead_id", "stage", "value", "close_date", "account_name"]
 
+# Buckets of the stored current deals table (fixed when the table is created).
+DEFAULT_BUCKETS = 64
+
 
 def deal_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
     """Days from a deal's first recorded change to its first won version."""
@@ -50,46 +53,46 @@ def load_deal_changes(
     increment_of: F.Column,
     out_dir: str,
     table: str = "silver_deals_current",
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Bring a keyed deals table up to date from a change feed.
 
     ``initial`` is the first full load (one row per deal_id); ``feed`` holds
     change rows and ``increment_of`` names the increment each row belongs to
     (for example its change month). A manifest under ``out_dir`` records the
-    applied increments. Each run merges every pending increment at once into
-    the current version and writes the result to a new version folder; only
-    then are the increments recorded. A run that stops before recording is
-    replayed as a whole; the merge is idempotent, so nothing is lost or
-    applied twice. Returns the current table (CURRENT_DEAL_COLUMNS).
+    applied increments. Each run reduces every pending increment to the
+    newest version per deal and merges it into the current version with a
+    full outer join on deal_id; the current table is stored bucketed by
+    deal_id (catalog table ``table``), so only the pending changes are
+    shuffled. The result is written as a new version; only then are the
+    increments recorded. A run that stops before recording is replayed as a
+    whole; the merge is idempotent, so nothing is lost or applied twice.
+    Returns the current table (CURRENT_DEAL_COLUMNS).
     """
     manifest_path = f"{out_dir}/_applied_increments"
-    base = f"{out_dir}/{table}"
+    log = VersionLog(spark, f"{out_dir}/{table}", table=table, bucket_by=(buckets, "deal_id"))
     tagged = feed.withColumn("increment_id", increment_of.cast("string"))
+    latest = log.latest()
     applied = read_if_exists(spark, manifest_path)
-    fs_has_manifest = applied is not None
-    if fs_has_manifest:
-        current = spark.read.parquet(_latest_version(spark, manifest_path))
-        pending = tagged.join(applied.select("increment_id"), "increment_id", "left_anti")
-    else:
+    if latest is None:
         current = changes.initial_versions(initial, CURRENT_DEAL_COLUMNS)
         pending = tagged
+    else:
+        current = log.read(latest[1])
+        pending = tagged if applied is None else tagged.join(
+            applied.select("increment_id").distinct(), "increment_id", "left_anti"
+        )
     pending = pending.checkpoint(eager=True)
     new_ids = pending.select("increment_id").distinct()
-    if fs_has_manifest and new_ids.isEmpty():
+    if latest is not None and new_ids.isEmpty():
         return current.select(*CURRENT_DEAL_COLUMNS)
-    merged = changes.current_versions(
-        current.unionByName(changes.change_versions(pending, CURRENT_DEAL_COLUMNS))
-    )
-    version = f"{new_ids.agg(F.max('increment_id')).first()[0]}-{new_ids.count()}"
-    path = write_version(merged, table, base, version)
+    incoming = changes.current_versions(changes.change_versions(pending, CURRENT_DEAL_COLUMNS))
+    merged = changes.merge_newest(current, incoming, "deal_id", ["_is_change", "change_seq"])
+    version = 0 if latest is None else latest[0] + 1
+    path = log.commit(merged, version)
     record = new_ids.withColumn("version_path", F.lit(path)).withColumn("applied_at", F.current_timestamp())
     record.write.mode("append").parquet(manifest_path)
-    return spark.read.parquet(path).select(*CURRENT_DEAL_COLUMNS)
-
-
-def _latest_version(spark: SparkSession, manifest_path: str) -> str:
-    row = spark.read.parquet(manifest_path).orderBy(F.col("applied_at").desc(), F.col("version_path").desc()).first()
-    return row["version_path"]
+    return log.read(path).select(*CURRENT_DEAL_COLUMNS)
 
 
 def incremental_deal_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +101,8 @@ def incremental_deal_load(spark: SparkSession, folder: str) -> DataFrame:
     initial = silver.latest_entities(raw.crm_deals, "crm_deals")
     feed = raw.deal_changes
     out_dir = f"{app_dir(spark, 'incremental_deal_load')}/{folder_tag(folder)}"
-    return load_deal_changes(spark, initial, feed, F.date_format("changed_at", "yyyy-MM"), out_dir)
+    return load_deal_changes(spark, initial, feed, F.date_format("changed_at", "yyyy-MM"), out_dir,
+                             table=table_name("silver_deals_current", out_dir))
 
 
 INCREMENTAL_DEAL_LOAD_SQL = """

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.plans.marketing import GOLD_MARKETING_PERFORMANCE_SQL, SILVER_MARKETING_LEADS_SQL
-from leadflow.session import app_dir, folder_tag
+from leadflow.session import app_dir, folder_tag, table_name
 from leadflow.streaming import deal_changes as deal_stream
 from leadflow.streaming import marketing as marketing_stream_mod
 
@@ -53,7 +53,8 @@ STREAM_CAMPAIGN_TOTALS_SQL = GOLD_MARKETING_PERFORMANCE_SQL
 def deal_change_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the deal change feed into current deals, refreshing the gold tables per batch."""
     place = _place(spark, "deal_change_stream", folder)
-    q = deal_stream.deal_change_stream(spark, folder, place, f"{place}/_checkpoint", glob="deal_changes.parquet")
+    q = deal_stream.deal_change_stream(spark, folder, place, f"{place}/_checkpoint", glob="deal_changes.parquet",
+                                       table=table_name("current_deals", place))
     q.awaitTermination()
     return deal_stream.read_current_deals(spark, place)
 

@@ -71,3 +71,10 @@ def output_dir(spark: SparkSession, job: str, folder: str) -> str:
     per job and input folder, so runs over different inputs never overwrite
     each other's tables."""
     return job_dir(spark, job, folder_tag(folder))
+
+
+def table_name(prefix: str, place: str) -> str:
+    """A catalog table name unique to one storage folder (prefix plus a short digest)."""
+    import hashlib
+
+    return f"{prefix}_{hashlib.sha1(place.encode('utf-8')).hexdigest()[:12]}"

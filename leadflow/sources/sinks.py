@@ -110,37 +110,83 @@ class VersionLog:
     A version is written completely before it is recorded in a small log
     table (``base/_versions``), so readers never see a half-written version,
     and re-writing a version number after a failure replaces that folder.
+
+    With ``bucket_by=(n, key)`` every version is written bucketed by ``key``
+    into ``n`` buckets and ``table`` is a catalog table with that bucket spec
+    pointing at the latest version. Joins and merges on ``key`` then read the
+    stored side without a shuffle; only the other side is shuffled into the
+    same ``n`` partitions.
     """
 
-    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet",
+                 table: str | None = None, bucket_by: tuple[int, str] | None = None):
+        if bucket_by and not table:
+            raise ValueError("a bucketed version log needs a table name")
         self.spark = spark
         self.base = base.rstrip("/")
         self.fmt = fmt
+        self.table = table
+        self.bucket_by = bucket_by
         self.log_path = f"{self.base}/_versions"
 
     def path(self, version: int) -> str:
         return f"{self.base}/version={version}"
 
-    def latest(self) -> tuple[int, str] | None:
-        log = read_if_exists(self.spark, self.log_path)
+    def _log(self) -> DataFrame | None:
+        return read_if_exists(self.spark, self.log_path)
+
+    def latest(self, before: int | None = None) -> tuple[int, str] | None:
+        """The newest committed (version, path), optionally only versions below ``before``."""
+        log = self._log()
         if log is None:
             return None
+        if before is not None:
+            log = log.filter(F.col("version") < before)
         row = log.orderBy(F.col("version").desc()).select("version", "path").first()
         return None if row is None else (int(row["version"]), row["path"])
 
-    def read_latest(self) -> DataFrame | None:
-        found = self.latest()
-        return None if found is None else self.spark.read.format(self.fmt).load(found[1])
+    def read(self, path: str) -> DataFrame:
+        """One committed version; bucketed logs read it through the catalog table."""
+        if not self.bucket_by:
+            return self.spark.read.format(self.fmt).load(path)
+        self._register(path, self.spark.read.format(self.fmt).load(path).schema)
+        return self.spark.table(self.table)
+
+    def read_latest(self, before: int | None = None) -> DataFrame | None:
+        found = self.latest(before)
+        return None if found is None else self.read(found[1])
+
+    def _register(self, path: str, schema) -> None:
+        """Point the bucketed catalog table at ``path`` (creating it if this
+        session's catalog does not know it yet)."""
+        n, key = self.bucket_by
+        q = _quote(self.table)
+        if self.spark.catalog.tableExists(self.table):
+            self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(self.table)
+            return
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE {q} ({cols}) USING {self.fmt} CLUSTERED BY (`{key}`) INTO {n} BUCKETS LOCATION '{path}'"
+        )
 
     def commit(self, df: DataFrame, version: int, table: str | None = None) -> str:
         path = self.path(version)
-        df.write.mode("overwrite").format(self.fmt).save(path)
+        if self.bucket_by:
+            n, key = self.bucket_by
+            staging = f"{self.table}__staging"
+            (df.write.mode("overwrite").format(self.fmt).bucketBy(n, key).sortBy(key)
+             .option("path", path).saveAsTable(staging))
+        else:
+            df.write.mode("overwrite").format(self.fmt).save(path)
         entry = self.spark.range(1).select(
             F.lit(version).cast("bigint").alias("version"),
             F.lit(path).alias("path"),
             F.current_timestamp().alias("committed_at"),
         )
         entry.write.mode("append").parquet(self.log_path)
-        if table:
+        if self.bucket_by:
+            self._register(path, df.schema)
+        elif table:
             point_table(self.spark, table, path, self.fmt)
         return path

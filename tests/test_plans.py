@@ -105,3 +105,26 @@ def test_incremental_filter_reaches_the_scan(spark, sf_small):
 def test_dedup_limits_rows_before_the_shuffle(spark, sf_small):
     plan = plan_text(sales.deals_latest_by_key(spark, sf_small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_merge_into_bucketed_table_shuffles_only_the_increment(spark, sf_small, tmp_path):
+    from leadflow.operators import changes, silver
+    from leadflow.sources.bronze import RawTables
+    from leadflow.sources.sinks import VersionLog
+
+    raw = RawTables(spark, sf_small)
+    cols = ["deal_id", "lead_id", "stage", "value", "close_date", "account_name"]
+    log = VersionLog(spark, str(tmp_path / "deals"), table="merge_plan_check", bucket_by=(8, "deal_id"))
+    log.commit(changes.initial_versions(silver.latest_entities(raw.crm_deals, "crm_deals"), cols), 0)
+    stored = log.read_latest()
+    incoming = changes.current_versions(changes.change_versions(raw.deal_changes, cols))
+    merged = changes.merge_newest(stored, incoming, "deal_id", ["_is_change", "change_seq"])
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        merged.explain()
+    tree = buf.getvalue()
+    join_at = tree.index("SortMergeJoin")
+    stored_side, incoming_side = tree[join_at:].split("\n         +- ", 1)
+    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+    assert "deal_changes" in incoming_side and "Exchange" in incoming_side
+    assert merged.count() == stored.select("deal_id").union(incoming.select("deal_id")).distinct().count()
