@@ -196,6 +196,7 @@ def test_json_pages_every_element(spark, tmp_path):
 def test_json_pages_fail_on_malformed_file(spark, tmp_path):
     folder = tmp_path / "bad"
     folder.mkdir()
+    # A made-up page, deliberately cut off mid-document.
     (folder / "page.json").write_text('{"data": [ {"id": "d1" ')
     with pytest.raises(Exception):
         read_deal_pages(spark, str(folder), fmt="json").collect()
