@@ -163,7 +163,8 @@ def won_totals(deals: DataFrame, won_mode: str = "contains") -> DataFrame:
 
 
 def deals_won(deals: DataFrame, won_mode: str = "contains") -> DataFrame:
-    return won_totals(deals, won_mode).select("deals_won")
+    """One row: the number of won deals (reads only the stage)."""
+    return deals.agg(count_where(is_won("stage", won_mode)).alias("deals_won"))
 
 
 def won_revenue(deals: DataFrame, won_mode: str = "contains") -> DataFrame:

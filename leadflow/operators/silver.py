@@ -179,24 +179,41 @@ def normalize_api_deals(raw: DataFrame) -> DataFrame:
 
 
 def latest_by_key(df: DataFrame, keys: str | Sequence[str], order_by: str | Sequence[str] | None = None,
-                  tie_breakers: Sequence[str] | None = None) -> DataFrame:
+                  tie_breakers: Sequence[str] | None = None, keep: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the greatest by ``order_by``, then by ``tie_breakers``
     (default: every other column in schema order), all descending, NULLs last.
 
     NULL keys form one key. The order is total over the compared columns, so
     the survivor does not depend on row order or partitioning.
+
+    ``keep`` names the columns the caller needs besides the keys. Rows that
+    tie on the order up to the last kept column agree on every kept column,
+    so later tie-breakers are dropped and their columns are never read.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     first = [] if order_by is None else ([order_by] if isinstance(order_by, str) else list(order_by))
     rest = list(tie_breakers) if tie_breakers is not None else [
         c for c in df.columns if c not in keys and c not in first
     ]
+    if keep is not None:
+        compared = first + rest
+        missing = [c for c in keep if c not in compared and c not in keys]
+        if missing:
+            raise ValueError(f"kept columns must be ordering columns: {missing}")
+        last = max((compared.index(c) for c in keep if c in compared), default=-1)
+        compared = compared[: last + 1]
+        first, rest = [c for c in first if c in compared], [c for c in rest if c in compared]
+        df = df.select(*keys, *compared)
     order = [F.col(c).desc_nulls_last() for c in first + rest]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def latest_entities(raw: DataFrame, table: str) -> DataFrame:
-    """An entity table reduced to one row per business key (see ENTITY_KEYS)."""
+def latest_entities(raw: DataFrame, table: str, keep: Sequence[str] | None = None) -> DataFrame:
+    """An entity table reduced to one row per business key (see ENTITY_KEYS).
+
+    With ``keep``, only the key and the columns needed to decide the kept
+    columns' values are read (see ``latest_by_key``).
+    """
     key, date = ENTITY_KEYS[table]
-    return latest_by_key(raw, key, date)
+    return latest_by_key(raw, key, date, keep=keep)

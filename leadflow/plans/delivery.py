@@ -19,8 +19,8 @@ from leadflow.plans.sql_fragments import (
 from leadflow.sources.bronze import RawTables
 
 
-def _latest(raw: RawTables, table: str) -> DataFrame:
-    return silver.latest_entities(raw[table], table)
+def _latest(raw: RawTables, table: str, keep: list[str] | None = None) -> DataFrame:
+    return silver.latest_entities(raw[table], table, keep)
 
 
 def silver_projects(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +129,7 @@ FROM j
 
 def _links(spark: SparkSession, folder: str, fn):
     raw = RawTables(spark, folder)
-    return fn(_latest(raw, "crm_deals"), _latest(raw, "projects"))
+    return fn(_latest(raw, "crm_deals", ["stage", "value"]), _latest(raw, "projects", ["deal_id"]))
 
 
 def deals_to_projects(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +182,7 @@ FROM k
 
 def active_projects(spark: SparkSession, folder: str) -> DataFrame:
     """Projects (one per project_id) in status 'Active', and all projects."""
-    return kpis.active_projects(_latest(RawTables(spark, folder), "projects"))
+    return kpis.active_projects(_latest(RawTables(spark, folder), "projects", ["status"]))
 
 
 ACTIVE_PROJECTS_SQL = f"""
@@ -194,7 +194,9 @@ FROM ({LATEST_PROJECTS_SQL})
 def project_start_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Days from a won deal's close to the start of each of its projects."""
     raw = RawTables(spark, folder)
-    return attribution.project_start_lag(_latest(raw, "crm_deals"), _latest(raw, "projects"))
+    return attribution.project_start_lag(
+        _latest(raw, "crm_deals", ["stage", "close_date"]), _latest(raw, "projects", ["deal_id", "start_date"])
+    )
 
 
 PROJECT_START_LAG_SQL = f"""

@@ -17,8 +17,8 @@ from leadflow.plans.sql_fragments import (
 from leadflow.sources.bronze import RawTables
 
 
-def _latest(raw: RawTables, table: str) -> DataFrame:
-    return silver.latest_entities(raw[table], table)
+def _latest(raw: RawTables, table: str, keep: list[str] | None = None) -> DataFrame:
+    return silver.latest_entities(raw[table], table, keep)
 
 
 def channel_roi(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,8 +26,8 @@ def channel_roi(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables(spark, folder)
     return insights.channel_roi(
         silver.silver_marketing_leads(raw.meta_ads, raw.google_ads, raw.youtube_analytics),
-        _latest(raw, "crm_leads"),
-        _latest(raw, "crm_deals"),
+        _latest(raw, "crm_leads", ["source"]),
+        _latest(raw, "crm_deals", ["lead_id", "stage", "value"]),
     )
 
 
@@ -64,7 +64,7 @@ FROM g LEFT JOIN stages s ON s.stage_key = g.stage_key
 
 def monthly_won_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Won deals and value per close month (one row per deal_id, loose won rule)."""
-    return insights.monthly_won_revenue(_latest(RawTables(spark, folder), "crm_deals"))
+    return insights.monthly_won_revenue(_latest(RawTables(spark, folder), "crm_deals", ["stage", "value", "close_date"]))
 
 
 MONTHLY_WON_REVENUE_SQL = f"""
@@ -77,7 +77,7 @@ FROM ({LATEST_DEALS_SQL}) WHERE {WON_CONTAINS_SQL} GROUP BY 1
 def account_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Per project account: projects, tasks, completed tasks, hours and completion."""
     raw = RawTables(spark, folder)
-    return insights.account_delivery(_latest(raw, "projects"), _latest(raw, "tasks"))
+    return insights.account_delivery(_latest(raw, "projects", ["account_name"]), _latest(raw, "tasks"))
 
 
 ACCOUNT_DELIVERY_SQL = f"""

@@ -20,8 +20,8 @@ def _silver_deals(raw: RawTables) -> DataFrame:
     return silver.silver_table(raw.crm_deals, "crm_deals")
 
 
-def _latest_deals(raw: RawTables) -> DataFrame:
-    return silver.latest_entities(raw.crm_deals, "crm_deals")
+def _latest_deals(raw: RawTables, keep: list[str] | None = None) -> DataFrame:
+    return silver.latest_entities(raw.crm_deals, "crm_deals", keep)
 
 
 def _silver_marketing(raw: RawTables) -> DataFrame:
@@ -119,7 +119,7 @@ FROM ({LATEST_DEALS_SQL})
 
 def deals_won_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of deals (one per deal_id) that pass the loose won rule."""
-    return gold.deals_won(_latest_deals(RawTables(spark, folder)))
+    return gold.deals_won(_latest_deals(RawTables(spark, folder), ["stage"]))
 
 
 DEALS_WON_COUNT_SQL = f"SELECT deals_won FROM ({_WON_TOTALS_SQL})"
@@ -127,7 +127,7 @@ DEALS_WON_COUNT_SQL = f"SELECT deals_won FROM ({_WON_TOTALS_SQL})"
 
 def won_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Total value of all won deals (one per deal_id); 0 when none."""
-    return gold.won_revenue(_latest_deals(RawTables(spark, folder)))
+    return gold.won_revenue(_latest_deals(RawTables(spark, folder), ["stage", "value"]))
 
 
 WON_REVENUE_SQL = f"SELECT revenue_delivered FROM ({_WON_TOTALS_SQL})"
@@ -135,7 +135,7 @@ WON_REVENUE_SQL = f"SELECT revenue_delivered FROM ({_WON_TOTALS_SQL})"
 
 def deal_conversion_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Won deals, all deals and their ratio, one deal per deal_id."""
-    return kpis.conversion_rate(_latest_deals(RawTables(spark, folder)))
+    return kpis.conversion_rate(_latest_deals(RawTables(spark, folder), ["stage"]))
 
 
 DEAL_CONVERSION_RATE_SQL = f"""
@@ -146,7 +146,7 @@ FROM ({_WON_TOTALS_SQL})
 
 def deal_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """The documented velocity proxy: won deals over all deals (no duration)."""
-    return kpis.deal_velocity(_latest_deals(RawTables(spark, folder)))
+    return kpis.deal_velocity(_latest_deals(RawTables(spark, folder), ["stage"]))
 
 
 DEAL_VELOCITY_SQL = f"""
@@ -159,7 +159,7 @@ FROM ({_WON_TOTALS_SQL})
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw stage: pipeline value weighted by the stage probability lookup."""
     raw = RawTables(spark, folder)
-    return kpis.revenue_forecast(_latest_deals(raw), raw.stages)
+    return kpis.revenue_forecast(_latest_deals(raw, ["stage", "value"]), raw.stages)
 
 
 REVENUE_FORECAST_SQL = f"""
@@ -174,7 +174,7 @@ FROM g LEFT JOIN stages s ON s.stage_key = lower(trim(g.stage, ' '))
 def sales_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot funnel per normalised stage: order, deals, value and share."""
     raw = RawTables(spark, folder)
-    return kpis.sales_funnel(_latest_deals(raw), raw.stages)
+    return kpis.sales_funnel(_latest_deals(raw, ["stage", "value"]), raw.stages)
 
 
 SALES_FUNNEL_SQL = f"""
@@ -211,7 +211,7 @@ SELECT g.*, CAST(coalesce(a.n, 0) AS BIGINT) AS account_records FROM g LEFT JOIN
 
 def deal_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of deal value per normalised stage."""
-    return sketches.value_quantiles(_latest_deals(RawTables(spark, folder)))
+    return sketches.value_quantiles(_latest_deals(RawTables(spark, folder), ["stage", "value"]))
 
 
 def deal_win_propensity(spark: SparkSession, folder: str) -> DataFrame:

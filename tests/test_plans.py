@@ -128,3 +128,22 @@ def test_merge_into_bucketed_table_shuffles_only_the_increment(spark, sf_small,
     assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
     assert "deal_changes" in incoming_side and "Exchange" in incoming_side
     assert merged.count() == stored.select("deal_id").union(incoming.select("deal_id")).distinct().count()
+
+
+def test_keyed_dedup_reads_only_deciding_columns(spark, sf_small):
+    plan = plan_text(sales.deals_won_count(spark, sf_small))
+    schema = "".join(re.findall(r"ReadSchema: (struct<[^\n]*>)", plan))
+    assert "stage" in schema and "value" not in schema and "account_name" not in schema
+    plan = plan_text(delivery.deals_to_projects(spark, sf_small))
+    schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
+    assert any("project_id" in s and "status" not in s and "end_date" not in s for s in schemas)
+
+
+def test_keep_gives_the_same_survivors(spark, sf_small):
+    from leadflow.operators import silver
+    from leadflow.sources.bronze import RawTables
+
+    deals = RawTables(spark, sf_small).crm_deals
+    full = silver.latest_entities(deals, "crm_deals").select("deal_id", "stage", "value")
+    pruned = silver.latest_entities(deals, "crm_deals", ["stage", "value"]).select("deal_id", "stage", "value")
+    assert sorted(map(tuple, full.collect()), key=repr) == sorted(map(tuple, pruned.collect()), key=repr)
