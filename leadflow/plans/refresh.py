@@ -182,10 +182,10 @@ def executive_scorecard(spark: SparkSession, folder: str, fmt: str = "parquet")
     raw = RawTables(spark, folder)
     card = kpis.executive_scorecard(
         silver.silver_marketing_leads(raw.meta_ads, raw.google_ads, raw.youtube_analytics),
-        silver.latest_entities(raw.crm_leads, "crm_leads"),
-        silver.latest_entities(raw.crm_deals, "crm_deals"),
-        silver.latest_entities(raw.projects, "projects"),
-        silver.latest_entities(raw.tasks, "tasks"),
+        silver.latest_entities(raw.crm_leads, "crm_leads", ["status"]),
+        silver.latest_entities(raw.crm_deals, "crm_deals", ["stage", "value"]),
+        silver.latest_entities(raw.projects, "projects", ["deal_id"]),
+        silver.latest_entities(raw.tasks, "tasks", ["project_id", "status"]),
     )
     path = f"{output_dir(spark, 'executive_scorecard', folder)}/gold_executive_scorecard"
     write_table(card, "gold_executive_scorecard", path, fmt)
