@@ -45,6 +45,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--out", help="write the result to this path")
     parser.add_argument("--format", default="parquet", help="format of --out (default parquet)")
+    parser.add_argument("--mode", default="errorifexists",
+                        help="save mode of --out: errorifexists (default), overwrite, append or ignore")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -61,7 +63,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     session = spark or SparkSession.builder.appName(f"leadflow-{args.job}").getOrCreate()
     result = registry[args.job](session, args.folder)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.mode(args.mode).format(args.format).save(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

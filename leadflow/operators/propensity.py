@@ -94,7 +94,7 @@ def fit_propensity(features: DataFrame, model_path: str, reg_param: float = 0.01
         fitted = propensity_pipeline(reg_param, max_iter).fit(closed)
     finally:
         closed.unpersist()
-    fitted.write().overwrite().save(model_path)
+    fitted.write().save(model_path)
     return PipelineModel.load(model_path)
 
 

@@ -68,9 +68,10 @@ def folder_tag(folder: str) -> str:
 
 def output_dir(spark: SparkSession, job: str, folder: str) -> str:
     """Where a job stores the tables it computes from ``folder``: one place
-    per job and input folder, so runs over different inputs never overwrite
-    each other's tables."""
-    return job_dir(spark, job, folder_tag(folder))
+    per job, Spark application and input folder. Overwrites therefore only
+    ever replace tables written earlier by the same application, and runs
+    over different inputs never touch each other's tables."""
+    return f"{app_dir(spark, job)}/{folder_tag(folder)}"
 
 
 def table_name(prefix: str, place: str) -> str:

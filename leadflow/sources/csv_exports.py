@@ -65,7 +65,7 @@ def read_csv_export(
     return raw.select(*cols)
 
 
-def write_csv_export(df: DataFrame, path: str, header_map: dict[str, str], mode: str = "overwrite") -> None:
+def write_csv_export(df: DataFrame, path: str, header_map: dict[str, str], mode: str = "errorifexists") -> None:
     """Write ``df`` as a CSV export with the given raw-column -> header names.
 
     Whitespace is written as is and empty strings stay distinguishable from

@@ -84,12 +84,12 @@ def write_version(df: DataFrame, name: str, base: str, version: str, fmt: str =
     """Write ``df`` as a new version folder of table ``name`` and switch the
     table to it once the write has committed. Returns the version's path.
 
-    Versions are named by the caller (for example by the increments they
-    contain), so a replay after a failure rewrites the same folder instead of
-    adding a new one.
+    Every attempt writes its own new folder under ``version=<version>``, so
+    a retry never removes what an earlier attempt wrote, and readers of the
+    table keep the previous version until the switch.
     """
-    path = f"{base.rstrip('/')}/version={version}"
-    df.write.mode("overwrite").format(fmt).save(path)
+    path = f"{base.rstrip('/')}/version={version}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").format(fmt).save(path)
     point_table(df.sparkSession, name, path, fmt)
     return path
 
@@ -108,8 +108,9 @@ class VersionLog:
     """Numbered versions of one table under ``base``, each in its own folder.
 
     A version is written completely before it is recorded in a small log
-    table (``base/_versions``), so readers never see a half-written version,
-    and re-writing a version number after a failure replaces that folder.
+    table (``base/_versions``), so readers never see a half-written version.
+    Every attempt at a version writes a new folder; a replay after a failure
+    records the new folder and never removes files of the earlier attempt.
 
     With ``bucket_by=(n, key)`` every version is written bucketed by ``key``
     into ``n`` buckets and ``table`` is a catalog table with that bucket spec
@@ -130,7 +131,8 @@ class VersionLog:
         self.log_path = f"{self.base}/_versions"
 
     def path(self, version: int) -> str:
-        return f"{self.base}/version={version}"
+        """A new folder for one attempt at ``version``."""
+        return f"{self.base}/version={version}/{uuid.uuid4().hex}"
 
     def _log(self) -> DataFrame | None:
         return read_if_exists(self.spark, self.log_path)
@@ -175,10 +177,11 @@ class VersionLog:
         if self.bucket_by:
             n, key = self.bucket_by
             staging = f"{self.table}__staging"
-            (df.write.mode("overwrite").format(self.fmt).bucketBy(n, key).sortBy(key)
+            self.spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
+            (df.write.mode("errorifexists").format(self.fmt).bucketBy(n, key).sortBy(key)
              .option("path", path).saveAsTable(staging))
         else:
-            df.write.mode("overwrite").format(self.fmt).save(path)
+            df.write.mode("errorifexists").format(self.fmt).save(path)
         entry = self.spark.range(1).select(
             F.lit(version).cast("bigint").alias("version"),
             F.lit(path).alias("path"),

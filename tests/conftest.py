@@ -37,12 +37,11 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
-        # Tests get a checkpoint folder of their own, so stored tables and
-        # stream checkpoints of one run never leak into the next.
-        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="leadflow-ckpt-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="leadflow-ckpt-"))
     yield session
     session.stop()
 
