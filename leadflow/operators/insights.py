@@ -86,3 +86,40 @@ def account_delivery(projects: DataFrame, tasks: DataFrame) -> DataFrame:
     )
     return agg.withColumn("completion_pct", F.coalesce(pct("completed_tasks", "total_tasks"), F.lit(0.0)))
 
+
+
+# Aging buckets of open deals: (label, lowest days until close, highest), in
+# order; days are close_date minus the as-of day, negative when overdue.
+AGING_BUCKETS = [
+    ("overdue 91+", None, -91),
+    ("overdue 31-90", -90, -31),
+    ("overdue 1-30", -30, -1),
+    ("due 0-30", 0, 30),
+    ("due 31-90", 31, 90),
+    ("due 91+", 91, None),
+]
+
+
+def open_pipeline_aging(deals: DataFrame, as_of: F.Column | None = None, won_mode: str = "contains") -> DataFrame:
+    """Open deals (neither won nor lost) per aging bucket of their expected
+    close date relative to ``as_of``: deals and value. ``as_of`` defaults to
+    the latest close date of any closed deal, so the report is reproducible.
+    Deals without a close date form the bucket 'no date'."""
+    won = F.coalesce(is_won("stage", won_mode), F.lit(False))
+    lost = F.coalesce(space_trim_lower("stage").contains("lost"), F.lit(False))
+    if as_of is None:
+        as_of = deals.filter(won | lost).agg(F.max("close_date")).scalar()
+    open_deals = deals.filter(~won & ~lost)
+    days = F.date_diff(F.col("close_date"), as_of)
+    bucket = F.when(F.col("close_date").isNull(), F.lit("no date"))
+    for label, low, high in AGING_BUCKETS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (days >= low)
+        if high is not None:
+            cond = cond & (days <= high)
+        bucket = bucket.when(cond, F.lit(label))
+    return open_deals.groupBy(bucket.alias("aging_bucket")).agg(
+        F.count(F.lit(1)).alias("open_deals"),
+        F.coalesce(F.sum("value").cast(SUM_DECIMAL), zero_money()).alias("open_value"),
+    )

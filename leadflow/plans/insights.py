@@ -92,3 +92,28 @@ SELECT *, coalesce(100.0 * CAST(completed_tasks AS DOUBLE) / NULLIF(CAST(total_t
           AS completion_pct
 FROM g
 """
+
+
+def open_pipeline_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Open deals and value per aging bucket of their expected close date."""
+    deals = _latest(RawTables(spark, folder), "crm_deals", ["stage", "value", "close_date"])
+    return insights.open_pipeline_aging(deals)
+
+
+OPEN_PIPELINE_AGING_SQL = f"""
+WITH d AS (SELECT *, coalesce({WON_CONTAINS_SQL}, false) AS won,
+                  coalesce(contains(lower(trim(stage, ' ')), 'lost'), false) AS lost
+           FROM ({LATEST_DEALS_SQL})),
+     a AS (SELECT max(close_date) AS as_of FROM d WHERE won OR lost),
+     o AS (SELECT d.value, d.close_date, CAST(d.close_date - a.as_of AS BIGINT) AS days FROM d, a
+           WHERE NOT d.won AND NOT d.lost)
+SELECT CASE WHEN close_date IS NULL THEN 'no date'
+            WHEN days <= -91 THEN 'overdue 91+'
+            WHEN days <= -31 THEN 'overdue 31-90'
+            WHEN days <= -1 THEN 'overdue 1-30'
+            WHEN days <= 30 THEN 'due 0-30'
+            WHEN days <= 90 THEN 'due 31-90'
+            ELSE 'due 91+' END AS aging_bucket,
+       count(*) AS open_deals, CAST(coalesce(sum(value), 0) AS DECIMAL(38,2)) AS open_value
+FROM o GROUP BY 1
+"""
