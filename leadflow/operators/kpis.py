@@ -25,7 +25,6 @@ from leadflow.functions.rules import (
 from leadflow.operators.gold import SUM_DECIMAL, marketing_performance, zero_money
 
 
-
 def won_deals(deals: DataFrame, won_mode: str = "contains") -> DataFrame:
     """Deal rows that pass the won rule of ``won_mode``."""
     return deals.filter(is_won("stage", won_mode))
@@ -283,6 +282,7 @@ __all__ = [
     "active_projects",
     "avg_project_value",
     "conversion_rate",
+    "deal_link_totals",
     "deal_velocity",
     "deals_to_projects",
     "executive_scorecard",
@@ -292,6 +292,7 @@ __all__ = [
     "marketing_totals",
     "monthly_channel_trend",
     "project_completion",
+    "project_link_totals",
     "revenue_forecast",
     "sales_funnel",
     "top_campaigns",
