@@ -16,7 +16,6 @@ from leadflow.operators.gold import SUM_DECIMAL, task_summary, zero_money
 from leadflow.operators.joins import distinct_keys, split_left_join
 
 
-
 def completed_tasks(tasks: DataFrame) -> DataFrame:
     """Task rows whose status is exactly 'Closed' or 'Completed'."""
     return tasks.filter(completed_task("status"))

@@ -87,7 +87,6 @@ def account_delivery(projects: DataFrame, tasks: DataFrame) -> DataFrame:
     return agg.withColumn("completion_pct", F.coalesce(pct("completed_tasks", "total_tasks"), F.lit(0.0)))
 
 
-
 # Aging buckets of open deals: (label, lowest days until close, highest), in
 # order; days are close_date minus the as-of day, negative when overdue.
 AGING_BUCKETS = [
