@@ -108,8 +108,9 @@ def open_pipeline_aging(deals: DataFrame, as_of: F.Column | None = None, won_mod
     lost = F.coalesce(space_trim_lower("stage").contains("lost"), F.lit(False))
     if as_of is None:
         as_of = deals.filter(won | lost).agg(F.max("close_date")).scalar()
-    open_deals = deals.filter(~won & ~lost)
-    days = F.date_diff(F.col("close_date"), as_of)
+    # The day difference is computed once, so the as-of subquery is planned once.
+    open_deals = deals.filter(~won & ~lost).withColumn("_days", F.date_diff(F.col("close_date"), as_of))
+    days = F.col("_days")
     bucket = F.when(F.col("close_date").isNull(), F.lit("no date"))
     for label, low, high in AGING_BUCKETS:
         cond = F.lit(True)
