@@ -168,6 +168,7 @@ def deals_won(deals: DataFrame, won_mode: str = "contains") -> DataFrame:
 
 
 def won_revenue(deals: DataFrame, won_mode: str = "contains") -> DataFrame:
+    """One row: the summed value of all won deals (0 when none or all NULL)."""
     return won_totals(deals, won_mode).select("revenue_delivered")
 
 

@@ -63,6 +63,7 @@ def publish_views(tables: dict[str, DataFrame]) -> None:
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A stored table or published view by name."""
     return spark.table(name)
 
 

@@ -61,6 +61,7 @@ def deal_change_stream(spark: SparkSession, path: str, out_dir: str, checkpoint:
 
 
 def read_current_deals(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The latest committed current-deals version of a stream's output folder."""
     latest = VersionLog(spark, f"{out_dir}/current_deals", fmt).read_latest()
     if latest is None:
         raise RuntimeError(f"no deal versions have been committed under {out_dir}")
