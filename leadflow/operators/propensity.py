@@ -71,6 +71,8 @@ def deal_features(deals: DataFrame, changes: DataFrame, leads: DataFrame, accoun
 
 
 def propensity_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+    """Index and one-hot encode the categorical features, assemble them with
+    the numeric ones and fit a regularised logistic regression."""
     indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                             handleInvalid="keep")
