@@ -145,7 +145,8 @@ class VersionLog:
             return None
         if before is not None:
             log = log.filter(F.col("version") < before)
-        row = log.orderBy(F.col("version").desc()).select("version", "path").first()
+        # A replayed attempt records its version again; the latest record wins.
+        row = log.orderBy(F.col("version").desc(), F.col("committed_at").desc()).select("version", "path").first()
         return None if row is None else (int(row["version"]), row["path"])
 
     def read(self, path: str) -> DataFrame:

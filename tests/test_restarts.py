@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from leadflow.operators import changes, gold, silver
@@ -146,3 +147,89 @@ def test_stage_transitions_hot_deal(spark):
     assert sum(got.values()) == 4999 + 1
     assert got[("lost", "won")] == 1
     assert got[("qualification", "proposal")] == 1250
+
+
+def test_deal_load_resumes_after_a_crash_before_recording(spark, sf_check, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    raw = RawTables(spark, sf_check)
+    initial = silver.latest_entities(raw.crm_deals, "crm_deals")
+    feed = raw.deal_changes
+    month = F.date_format("changed_at", "yyyy-MM")
+    expected = spark_rows(load_deal_changes(spark, initial, feed, month, str(tmp_path / "clean")))
+
+    # Stop the run after the new version is written but before the increments are recorded.
+    real_parquet = DataFrameWriter.parquet
+    state = {"failed": False}
+
+    def failing_parquet(self, path, *args, **kwargs):
+        if path.endswith("_applied_increments") and not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError("stopped before recording the increments")
+        return real_parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing_parquet)
+    crashed = str(tmp_path / "crashed")
+    with pytest.raises(RuntimeError):
+        load_deal_changes(spark, initial, feed, month, crashed)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real_parquet)
+    resumed = load_deal_changes(spark, initial, feed, month, crashed)
+    assert_same_bag(spark_rows(resumed), expected)
+    assert_same_bag(spark_rows(load_deal_changes(spark, initial, feed, month, crashed)), expected)
+
+
+def test_deal_change_stream_replays_a_failed_batch(spark, sf_check, tmp_path, monkeypatch):
+    import leadflow.streaming.deal_changes as module
+
+    feed = RawTables(spark, sf_check).deal_changes
+    landing = str(tmp_path / "landing")
+    feed.coalesce(1).write.parquet(landing)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    real_write = module.write_table
+    state = {"failed": False}
+
+    def failing_write(df, name, path, fmt="parquet", partition_by=None):
+        if name == "gold_executive_kpis" and not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError("stopped after committing the deals version")
+        return real_write(df, name, path, fmt, partition_by)
+
+    monkeypatch.setattr(module, "write_table", failing_write)
+    with pytest.raises(Exception):
+        deal_stream.deal_change_stream(spark, landing, out, ck).awaitTermination()
+    monkeypatch.setattr(module, "write_table", real_write)
+    deal_stream.deal_change_stream(spark, landing, out, ck).awaitTermination()
+    expected = deal_stream.newest_versions(feed)
+    assert_same_bag(spark_rows(deal_stream.read_current_deals(spark, out)), spark_rows(expected))
+    kpis = spark.read.parquet(f"{out}/gold_executive_kpis")
+    assert_same_bag(spark_rows(kpis), spark_rows(gold.executive_kpis(expected)))
+
+
+def test_campaign_totals_replay_after_commit(spark, sf_check, tmp_path, monkeypatch):
+    from leadflow.sources.sinks import VersionLog
+
+    raw = RawTables(spark, sf_check)
+    tables = mstream.MARKETING_TABLES
+    landing = str(tmp_path / "landing")
+    for t in tables:
+        raw[t].coalesce(1).write.parquet(f"{landing}/{t}")
+    sources = {t: (f"{landing}/{t}", None) for t in tables}
+    table_dir, ck = str(tmp_path / "totals"), str(tmp_path / "ck")
+    real_commit = VersionLog.commit
+    state = {"failed": False}
+
+    def commit_then_stop(self, df, version, table=None):
+        path = real_commit(self, df, version, table)
+        if not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError("stopped after committing, before the batch was marked done")
+        return path
+
+    monkeypatch.setattr(VersionLog, "commit", commit_then_stop)
+    with pytest.raises(Exception):
+        mstream.campaign_totals_stream(spark, sources, table_dir, ck).awaitTermination()
+    monkeypatch.setattr(VersionLog, "commit", real_commit)
+    mstream.campaign_totals_stream(spark, sources, table_dir, ck).awaitTermination()
+    got = mstream.read_campaign_totals(spark, table_dir)
+    batch = gold.marketing_performance(silver.silver_marketing_leads(raw.meta_ads, raw.google_ads, raw.youtube_analytics))
+    assert_same_bag(spark_rows(got.select(*batch.columns)), spark_rows(batch))
