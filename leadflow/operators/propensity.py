@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.rules import is_lost, is_won, space_trim_lower
 
-CATEGORICAL = ["source_key", "industry_key", "lead_status_key"]
+CATEGORICAL = ["source_key", "industry_key", "lead_status_key", "last_open_stage"]
 NUMERIC = ["log_value", "has_value", "log_revenue", "has_account", "n_versions", "days_open", "has_history"]
 
 
@@ -44,6 +44,7 @@ def deal_features(deals: DataFrame, changes: DataFrame, leads: DataFrame, accoun
     history = changes.filter(~won & ~lost).groupBy(F.col("deal_id").alias("_hdeal")).agg(
         F.count_distinct("change_seq").alias("n_versions"),
         F.min("changed_at").alias("first_change"),
+        F.max_by(space_trim_lower("stage"), "change_seq").alias("last_open_stage"),
     )
     base = deals.select(
         "deal_id", "lead_id", "stage", "value", "close_date", "account_name",
