@@ -12,9 +12,11 @@ bipartite graph with O(leads) edges, and labels propagate over it:
    AQE's skew-join handling splits a hot key's partition);
 
 until no label changes. Labels start as the lead's own id, so the fixed
-point gives each lead the smallest lead_id of its component. Each round is
-checkpointed into the cluster's checkpoint folder, which keeps the plan
-small and lets a lost executor recompute one round instead of the chain.
+point gives each lead the smallest lead_id of its component. After the
+first round only the edges of keys next to a changed label are revisited.
+Each round is checkpointed into the cluster's checkpoint folder, which keeps
+the plan small and lets a lost executor recompute one round instead of the
+chain.
 """
 
 from __future__ import annotations
@@ -61,23 +63,31 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 
     ``edges`` has columns (node, key). Returns (node, label) for every node
     that has at least one edge.
+
+    The first round runs over all edges. After it, only keys that hold a
+    node whose label just dropped can offer anything new, so each later round
+    joins only those keys' edges (the frontier); the rounds shrink with the
+    number of labels still moving.
     """
     edges = edges.checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
+    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    frontier = edges
     for _ in range(max_rounds):
-        key_label = (
-            edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
+        key_label = frontier.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
+        offer = frontier.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
+        moved = (
+            offer.join(labels, "node")
+            .filter(F.col("offer") < F.col("label"))
+            .select("node", F.col("offer").alias("new_label"))
+            .checkpoint(eager=True)
         )
-        offer = edges.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        nxt = labels.join(offer, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("moved"),
-        ).checkpoint(eager=True)
-        labels = nxt.select("node", "label")
-        if nxt.filter(F.col("moved")).isEmpty():
+        if moved.isEmpty():
             return labels
+        labels = labels.join(moved, "node", "left").select(
+            "node", F.coalesce(F.col("new_label"), F.col("label")).alias("label")
+        ).checkpoint(eager=True)
+        touched = edges.join(moved.select("node"), "node", "left_semi").select("key").distinct()
+        frontier = edges.join(touched, "key", "left_semi")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
