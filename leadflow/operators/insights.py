@@ -123,3 +123,23 @@ def open_pipeline_aging(deals: DataFrame, as_of: F.Column | None = None, won_mod
         F.count(F.lit(1)).alias("open_deals"),
         F.coalesce(F.sum("value").cast(SUM_DECIMAL), zero_money()).alias("open_value"),
     )
+
+
+def lead_response_time(leads: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per lead source (exact text, NULL its own group): leads, leads whose
+    id appears on a deal change, and the average days from a lead's creation
+    to the first change of any of its deals (over leads with both dates).
+
+    Changes are reduced to the first change per lead_id before the join, so
+    a lead with a huge deal history costs one partial aggregate.
+    """
+    first = changes.filter(F.col("lead_id").isNotNull()).groupBy(F.col("lead_id").alias("_lead")).agg(
+        F.min("changed_at").alias("_first_change")
+    )
+    j = leads.select("lead_id", "source", "created_date").join(first, F.col("lead_id") == F.col("_lead"), "left")
+    days = F.date_diff(F.to_date("_first_change"), F.col("created_date"))
+    return j.groupBy("source").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count("_lead").alias("leads_engaged"),
+        F.avg(days.cast("double")).alias("avg_days_to_first_deal"),
+    )

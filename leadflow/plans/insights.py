@@ -117,3 +117,18 @@ SELECT CASE WHEN close_date IS NULL THEN 'no date'
        count(*) AS open_deals, CAST(coalesce(sum(value), 0) AS DECIMAL(38,2)) AS open_value
 FROM o GROUP BY 1
 """
+
+
+def lead_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lead source: leads, leads with a deal in the change feed and the
+    average days from lead creation to that deal's first change."""
+    raw = RawTables(spark, folder)
+    return insights.lead_response_time(_latest(raw, "crm_leads", ["created_date", "source"]), raw.deal_changes)
+
+
+LEAD_RESPONSE_TIME_SQL = f"""
+WITH f AS (SELECT lead_id, min(changed_at) AS first_change FROM deal_changes WHERE lead_id IS NOT NULL GROUP BY lead_id)
+SELECT l.source, count(*) AS leads, count(f.lead_id) AS leads_engaged,
+       avg(CAST(CAST(f.first_change AS DATE) - l.created_date AS DOUBLE)) AS avg_days_to_first_deal
+FROM ({LATEST_LEADS_SQL}) l LEFT JOIN f ON f.lead_id = l.lead_id GROUP BY l.source
+"""
