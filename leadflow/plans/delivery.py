@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import attribution, gold, kpis, silver
+from leadflow.plans.inputs import latest
 from leadflow.plans.sql_fragments import (
     COMPLETED_SQL,
     LATEST_DEALS_SQL,
@@ -19,10 +20,6 @@ from leadflow.plans.sql_fragments import (
 from leadflow.sources.bronze import RawTables
 
 
-def _latest(raw: RawTables, table: str, keep: list[str] | None = None) -> DataFrame:
-    return silver.latest_entities(raw[table], table, keep)
-
-
 def silver_projects(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct rows of the seven project columns."""
     return silver.silver_table(RawTables(spark, folder).projects, "projects")
@@ -129,7 +126,7 @@ FROM j
 
 def _links(spark: SparkSession, folder: str, fn):
     raw = RawTables(spark, folder)
-    return fn(_latest(raw, "crm_deals", ["stage", "value"]), _latest(raw, "projects", ["deal_id"]))
+    return fn(latest(raw, "crm_deals", ["stage", "value"]), latest(raw, "projects", ["deal_id"]))
 
 
 def deals_to_projects(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +164,7 @@ FROM ({_LINKS_SQL})
 def project_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled completion percentage over the tasks of known projects."""
     raw = RawTables(spark, folder)
-    return kpis.project_completion(raw.projects, _latest(raw, "tasks"))
+    return kpis.project_completion(raw.projects, latest(raw, "tasks"))
 
 
 PROJECT_COMPLETION_SQL = f"""
@@ -182,7 +179,7 @@ FROM k
 
 def active_projects(spark: SparkSession, folder: str) -> DataFrame:
     """Projects (one per project_id) in status 'Active', and all projects."""
-    return kpis.active_projects(_latest(RawTables(spark, folder), "projects", ["status"]))
+    return kpis.active_projects(latest(RawTables(spark, folder), "projects", ["status"]))
 
 
 ACTIVE_PROJECTS_SQL = f"""
@@ -195,7 +192,7 @@ def project_start_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Days from a won deal's close to the start of each of its projects."""
     raw = RawTables(spark, folder)
     return attribution.project_start_lag(
-        _latest(raw, "crm_deals", ["stage", "close_date"]), _latest(raw, "projects", ["deal_id", "start_date"])
+        latest(raw, "crm_deals", ["stage", "close_date"]), latest(raw, "projects", ["deal_id", "start_date"])
     )
 
 
@@ -211,7 +208,7 @@ WHERE {WON_CONTAINS_SQL.replace('stage', 'd.stage')}
 def unstarted_won_deals(spark: SparkSession, folder: str) -> DataFrame:
     """Won deals with no project yet: the delivery backlog."""
     raw = RawTables(spark, folder)
-    return attribution.unstarted_won_deals(_latest(raw, "crm_deals"), raw.projects)
+    return attribution.unstarted_won_deals(latest(raw, "crm_deals"), raw.projects)
 
 
 UNSTARTED_WON_DEALS_SQL = f"""
@@ -223,7 +220,7 @@ WHERE {WON_CONTAINS_SQL}
 
 def assignee_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Per assignee: tasks, completed tasks, projects touched and hours logged."""
-    return attribution.assignee_workload(_latest(RawTables(spark, folder), "tasks"))
+    return attribution.assignee_workload(latest(RawTables(spark, folder), "tasks"))
 
 
 ASSIGNEE_WORKLOAD_SQL = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import insights, silver
+from leadflow.plans.inputs import latest
 from leadflow.plans.sql_fragments import (
     COMPLETED_SQL,
     LATEST_DEALS_SQL,
@@ -17,17 +18,13 @@ from leadflow.plans.sql_fragments import (
 from leadflow.sources.bronze import RawTables
 
 
-def _latest(raw: RawTables, table: str, keep: list[str] | None = None) -> DataFrame:
-    return silver.latest_entities(raw[table], table, keep)
-
-
 def channel_roi(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel: spend and marketing leads beside won deals and value of its leads."""
     raw = RawTables(spark, folder)
     return insights.channel_roi(
         silver.silver_marketing_leads(raw.meta_ads, raw.google_ads, raw.youtube_analytics),
-        _latest(raw, "crm_leads", ["source"]),
-        _latest(raw, "crm_deals", ["lead_id", "stage", "value"]),
+        latest(raw, "crm_leads", ["source"]),
+        latest(raw, "crm_deals", ["lead_id", "stage", "value"]),
     )
 
 
@@ -64,7 +61,7 @@ FROM g LEFT JOIN stages s ON s.stage_key = g.stage_key
 
 def monthly_won_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Won deals and value per close month (one row per deal_id, loose won rule)."""
-    return insights.monthly_won_revenue(_latest(RawTables(spark, folder), "crm_deals", ["stage", "value", "close_date"]))
+    return insights.monthly_won_revenue(latest(RawTables(spark, folder), "crm_deals", ["stage", "value", "close_date"]))
 
 
 MONTHLY_WON_REVENUE_SQL = f"""
@@ -77,7 +74,7 @@ FROM ({LATEST_DEALS_SQL}) WHERE {WON_CONTAINS_SQL} GROUP BY 1
 def account_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Per project account: projects, tasks, completed tasks, hours and completion."""
     raw = RawTables(spark, folder)
-    return insights.account_delivery(_latest(raw, "projects", ["account_name"]), _latest(raw, "tasks"))
+    return insights.account_delivery(latest(raw, "projects", ["account_name"]), latest(raw, "tasks"))
 
 
 ACCOUNT_DELIVERY_SQL = f"""
@@ -96,7 +93,7 @@ FROM g
 
 def open_pipeline_aging(spark: SparkSession, folder: str) -> DataFrame:
     """Open deals and value per aging bucket of their expected close date."""
-    deals = _latest(RawTables(spark, folder), "crm_deals", ["stage", "value", "close_date"])
+    deals = latest(RawTables(spark, folder), "crm_deals", ["stage", "value", "close_date"])
     return insights.open_pipeline_aging(deals)
 
 
@@ -123,7 +120,7 @@ def lead_response_time(spark: SparkSession, folder: str) -> DataFrame:
     """Per lead source: leads, leads with a deal in the change feed and the
     average days from lead creation to that deal's first change."""
     raw = RawTables(spark, folder)
-    return insights.lead_response_time(_latest(raw, "crm_leads", ["created_date", "source"]), raw.deal_changes)
+    return insights.lead_response_time(latest(raw, "crm_leads", ["created_date", "source"]), raw.deal_changes)
 
 
 LEAD_RESPONSE_TIME_SQL = f"""

@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import gold, kpis, silver
+from leadflow.plans.inputs import silver_marketing
 from leadflow.plans.sql_fragments import SILVER_MARKETING_SQL
 from leadflow.sources.bronze import RawTables
 
 
-def _silver_marketing(raw: RawTables) -> DataFrame:
-    return silver.silver_marketing_leads(raw.meta_ads, raw.google_ads, raw.youtube_analytics)
-
-
 def bronze_typed_read(spark: SparkSession, folder: str) -> DataFrame:
     """The social ads table read with its six documented columns and types."""
     return RawTables(spark, folder).meta_ads
@@ -44,7 +41,7 @@ YOUTUBE_NORMALIZED_SQL = _CHANNEL_SQL.format(m=SILVER_MARKETING_SQL, c="YouTube"
 
 def silver_marketing_leads(spark: SparkSession, folder: str) -> DataFrame:
     """All three ad channels as one bag of silver marketing rows."""
-    return _silver_marketing(RawTables(spark, folder))
+    return silver_marketing(RawTables(spark, folder))
 
 
 SILVER_MARKETING_LEADS_SQL = SILVER_MARKETING_SQL
@@ -61,7 +58,7 @@ FROM ({SILVER_MARKETING_SQL}) GROUP BY channel, campaign
 
 def gold_marketing_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel and campaign: spend, impressions, clicks, leads, cost per lead."""
-    return gold.marketing_performance(_silver_marketing(RawTables(spark, folder)))
+    return gold.marketing_performance(silver_marketing(RawTables(spark, folder)))
 
 
 GOLD_MARKETING_PERFORMANCE_SQL = f"""
@@ -72,7 +69,7 @@ FROM ({_PERFORMANCE_SQL})
 
 def campaign_ctr(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign performance with click-through rate, as the report shows it."""
-    return gold.campaign_ctr(_silver_marketing(RawTables(spark, folder)))
+    return gold.campaign_ctr(silver_marketing(RawTables(spark, folder)))
 
 
 CAMPAIGN_CTR_SQL = f"""
@@ -84,7 +81,7 @@ FROM ({_PERFORMANCE_SQL})
 
 def marketing_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One row: total spend, leads, cost per lead and click-through rate."""
-    return kpis.marketing_totals(_silver_marketing(RawTables(spark, folder)))
+    return kpis.marketing_totals(silver_marketing(RawTables(spark, folder)))
 
 
 MARKETING_TOTALS_SQL = f"""
@@ -97,7 +94,7 @@ FROM ({SILVER_MARKETING_SQL})
 
 def monthly_channel_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per calendar month and channel: spend, impressions, clicks, leads, cost per lead."""
-    return kpis.monthly_channel_trend(_silver_marketing(RawTables(spark, folder)))
+    return kpis.monthly_channel_trend(silver_marketing(RawTables(spark, folder)))
 
 
 MONTHLY_CHANNEL_TREND_SQL = f"""
@@ -111,7 +108,7 @@ FROM ({SILVER_MARKETING_SQL}) GROUP BY 1, 2
 
 def top_campaigns(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k campaigns with most leads across all channels."""
-    perf = gold.marketing_performance(_silver_marketing(RawTables(spark, folder)))
+    perf = gold.marketing_performance(silver_marketing(RawTables(spark, folder)))
     return kpis.top_campaigns(perf, k)
 
 
@@ -127,7 +124,7 @@ SELECT * FROM (
 
 def top_campaigns_per_channel(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The k campaigns with most leads within each channel."""
-    perf = gold.marketing_performance(_silver_marketing(RawTables(spark, folder)))
+    perf = gold.marketing_performance(silver_marketing(RawTables(spark, folder)))
     return kpis.top_campaigns_per_channel(perf, k)
 
 

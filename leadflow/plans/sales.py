@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.operators import attribution, gold, kpis, propensity, silver, sketches
+from leadflow.plans.inputs import latest, silver_marketing, silver_rows
 from leadflow.plans.sql_fragments import (
     LATEST_DEALS_SQL,
     SILVER_DEALS_SQL,
@@ -16,23 +17,11 @@ from leadflow.session import fresh_dir
 from leadflow.sources.bronze import RawTables
 
 
-def _silver_deals(raw: RawTables) -> DataFrame:
-    return silver.silver_table(raw.crm_deals, "crm_deals")
-
-
-def _latest_deals(raw: RawTables, keep: list[str] | None = None) -> DataFrame:
-    return silver.latest_entities(raw.crm_deals, "crm_deals", keep)
-
-
-def _silver_marketing(raw: RawTables) -> DataFrame:
-    return silver.silver_marketing_leads(raw.meta_ads, raw.google_ads, raw.youtube_analytics)
-
-
 # ---------------------------------------------------------------- silver deals
 
 def silver_deals(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct rows of the six silver deal columns (deal_name dropped)."""
-    return _silver_deals(RawTables(spark, folder))
+    return silver_rows(RawTables(spark, folder), "crm_deals")
 
 
 SILVER_DEALS_CHECK_SQL = SILVER_DEALS_SQL
@@ -41,7 +30,7 @@ SILVER_DEALS_CHECK_SQL = SILVER_DEALS_SQL
 def deals_latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """One deal row per deal_id: greatest close_date, ties by the other
     columns in table order, all descending, NULLs last."""
-    return _latest_deals(RawTables(spark, folder))
+    return latest(RawTables(spark, folder), "crm_deals")
 
 
 DEALS_LATEST_BY_KEY_SQL = LATEST_DEALS_SQL
@@ -49,7 +38,7 @@ DEALS_LATEST_BY_KEY_SQL = LATEST_DEALS_SQL
 
 def won_deals_contains(spark: SparkSession, folder: str) -> DataFrame:
     """Silver deal rows that pass the loose won rule."""
-    return kpis.won_deals(_silver_deals(RawTables(spark, folder)), "contains")
+    return kpis.won_deals(silver_rows(RawTables(spark, folder), "crm_deals"), "contains")
 
 
 WON_DEALS_CONTAINS_SQL = f"SELECT * FROM ({SILVER_DEALS_SQL}) WHERE {WON_CONTAINS_SQL}"
@@ -57,7 +46,7 @@ WON_DEALS_CONTAINS_SQL = f"SELECT * FROM ({SILVER_DEALS_SQL}) WHERE {WON_CONTAIN
 
 def won_deals_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Silver deal rows that pass the strict won rule."""
-    return kpis.won_deals(_silver_deals(RawTables(spark, folder)), "exact")
+    return kpis.won_deals(silver_rows(RawTables(spark, folder), "crm_deals"), "exact")
 
 
 WON_DEALS_EXACT_SQL = f"SELECT * FROM ({SILVER_DEALS_SQL}) WHERE {WON_EXACT_SQL}"
@@ -66,7 +55,7 @@ WON_DEALS_EXACT_SQL = f"SELECT * FROM ({SILVER_DEALS_SQL}) WHERE {WON_EXACT_SQL}
 
 def sales_stage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Deals per raw stage text: count and total value over silver deals."""
-    return gold.sales_pipeline(_silver_deals(RawTables(spark, folder)))
+    return gold.sales_pipeline(silver_rows(RawTables(spark, folder), "crm_deals"))
 
 
 SALES_STAGE_SUMMARY_SQL = f"""
@@ -79,7 +68,7 @@ def sales_stage_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Stage pipeline with the conversion rate against all marketing leads and
     the per-stage velocity ratio (strict won rule)."""
     raw = RawTables(spark, folder)
-    return gold.sales_pipeline_rates(_silver_deals(raw), _silver_marketing(raw), "exact")
+    return gold.sales_pipeline_rates(silver_rows(raw, "crm_deals"), silver_marketing(raw), "exact")
 
 
 SALES_STAGE_RATES_SQL = f"""
@@ -98,7 +87,7 @@ FROM g
 def marketing_leads_total(spark: SparkSession, folder: str) -> DataFrame:
     """Stage pipeline rows, each with the grand total of marketing leads."""
     raw = RawTables(spark, folder)
-    return gold.with_total_leads(gold.sales_pipeline(_silver_deals(raw)), _silver_marketing(raw))
+    return gold.with_total_leads(gold.sales_pipeline(silver_rows(raw, "crm_deals")), silver_marketing(raw))
 
 
 MARKETING_LEADS_TOTAL_SQL = f"""
@@ -119,7 +108,7 @@ FROM ({LATEST_DEALS_SQL})
 
 def deals_won_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of deals (one per deal_id) that pass the loose won rule."""
-    return gold.deals_won(_latest_deals(RawTables(spark, folder), ["stage"]))
+    return gold.deals_won(latest(RawTables(spark, folder), "crm_deals", ["stage"]))
 
 
 DEALS_WON_COUNT_SQL = f"SELECT deals_won FROM ({_WON_TOTALS_SQL})"
@@ -127,7 +116,7 @@ DEALS_WON_COUNT_SQL = f"SELECT deals_won FROM ({_WON_TOTALS_SQL})"
 
 def won_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Total value of all won deals (one per deal_id); 0 when none."""
-    return gold.won_revenue(_latest_deals(RawTables(spark, folder), ["stage", "value"]))
+    return gold.won_revenue(latest(RawTables(spark, folder), "crm_deals", ["stage", "value"]))
 
 
 WON_REVENUE_SQL = f"SELECT revenue_delivered FROM ({_WON_TOTALS_SQL})"
@@ -135,7 +124,7 @@ WON_REVENUE_SQL = f"SELECT revenue_delivered FROM ({_WON_TOTALS_SQL})"
 
 def deal_conversion_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Won deals, all deals and their ratio, one deal per deal_id."""
-    return kpis.conversion_rate(_latest_deals(RawTables(spark, folder), ["stage"]))
+    return kpis.conversion_rate(latest(RawTables(spark, folder), "crm_deals", ["stage"]))
 
 
 DEAL_CONVERSION_RATE_SQL = f"""
@@ -146,7 +135,7 @@ FROM ({_WON_TOTALS_SQL})
 
 def deal_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """The documented velocity proxy: won deals over all deals (no duration)."""
-    return kpis.deal_velocity(_latest_deals(RawTables(spark, folder), ["stage"]))
+    return kpis.deal_velocity(latest(RawTables(spark, folder), "crm_deals", ["stage"]))
 
 
 DEAL_VELOCITY_SQL = f"""
@@ -159,7 +148,7 @@ FROM ({_WON_TOTALS_SQL})
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw stage: pipeline value weighted by the stage probability lookup."""
     raw = RawTables(spark, folder)
-    return kpis.revenue_forecast(_latest_deals(raw, ["stage", "value"]), raw.stages)
+    return kpis.revenue_forecast(latest(raw, "crm_deals", ["stage", "value"]), raw.stages)
 
 
 REVENUE_FORECAST_SQL = f"""
@@ -174,7 +163,7 @@ FROM g LEFT JOIN stages s ON s.stage_key = lower(trim(g.stage, ' '))
 def sales_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot funnel per normalised stage: order, deals, value and share."""
     raw = RawTables(spark, folder)
-    return kpis.sales_funnel(_latest_deals(raw, ["stage", "value"]), raw.stages)
+    return kpis.sales_funnel(latest(raw, "crm_deals", ["stage", "value"]), raw.stages)
 
 
 SALES_FUNNEL_SQL = f"""
@@ -191,7 +180,7 @@ def account_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per account named on deals: deals, won deals, won value, open value and
     how many account records carry that name."""
     raw = RawTables(spark, folder)
-    return attribution.account_revenue_rollup(_latest_deals(raw), raw.crm_accounts)
+    return attribution.account_revenue_rollup(latest(raw, "crm_deals"), raw.crm_accounts)
 
 
 ACCOUNT_REVENUE_ROLLUP_SQL = f"""
@@ -211,13 +200,13 @@ SELECT g.*, CAST(coalesce(a.n, 0) AS BIGINT) AS account_records FROM g LEFT JOIN
 
 def deal_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of deal value per normalised stage."""
-    return sketches.value_quantiles(_latest_deals(RawTables(spark, folder), ["stage", "value"]))
+    return sketches.value_quantiles(latest(RawTables(spark, folder), "crm_deals", ["stage", "value"]))
 
 
 def deal_win_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Open deals scored with a win probability learned from closed deals."""
     raw = RawTables(spark, folder)
     return propensity.deal_win_propensity(
-        _latest_deals(raw), raw.deal_changes, silver.latest_entities(raw.crm_leads, "crm_leads"), raw.crm_accounts,
+        latest(raw, "crm_deals"), raw.deal_changes, silver.latest_entities(raw.crm_leads, "crm_leads"), raw.crm_accounts,
         fresh_dir(spark, "deal_win_propensity", "model"),
     )
