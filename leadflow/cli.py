@@ -38,6 +38,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Parse the arguments, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="leadflow", description="Run a leadflow job over a folder of raw tables.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet for each raw table")
