@@ -175,3 +175,20 @@ def won_revenue(deals: DataFrame, won_mode: str = "contains") -> DataFrame:
 def executive_kpis(deals: DataFrame, won_mode: str = "contains") -> DataFrame:
     """The gold executive KPI row: deals_won, revenue_delivered."""
     return won_totals(deals, won_mode)
+
+
+def kpis_from_pipeline(pipeline: DataFrame, won_mode: str = "contains") -> DataFrame:
+    """The executive KPI row derived from a per-stage pipeline table
+    (stage, deals_count, total_value) instead of from the deals.
+
+    Whether a deal is won depends on its stage alone, so summing the won
+    stages' counts and values gives the same row as ``executive_kpis`` over
+    the deals, without reading them again.
+    """
+    won = F.coalesce(is_won("stage", won_mode), F.lit(False))
+    return pipeline.agg(
+        F.coalesce(F.sum(F.when(won, F.col("deals_count"))), F.lit(0)).cast("bigint").alias("deals_won"),
+        F.coalesce(F.sum(F.when(won, F.col("total_value"))).cast(SUM_DECIMAL), zero_money()).alias(
+            "revenue_delivered"
+        ),
+    )

@@ -90,8 +90,11 @@ def refresh_from_pages(
     if not allow_empty and deals.isEmpty():
         raise RuntimeError("no deals were read from the landed pages; refusing to overwrite the gold tables")
     write_table(gold.sales_pipeline(deals), "gold_sales_pipeline", f"{out_dir}/gold_sales_pipeline", fmt)
-    write_table(gold.executive_kpis(deals, "contains"), "gold_executive_kpis", f"{out_dir}/gold_executive_kpis", fmt)
-    return spark.read.format(fmt).load(f"{out_dir}/gold_sales_pipeline")
+    pipeline = spark.read.format(fmt).load(f"{out_dir}/gold_sales_pipeline")
+    # The KPI row follows from the stored per-stage table: no second pass over the deals.
+    write_table(gold.kpis_from_pipeline(pipeline, "contains"), "gold_executive_kpis",
+                f"{out_dir}/gold_executive_kpis", fmt)
+    return pipeline
 
 
 def deal_api_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -256,9 +256,13 @@ def full_refresh(
         "gold_sales_pipeline": gold.sales_pipeline_rates(deals, marketing, won_mode),
         "gold_sales_to_projects": gold.sales_to_projects(deals, frames["silver_projects"], won_mode),
         "gold_project_delivery": gold.project_delivery(frames["silver_projects"], frames["silver_tasks"]),
-        "gold_executive_kpis": gold.executive_kpis(deals, won_mode),
     }
     figures = {name: write_observed(df, name, f"{out_dir}/{name}", fmt)["row_count"] for name, df in golds.items()}
+    # The KPI row follows from the stored per-stage pipeline: no further pass over the deals.
+    pipeline = spark.read.format(fmt).load(f"{out_dir}/gold_sales_pipeline")
+    figures["gold_executive_kpis"] = write_observed(
+        gold.kpis_from_pipeline(pipeline, won_mode), "gold_executive_kpis", f"{out_dir}/gold_executive_kpis", fmt
+    )["row_count"]
     return _counts(spark, "table_name", figures)
 
 

@@ -45,6 +45,7 @@ def deal_change_stream(spark: SparkSession, path: str, out_dir: str, checkpoint:
     changes = read_stream(spark, path, "deal_changes", glob, max_files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         # Versions below batch_id: a replayed batch starts again from the version before it.
         previous = log.read_latest(before=batch_id)
         incoming = newest_versions(batch)
@@ -52,8 +53,12 @@ def deal_change_stream(spark: SparkSession, path: str, out_dir: str, checkpoint:
             previous.select(*DEAL_COLUMNS), incoming, "deal_id", ["change_seq"]
         )
         deals = log.read(log.commit(current, batch_id))
-        write_table(gold.sales_pipeline(deals), "gold_sales_pipeline", f"{out_dir}/gold_sales_pipeline", fmt)
-        write_table(gold.executive_kpis(deals, won_mode), "gold_executive_kpis", f"{out_dir}/gold_executive_kpis", fmt)
+        pipeline_path = f"{out_dir}/gold_sales_pipeline"
+        write_table(gold.sales_pipeline(deals), "gold_sales_pipeline", pipeline_path, fmt)
+        # The KPI row follows from the per-stage table just written: no second pass over the deals.
+        pipeline = session.read.format(fmt).load(pipeline_path)
+        write_table(gold.kpis_from_pipeline(pipeline, won_mode), "gold_executive_kpis",
+                    f"{out_dir}/gold_executive_kpis", fmt)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -299,3 +299,15 @@ def test_split_left_join_with_hot_right_key(spark):
     won_only = split_left_join(left, right, "k", "rk", ["y"], F.col("x") > 1)
     assert sorted((tuple(r) for r in won_only.collect()), key=repr) == sorted(
         [("a", 1, None), ("b", 2, None), ("c", 4, -1), (None, 3, None), (None, 5, None)], key=repr)
+
+
+def test_kpis_from_pipeline_equal_kpis_from_deals(spark, odd_dir):
+    from leadflow.sources.bronze import RawTables
+
+    rows = [(f"d{i}", s, v) for i, (s, v) in enumerate(zip(STAGES * 2, [10, None, 5, 7, None, 3, 1] * 2))]
+    for deals in (deals_df(spark, rows), deals_df(spark, []), deals_df(spark, [("d", "Won", None)]),
+                  silver.latest_entities(RawTables(spark, odd_dir).crm_deals, "crm_deals")):
+        for mode in ("contains", "exact"):
+            direct = gold.executive_kpis(deals, mode).collect()
+            derived = gold.kpis_from_pipeline(gold.sales_pipeline(deals), mode).collect()
+            assert [tuple(r) for r in derived] == [tuple(r) for r in direct]
