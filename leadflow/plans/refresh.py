@@ -32,7 +32,7 @@ from leadflow.schemas import CRM_DEALS, CRM_LEADS
 from leadflow.session import application_id, output_dir
 from leadflow.sources.bronze import RawTables
 from leadflow.sources.deal_pages import read_deal_pages
-from leadflow.sources.sinks import publish_views, recreate_table, write_observed, write_table
+from leadflow.sources.sinks import publish_views, recreate_table, run_concurrently, write_observed, write_table
 
 COUNT_SCHEMA = "{name} STRING, row_count BIGINT"
 
@@ -74,9 +74,11 @@ def silver_frames(raw: RawTables) -> dict[str, DataFrame]:
 
 def build_silver(spark: SparkSession, raw: RawTables, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write the six silver tables, publish them as views, return (table_name, row_count)."""
-    figures = {}
-    for name, df in silver_frames(raw).items():
-        figures[name] = write_observed(df, name, f"{out_dir}/{name}", fmt)["row_count"]
+    writes = {
+        name: (lambda df=df, name=name: write_observed(df, name, f"{out_dir}/{name}", fmt)["row_count"])
+        for name, df in silver_frames(raw).items()
+    }
+    figures = run_concurrently(writes)
     publish_views({name: spark.read.format(fmt).load(f"{out_dir}/{name}") for name in SILVER_TABLES})
     return _counts(spark, "table_name", figures)
 
@@ -240,14 +242,16 @@ def full_refresh(
         "silver_projects": silver.latest_entities(raw.projects, "projects"),
         "silver_tasks": silver.latest_entities(raw.tasks, "tasks"),
     }
-    frames: dict[str, DataFrame] = {}
-    for name, df in entities.items():
-        if store_silver:
-            path = f"{out_dir}/{name}"
-            write_table(df, name, path, fmt)
-            frames[name] = spark.read.format(fmt).load(path)
-        else:
-            frames[name] = df.checkpoint(eager=True)
+    def materialize(name: str, df: DataFrame) -> DataFrame:
+        if not store_silver:
+            return df.checkpoint(eager=True)
+        write_table(df, name, f"{out_dir}/{name}", fmt)
+        return spark.read.format(fmt).load(f"{out_dir}/{name}")
+
+    # The six silver tables are independent: write them side by side.
+    frames: dict[str, DataFrame] = run_concurrently(
+        {name: (lambda name=name, df=df: materialize(name, df)) for name, df in entities.items()}
+    )
     if not allow_empty and frames["silver_deals"].isEmpty():
         raise RuntimeError("no deals in the input; refusing to overwrite the gold tables")
     marketing, deals = frames["silver_marketing_leads"], frames["silver_deals"]
@@ -257,7 +261,10 @@ def full_refresh(
         "gold_sales_to_projects": gold.sales_to_projects(deals, frames["silver_projects"], won_mode),
         "gold_project_delivery": gold.project_delivery(frames["silver_projects"], frames["silver_tasks"]),
     }
-    figures = {name: write_observed(df, name, f"{out_dir}/{name}", fmt)["row_count"] for name, df in golds.items()}
+    figures = run_concurrently({
+        name: (lambda name=name, df=df: write_observed(df, name, f"{out_dir}/{name}", fmt)["row_count"])
+        for name, df in golds.items()
+    })
     # The KPI row follows from the stored per-stage pipeline: no further pass over the deals.
     pipeline = spark.read.format(fmt).load(f"{out_dir}/gold_sales_pipeline")
     figures["gold_executive_kpis"] = write_observed(
@@ -396,11 +403,15 @@ def layer_reconciliation(spark: SparkSession, folder: str, fmt: str = "parquet")
     youtube, o_youtube = observed(raw.youtube_analytics, "youtube_analytics", None)
 
     figures: dict[str, tuple[str, dict]] = {}
-    figures["silver_marketing_leads"] = ("silver", write_observed(
-        silver.silver_marketing_leads(meta, google, youtube), "silver_marketing_leads",
-        f"{out_dir}/silver_marketing_leads", fmt, "cost"))
-    figures["silver_deals"] = ("silver", write_observed(
-        silver.silver_table(raw.crm_deals, "crm_deals"), "silver_deals", f"{out_dir}/silver_deals", fmt, "value"))
+    silver_figures = run_concurrently({
+        "silver_marketing_leads": lambda: write_observed(
+            silver.silver_marketing_leads(meta, google, youtube), "silver_marketing_leads",
+            f"{out_dir}/silver_marketing_leads", fmt, "cost"),
+        "silver_deals": lambda: write_observed(
+            silver.silver_table(raw.crm_deals, "crm_deals"), "silver_deals", f"{out_dir}/silver_deals", fmt, "value"),
+    })
+    for name, f in silver_figures.items():
+        figures[name] = ("silver", f)
     for name, o in (("meta_ads", o_meta), ("google_ads", o_google), ("youtube_analytics", o_youtube)):
         figures[name] = ("bronze", o.get)
     # Raw deals reach the silver write only through a shuffle (the distinct),

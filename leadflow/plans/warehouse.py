@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadflow.operators import silver
 from leadflow.schemas import EXPORT_HEADERS
 from leadflow.sources.csv_exports import read_csv_export
-from leadflow.sources.sinks import publish_views, write_table
+from leadflow.sources.sinks import publish_views, run_concurrently, write_table
 
 WAREHOUSE_EXPORTS = ("meta_ads", "google_ads", "youtube_analytics", "crm_leads", "crm_accounts")
 WAREHOUSE_VIEWS = ("silver_marketing_leads", "silver_sales_leads", "silver_accounts")
@@ -27,12 +27,13 @@ def load_raw_exports(spark: SparkSession, exports: dict[str, str], out_dir: str
     raw = {t: read_csv_export(spark, exports[t], t) for t in WAREHOUSE_EXPORTS}
     if out_dir is None:
         return raw
-    stored = {}
-    for t, df in raw.items():
+    def store(t: str, df: DataFrame) -> DataFrame:
         path = f"{out_dir}/bronze_{t}"
         write_table(df, f"bronze_{t}", path, fmt)
-        stored[t] = spark.read.format(fmt).load(path)
-    return stored
+        return spark.read.format(fmt).load(path)
+
+    # The five exports are independent: load them side by side.
+    return run_concurrently({t: (lambda t=t, df=df: store(t, df)) for t, df in raw.items()})
 
 
 def warehouse_frames(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -7,6 +7,8 @@ Tables are catalog tables with an explicit location and a format parameter
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -56,6 +58,21 @@ def write_observed(
     return obs.get
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 4) -> dict[str, object]:
+    """Run independent Spark actions (table writes) from a few driver threads.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small writes overlap instead of leaving executors idle between them. The
+    data work itself stays distributed. Results come back by task name; the
+    first failure is raised.
+    """
+    if len(tasks) <= 1 or max_workers <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def publish_views(tables: dict[str, DataFrame]) -> None:
     """Create or replace one temporary view per (name, DataFrame)."""
     for name, df in tables.items():

@@ -311,3 +311,21 @@ def test_kpis_from_pipeline_equal_kpis_from_deals(spark, odd_dir):
             direct = gold.executive_kpis(deals, mode).collect()
             derived = gold.kpis_from_pipeline(gold.sales_pipeline(deals), mode).collect()
             assert [tuple(r) for r in derived] == [tuple(r) for r in direct]
+
+
+def test_concurrent_writes_return_by_name_and_raise(spark, tmp_path, sf_small):
+    from leadflow.sources.bronze import RawTables
+    from leadflow.sources.sinks import run_concurrently, write_observed
+
+    raw = RawTables(spark, sf_small)
+    out = run_concurrently({
+        t: (lambda t=t: write_observed(raw[t], t + "_copy", str(tmp_path / t))["row_count"])
+        for t in ("meta_ads", "google_ads", "youtube_analytics")
+    })
+    assert out == {t: raw[t].count() for t in ("meta_ads", "google_ads", "youtube_analytics")}
+
+    def boom():
+        raise ValueError("failed write")
+
+    with pytest.raises(ValueError):
+        run_concurrently({"ok": lambda: 1, "bad": boom})
