@@ -242,6 +242,7 @@ def full_refresh(
         "silver_projects": silver.latest_entities(raw.projects, "projects"),
         "silver_tasks": silver.latest_entities(raw.tasks, "tasks"),
     }
+
     def materialize(name: str, df: DataFrame) -> DataFrame:
         if not store_silver:
             return df.checkpoint(eager=True)
