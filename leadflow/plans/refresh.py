@@ -422,11 +422,15 @@ def layer_reconciliation(spark: SparkSession, folder: str, fmt: str = "parquet")
     figures["crm_deals"] = ("bronze", bronze_deals.first().asDict())
     marketing = spark.read.format(fmt).load(f"{out_dir}/silver_marketing_leads")
     sdeals = spark.read.format(fmt).load(f"{out_dir}/silver_deals")
-    figures["gold_marketing_performance"] = ("gold", write_observed(
-        gold.marketing_performance(marketing), "gold_marketing_performance",
-        f"{out_dir}/gold_marketing_performance", fmt, "total_spend"))
-    figures["gold_sales_pipeline"] = ("gold", write_observed(
-        gold.sales_pipeline(sdeals), "gold_sales_pipeline", f"{out_dir}/gold_sales_pipeline", fmt, "total_value"))
+    gold_figures = run_concurrently({
+        "gold_marketing_performance": lambda: write_observed(
+            gold.marketing_performance(marketing), "gold_marketing_performance",
+            f"{out_dir}/gold_marketing_performance", fmt, "total_spend"),
+        "gold_sales_pipeline": lambda: write_observed(
+            gold.sales_pipeline(sdeals), "gold_sales_pipeline", f"{out_dir}/gold_sales_pipeline", fmt, "total_value"),
+    })
+    for name, f in gold_figures.items():
+        figures[name] = ("gold", f)
     rows = [
         (name, layer, int(f["row_count"]), f["money_total"] if f["money_total"] is not None else 0)
         for name, (layer, f) in figures.items()
