@@ -113,8 +113,10 @@ def deal_win_propensity(deals: DataFrame, changes: DataFrame, leads: DataFrame,
     won; the fitted model is kept at ``model_path``."""
     # Fitting and scoring both read the features: checkpoint them once.
     features = deal_features(deals, changes, leads, accounts, won_mode).checkpoint(eager=True)
-    model = fit_propensity(features, model_path)
     open_deals = features.filter(F.col("outcome") == "open")
-    return score(model, open_deals).select(
-        "deal_id", "stage", "value", "close_date", "account_name", "win_probability"
-    )
+    columns = ["deal_id", "stage", "value", "close_date", "account_name"]
+    if features.filter(F.col("outcome") != "open").isEmpty():
+        # Nothing closed to learn from: the open deals stay unscored.
+        return open_deals.select(*columns, F.lit(None).cast("double").alias("win_probability"))
+    model = fit_propensity(features, model_path)
+    return score(model, open_deals).select(*columns, "win_probability")

@@ -191,3 +191,21 @@ def test_propensity_scores_every_open_deal_once(spark, sf_check):
         " AND NOT coalesce(contains(lower(trim(stage, ' ')), 'lost'), false)"
     ).fetchone()[0]
     assert out.count() == n_open == out.select("deal_id").distinct().count()
+
+
+def test_propensity_without_closed_deals_leaves_open_deals_unscored(spark, tmp_path):
+    from leadflow.schemas import CRM_ACCOUNTS, CRM_DEALS, CRM_LEADS, DEAL_CHANGES
+
+    deals = spark.createDataFrame([("d1", "n", "L1", "Proposal", None, None, "Acme")], CRM_DEALS)
+    out = propensity.deal_win_propensity(
+        deals, spark.createDataFrame([], DEAL_CHANGES), spark.createDataFrame([], CRM_LEADS),
+        spark.createDataFrame([], CRM_ACCOUNTS), str(tmp_path / "model"),
+    ).collect()
+    assert [(r.deal_id, r.win_probability) for r in out] == [("d1", None)]
+
+
+def test_clusters_without_any_keys(spark):
+    # Made-up leads with no usable email or phone.
+    df = spark.createDataFrame([("L2", " ", "12"), ("L1", None, None)], "lead_id STRING, contact_email STRING, phone STRING")
+    got = sorted(tuple(r) for r in identity.duplicate_lead_clusters(df).collect())
+    assert got == [("L1", "L1", 1), ("L2", "L2", 1)]
