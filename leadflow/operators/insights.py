@@ -103,7 +103,8 @@ def open_pipeline_aging(deals: DataFrame, as_of: F.Column | None = None, won_mod
     """Open deals (neither won nor lost) per aging bucket of their expected
     close date relative to ``as_of``: deals and value. ``as_of`` defaults to
     the latest close date of any closed deal, so the report is reproducible.
-    Deals without a close date form the bucket 'no date'."""
+    Deals without a close date form the bucket 'no date'; with no closed deal
+    to anchor the default as-of day, dated deals have a NULL bucket."""
     won = F.coalesce(is_won("stage", won_mode), F.lit(False))
     lost = F.coalesce(space_trim_lower("stage").contains("lost"), F.lit(False))
     if as_of is None:

@@ -105,6 +105,7 @@ WITH d AS (SELECT *, coalesce({WON_CONTAINS_SQL}, false) AS won,
      o AS (SELECT d.value, d.close_date, CAST(d.close_date - a.as_of AS BIGINT) AS days FROM d, a
            WHERE NOT d.won AND NOT d.lost)
 SELECT CASE WHEN close_date IS NULL THEN 'no date'
+            WHEN days IS NULL THEN NULL
             WHEN days <= -91 THEN 'overdue 91+'
             WHEN days <= -31 THEN 'overdue 31-90'
             WHEN days <= -1 THEN 'overdue 1-30'
