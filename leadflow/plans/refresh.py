@@ -9,6 +9,7 @@ raw tables are scanned and deduplicated once per refresh.
 from __future__ import annotations
 
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -432,7 +433,7 @@ def layer_reconciliation(spark: SparkSession, folder: str, fmt: str = "parquet")
     for name, f in gold_figures.items():
         figures[name] = ("gold", f)
     rows = [
-        (name, layer, int(f["row_count"]), f["money_total"] if f["money_total"] is not None else 0)
+        (name, layer, int(f["row_count"]), f["money_total"] if f["money_total"] is not None else Decimal(0))
         for name, (layer, f) in figures.items()
     ]
     return spark.createDataFrame(rows, "table_name STRING, layer STRING, row_count BIGINT, money_total DECIMAL(38,2)")

@@ -22,8 +22,13 @@ def _place(spark: SparkSession, job: str, folder: str) -> str:
     return f"{app_dir(spark, job)}/{folder_tag(folder)}"
 
 
+def _table_glob(folder: str, table: str) -> str:
+    """A stream path that picks up a table stored as one file or as a folder of parts."""
+    return f"{folder.rstrip('/')}/{table}.parquet*"
+
+
 def _sources(folder: str) -> dict[str, tuple[str, str | None]]:
-    return {t: (folder, f"{t}.parquet") for t in marketing_stream_mod.MARKETING_TABLES}
+    return {t: (_table_glob(folder, t), None) for t in marketing_stream_mod.MARKETING_TABLES}
 
 
 def marketing_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +58,7 @@ STREAM_CAMPAIGN_TOTALS_SQL = GOLD_MARKETING_PERFORMANCE_SQL
 def deal_change_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the deal change feed into current deals, refreshing the gold tables per batch."""
     place = _place(spark, "deal_change_stream", folder)
-    q = deal_stream.deal_change_stream(spark, folder, place, f"{place}/_checkpoint", glob="deal_changes.parquet",
+    q = deal_stream.deal_change_stream(spark, _table_glob(folder, "deal_changes"), place, f"{place}/_checkpoint",
                                        table=table_name("current_deals", place))
     q.awaitTermination()
     return deal_stream.read_current_deals(spark, place)

@@ -6,6 +6,7 @@ Tables are catalog tables with an explicit location and a format parameter
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _quote(name: str) -> str:
@@ -155,29 +157,39 @@ class VersionLog:
     def _log(self) -> DataFrame | None:
         return read_if_exists(self.spark, self.log_path)
 
-    def latest(self, before: int | None = None) -> tuple[int, str] | None:
-        """The newest committed (version, path), optionally only versions below ``before``."""
+    def _latest_entry(self, before: int | None = None):
         log = self._log()
         if log is None:
             return None
         if before is not None:
             log = log.filter(F.col("version") < before)
         # A replayed attempt records its version again; the latest record wins.
-        row = log.orderBy(F.col("version").desc(), F.col("committed_at").desc()).select("version", "path").first()
+        return log.orderBy(F.col("version").desc(), F.col("committed_at").desc()).first()
+
+    def latest(self, before: int | None = None) -> tuple[int, str] | None:
+        """The newest committed (version, path), optionally only versions below ``before``."""
+        row = self._latest_entry(before)
         return None if row is None else (int(row["version"]), row["path"])
 
+    def _schema_of(self, path: str) -> StructType:
+        row = self._log().filter(F.col("path") == path).select("schema").first()
+        return StructType.fromJson(json.loads(row["schema"]))
+
     def read(self, path: str) -> DataFrame:
-        """One committed version; bucketed logs read it through the catalog table."""
+        """One committed version, read with the schema recorded at commit (so a
+        version without rows reads as an empty table); bucketed logs read it
+        through the catalog table."""
+        schema = self._schema_of(path)
         if not self.bucket_by:
-            return self.spark.read.format(self.fmt).load(path)
-        self._register(path, self.spark.read.format(self.fmt).load(path).schema)
+            return self.spark.read.schema(schema).format(self.fmt).load(path)
+        self._register(path, schema)
         return self.spark.table(self.table)
 
     def read_latest(self, before: int | None = None) -> DataFrame | None:
         found = self.latest(before)
         return None if found is None else self.read(found[1])
 
-    def _register(self, path: str, schema) -> None:
+    def _register(self, path: str, schema: StructType) -> None:
         """Point the bucketed catalog table at ``path`` (creating it if this
         session's catalog does not know it yet)."""
         n, key = self.bucket_by
@@ -205,6 +217,7 @@ class VersionLog:
             F.lit(version).cast("bigint").alias("version"),
             F.lit(path).alias("path"),
             F.current_timestamp().alias("committed_at"),
+            F.lit(df.schema.json()).alias("schema"),
         )
         entry.write.mode("append").parquet(self.log_path)
         if self.bucket_by:

@@ -24,6 +24,9 @@ from leadflow.streaming.marketing import read_stream
 
 DEAL_COLUMNS = ["deal_id", "lead_id", "stage", "value", "close_date", "account_name", "change_seq"]
 
+DEAL_SCHEMA = ("deal_id STRING, lead_id STRING, stage STRING, value DECIMAL(18,2), close_date DATE, "
+               "account_name STRING, change_seq BIGINT")
+
 # Buckets of the current deals table. Each micro-batch reads the stored table
 # bucket by bucket and shuffles only its own rows into the same buckets.
 DEFAULT_BUCKETS = 64
@@ -69,5 +72,6 @@ def read_current_deals(spark: SparkSession, out_dir: str, fmt: str = "parquet")
     """The latest committed current-deals version of a stream's output folder."""
     latest = VersionLog(spark, f"{out_dir}/current_deals", fmt).read_latest()
     if latest is None:
-        raise RuntimeError(f"no deal versions have been committed under {out_dir}")
+        # Nothing has arrived yet: no deals.
+        return spark.createDataFrame([], DEAL_SCHEMA)
     return latest.select(*DEAL_COLUMNS)
