@@ -17,3 +17,13 @@ def test_runs_a_job_and_writes_it(spark, sf_small, tmp_path):
     out = str(tmp_path / "stages")
     assert main(["sales_stage_summary", sf_small, "--out", out], spark=spark) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_unknown_job_and_missing_folder_are_usage_errors(capsys):
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["no_such_job", "/data/raw"])
+    with pytest.raises(SystemExit):
+        main(["sales_stage_summary"])
+    assert "unknown job" in capsys.readouterr().err
