@@ -90,3 +90,26 @@ def test_money_sums_stay_exact(spark):
     rows = [("d", None, None, "Won", D("0.10"), None, None)] * 3
     out = gold.executive_kpis(spark.createDataFrame(rows, CRM_DEALS)).first()
     assert out.revenue_delivered == D("0.30")
+
+
+histories = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-50, 50),
+              st.sampled_from(["Qualification", "Proposal", "Won", " won ", None])),
+    max_size=40,
+    unique_by=lambda r: (r[0], r[1]),
+)
+
+
+@SETTINGS
+@given(rows=histories, bucket=st.integers(1, 9))
+def test_version_pairs_match_brute_force(spark, rows, bucket):
+    df = spark.createDataFrame(rows, "deal_id STRING, change_seq BIGINT, stage STRING")
+    got = sorted(
+        (tuple(r) for r in changes.consecutive_versions(df, "deal_id", "change_seq", "stage", bucket).collect()),
+        key=repr,
+    )
+    expected = []
+    for deal in {r[0] for r in rows}:
+        versions = sorted((r for r in rows if r[0] == deal), key=lambda r: r[1])
+        expected += [(a[2], b[2]) for a, b in zip(versions, versions[1:])]
+    assert got == sorted(expected, key=repr)
