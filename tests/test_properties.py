@@ -113,3 +113,24 @@ def test_version_pairs_match_brute_force(spark, rows, bucket):
         versions = sorted((r for r in rows if r[0] == deal), key=lambda r: r[1])
         expected += [(a[2], b[2]) for a, b in zip(versions, versions[1:])]
     assert got == sorted(expected, key=repr)
+
+
+left_rows = st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", None]), st.integers(0, 3)), max_size=20)
+right_rows = st.lists(st.tuples(st.sampled_from(["k1", "k2", "k4", None]), st.integers(0, 99)), max_size=30)
+
+
+@SETTINGS
+@given(left=left_rows, right=right_rows, with_condition=st.booleans())
+def test_split_left_join_equals_left_join(spark, left, right, with_condition):
+    from leadflow.operators.joins import split_left_join
+
+    lf = spark.createDataFrame(left, "k STRING, x INT")
+    rf = spark.createDataFrame(right, "rk STRING, y INT")
+    cond = (F.col("x") > 0) if with_condition else None
+    got = sorted((tuple(r) for r in split_left_join(lf, rf, "k", "rk", ["y"], cond).collect()), key=repr)
+    expected = []
+    for k, x in left:
+        ok = (x > 0) if with_condition else True
+        matches = [y for rk, y in right if k is not None and rk == k and ok]
+        expected += [(k, x, y) for y in matches] or [(k, x, None)]
+    assert got == sorted(expected, key=repr)
