@@ -134,3 +134,22 @@ def test_split_left_join_equals_left_join(spark, left, right, with_condition):
         matches = [y for rk, y in right if k is not None and rk == k and ok]
         expected += [(k, x, y) for y in matches] or [(k, x, None)]
     assert got == sorted(expected, key=repr)
+
+
+keyed_rows = st.lists(
+    st.tuples(st.sampled_from(["d1", "d2", "d3", "d4"]), st.one_of(st.none(), st.integers(0, 5)),
+              st.sampled_from(["Won", "Lost", None])),
+    max_size=8,
+    unique_by=lambda r: r[0],
+)
+
+
+@SETTINGS
+@given(previous=keyed_rows, incoming=keyed_rows)
+def test_merge_newest_equals_dedup_of_the_union(spark, previous, incoming):
+    schema = "deal_id STRING, change_seq BIGINT, stage STRING"
+    p = spark.createDataFrame(previous, schema)
+    i = spark.createDataFrame(incoming, schema)
+    merged = changes.merge_newest(p, i, "deal_id", ["change_seq"])
+    reference = silver.latest_by_key(p.unionByName(i), "deal_id", "change_seq")
+    assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, reference.collect()), key=repr)
