@@ -153,3 +153,12 @@ def test_merge_newest_equals_dedup_of_the_union(spark, previous, incoming):
     merged = changes.merge_newest(p, i, "deal_id", ["change_seq"])
     reference = silver.latest_by_key(p.unionByName(i), "deal_id", "change_seq")
     assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, reference.collect()), key=repr)
+
+
+@SETTINGS
+@given(rows=deal_rows, mode=st.sampled_from(["contains", "exact"]))
+def test_kpis_from_pipeline_equal_direct_kpis(spark, rows, mode):
+    deals = spark.createDataFrame(rows, CRM_DEALS)
+    direct = [tuple(r) for r in gold.executive_kpis(deals, mode).collect()]
+    derived = [tuple(r) for r in gold.kpis_from_pipeline(gold.sales_pipeline(deals), mode).collect()]
+    assert derived == direct
