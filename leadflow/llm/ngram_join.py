@@ -13,10 +13,10 @@ An exact set-similarity join by prefix filtering:
    there, so a group of near copies costs rows in proportion to its size. A
    cell with more nodes than ``CELL_NODES`` is split into blocks, each pair of
    which is a task's work of bounded size.
-4. *Verification.* In a cell, pairs pass a length filter, a positional filter
-   (what can still follow the first shared shingle) and a suffix filter (the
-   overlap that the counts per hash range allow), and only then are their full
-   sets compared. Pairs already connected are skipped: the result needs the
+4. *Verification.* In a cell, pairs pass a length filter and a positional
+   filter (what can still follow the first shared shingle). Only nodes with a
+   partner left fetch their texts. A suffix filter (the overlap that the counts
+   per hash range allow) comes before the full sets are compared. Pairs already connected are skipped: the result needs the
    components, not every link inside them.
 
 The counts only decide the order, so the result is exact whatever they are.
@@ -27,7 +27,7 @@ each other with probability 2**-64 per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +43,11 @@ THRESHOLD_PCT = 75
 #: Counters of the frequency table: 8 MB, at any size of the corpus.
 COUNTERS = 1 << 21
 CHUNK = 1 << 14
-CELL_NODES = 512
+CELL_NODES = 256
 
 _SETS = "doc_id long, n_shingles long, node long, chunk int, counts binary"
 _INDEX = "token long, node long, n int, pos int"
+_PLACED = "cell long, i long, j long, node long, pos long, own long"
 
 
 def _set_id(tokens: np.ndarray) -> int:
@@ -143,39 +144,43 @@ def _prefixes(width: int, pct: int, shared):
     return run
 
 
+def _partners(i: int, size: np.ndarray, left: np.ndarray, side: np.ndarray, pct: int):
+    """The later nodes that may reach the threshold with node ``i`` of a cell sorted by
+    size: their range, the overlap each pair needs, and which pass the positional filter.
+
+    ``left`` is what a set still holds from the first shingle that led it here. Nodes
+    of two blocks are compared across the blocks only.
+    """
+    js = slice(i + 1, max(i + 1, np.searchsorted(size, size[i] * 100 // pct, "right")))  # length filter
+    need = -(-pct * (size[i] + size[js]) // (100 + pct))
+    open_ = np.minimum(left[i], left[js]) >= need
+    if side.min() != side.max():
+        open_ &= side[js] != side[i]
+    return js, need, open_
+
+
 def linked_pairs(
     nodes: list[int], first: list[int], block: list[int], sets: list[np.ndarray], pct: int
 ) -> list[tuple[int, int]]:
-    """Links that connect the nodes of one cell as all its pairs above the threshold would.
-
-    ``first`` is the position of the earliest prefix shingle that led a node
-    here. Nodes of two blocks are compared across the blocks only.
-    """
+    """Links that connect the nodes of one cell as all its pairs above the threshold would."""
     size = np.array([len(s) for s in sets])
     order = np.argsort(size, kind="stable")
     size, sets = size[order], [sets[k] for k in order]
     node, left, side = np.array(nodes)[order], size - np.array(first)[order], np.array(block)[order]
-    across = side.min() != side.max()
     starts = np.concatenate([[0], np.cumsum(size)])
     distinct, flat = np.unique(np.concatenate(sets), return_inverse=True)
     ranges = np.stack([np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=16) for s in sets])
     part, held, links = np.arange(len(sets)), np.zeros(len(distinct), bool), []
     for i in range(len(sets) - 1):
-        end = np.searchsorted(size, size[i] * 100 // pct, "right")  # length filter
-        if end <= i + 1:
-            continue
-        js = slice(i + 1, end)
-        need = -(-pct * (size[i] + size[js]) // (100 + pct))
-        open_ = (part[js] != part[i]) & (np.minimum(left[i], left[js]) >= need)  # positional filter
-        if across:
-            open_ &= side[js] != side[i]
+        js, need, open_ = _partners(i, size, left, side, pct)
+        open_ &= part[js] != part[i]
         if open_.any():
             open_ &= np.minimum(ranges[i], ranges[js]).sum(1) >= need  # suffix filter
         if not open_.any():
             continue
         own = flat[starts[i] : starts[i + 1]]
         held[own] = True
-        overlap = np.add.reduceat(held[flat[starts[i + 1] : starts[end]]], starts[js] - starts[i + 1], dtype=np.int64)
+        overlap = np.add.reduceat(held[flat[starts[i + 1] : starts[js.stop]]], starts[js] - starts[i + 1], dtype=np.int64)
         held[own] = False
         for j in np.flatnonzero(open_ & (overlap >= need)) + i + 1:
             if part[j] != part[i]:
@@ -184,32 +189,54 @@ def linked_pairs(
     return links
 
 
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of one cell at a time; the first three columns name it."""
+    rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
+    for _, cell in groupby(rows, key=lambda r: r[:3]):
+        yield list(cell)
+
+
+def _batched(rows: Iterator[tuple], names: list[str], size: int = 50_000) -> Iterator[pa.RecordBatch]:
+    while part := list(islice(rows, size)):
+        yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*part, strict=True)], names=names)
+
+
+def _hopeful(pct: int):
+    """Keeps the nodes of a cell that have any partner by size and position."""
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for cell in _cells(batches):
+            if len(cell) < 2:
+                continue
+            cell.sort(key=lambda r: r[6])
+            side, size = np.array([r[5] for r in cell]), np.array([r[6] for r in cell])
+            left, hope = size - np.array([r[4] for r in cell]), np.zeros(len(cell), bool)
+            for i in range(len(cell) - 1):
+                js, _, open_ = _partners(i, size, left, side, pct)
+                hope[js] |= open_
+                hope[i] |= open_.any()
+            yield from (cell[k][:6] for k in np.flatnonzero(hope))
+
+    return lambda batches: _batched(kept(batches), ["cell", "i", "j", "node", "pos", "own"])
+
+
 def _verified(width: int, pct: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            yield from zip(*(c.to_pylist() for c in batch.columns), strict=True)
+    """Compares the full sets of the nodes of each cell."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[int, int]] = []
-        for _, cell in groupby(rows(batches), key=lambda r: r[:3]):
-            nodes, first, block, sets = [], [], [], []
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for cell in _cells(batches):
+            seen: dict[int, tuple] = {}
             for *_, node, pos, own, text in cell:
-                tokens = shingle_hashes(text, width)
-                if node in nodes or _set_id(tokens) != node:  # a repeated id brings other rows' texts
-                    continue
-                nodes.append(node)
-                first.append(pos)
-                block.append(own)
-                sets.append(tokens)
-            if len(nodes) > 1:
-                found += linked_pairs(nodes, first, block, sets, pct)
-            if len(found) > 50_000:
-                yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], names=["a", "b"])
-                found = []
-        if found:
-            yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], names=["a", "b"])
+                if node not in seen and _set_id(tokens := shingle_hashes(text, width)) == node:
+                    seen[node] = (pos, own, tokens)  # a repeated id brings other rows' texts, which are not this set
+            if len(seen) > 1:
+                yield from linked_pairs(list(seen), *map(list, zip(*seen.values(), strict=True)), pct)
 
-    return run
+    return lambda batches: _batched(links(batches), ["a", "b"])
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j")
 
 
 def similar_documents(
@@ -238,26 +265,23 @@ def similar_documents(
         "shared_shingles",
     )
     members = stored(
-        index.join(shared, "token").groupBy("cell", "node").agg(F.min("pos").alias("pos")), "cell_members"
+        index.join(shared, "token").groupBy("cell", "node").agg(F.min("pos").alias("pos"), F.max("n").alias("n")), "cell_members"
     )
     blocks = stored(
         members.groupBy("cell").agg(F.ceil(F.count("*") / CELL_NODES).cast("int").alias("blocks")), "cell_blocks"
     )
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    spread = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("x")
     placed = (
-        members.join(blocks, "cell")
-        .select("cell", "node", "pos", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("x"))
-        .select("cell", F.least("own", "x").alias("i"), F.greatest("own", "x").alias("j"), "node", "pos", "own")
+        members.join(blocks, "cell").select("cell", "node", "pos", "n", own.alias("own"), spread)
+        .select("cell", F.least("own", "x").alias("i"), F.greatest("own", "x").alias("j"), "node", "pos", "own", "n")
     )
+    hopeful = stored(_by_cell(placed).mapInArrow(_hopeful(pct), _PLACED), "hopeful_members")
     owners = stored(sets.filter("node != 0").groupBy("node").agg(F.min("doc_id").alias("owner")), "set_owners")
-    wanted = members.select("node").distinct().join(owners, "node")
+    wanted = hopeful.select("node").distinct().join(owners, "node")
     wanted_texts = stored(texts.join(wanted, texts.doc_id == wanted.owner).select("node", "text"), "cell_texts")
-    links = (
-        placed.join(wanted_texts, "node")
-        .select("cell", "i", "j", "node", "pos", "own", "text")
-        .repartition("cell", "i", "j")
-        .sortWithinPartitions("cell", "i", "j")
-        .mapInArrow(_verified(width, pct), "a long, b long")
+    links = _by_cell(hopeful.join(wanted_texts, "node").select(*hopeful.columns, "text")).mapInArrow(
+        _verified(width, pct), "a long, b long"
     )
     groups = connected_components(links)
     named = owners.join(groups, "node", "left").select("node", "owner", F.coalesce("component", "node").alias("part"))
