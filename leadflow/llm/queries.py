@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, line_dedup, mixing, ngram_join, toxicity
+from leadflow.llm import bpe, licenses, line_dedup, mixing, ngram_join, pii, topk, toxicity, vector_dedup, warc
 from leadflow.llm.storage import read, stored
+from leadflow.session import fresh_dir
 
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_SHARE = 1.5
@@ -77,3 +78,45 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity_model(docs, read(spark, folder, "labels"))
     scored = toxicity.score(docs, model).select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts per kind and all spans as kind:start:end."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = pii.with_personal_data(docs).select("doc_id", F.col("personal_data").alias("all"))
+    base = F.filter("all", lambda s: s["kind"].isin([k.name for k in pii.KINDS]))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("all", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(k.name) for k in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("all")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and expressions in every document, with a score for how freely it may be reused."""
+    found = licenses.licenses(read(spark, folder, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product."""
+    vectors = read(spark, folder, "embeddings")
+    return topk.top_products(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate vectors among those with one label."""
+    return vector_dedup.near_duplicates(read(spark, folder, "embeddings"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives and read back: size, digest and kind of each record."""
+    archives = fresh_dir(spark, "corpus", "archives")
+    warc.write_archives(read(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
