@@ -69,7 +69,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """(doc, copy, repeats): the line indexes of each text that lie in a repeated chunk."""
     every = chunks(docs, id_col, text_col)
     again = stored(every.groupBy("chunk").agg(F.count("*").alias("c")).filter("c > 1").select("chunk"), "repeated_chunks")
-    found = stored(every.join(again, "chunk"), "chunk_places")
+    found = stored(every.join(again.hint("merge"), "chunk"), "chunk_places")  # one plan for every size of the corpus
     place = F.struct("doc", "copy", "start")
     first = stored(  # grouping by the text itself is the byte comparison
         found.groupBy("chunk", "body").agg(F.min(place).alias("first"), F.count("*").alias("c")).filter("c > 1").drop("c"),
