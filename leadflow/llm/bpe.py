@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
-WORDS_KEPT = 600_000
+WORDS_KEPT = 250_000
 #: Latin text and general punctuation, on which all versions of Unicode agree.
 _FAMILIAR = regex.compile(r"[\x00-\u02AF\u2010-\u2027\u20AC]*+")
 _encoders: dict[int, Encoder] = {}

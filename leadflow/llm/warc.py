@@ -157,7 +157,7 @@ def write_archives(
     )
     first = F.lit(int(begins[0]) if len(begins) else 0)  # for rows without an id
     dealt = rows.select(shard_of(F.coalesce("page_id", first)).alias("shard"), "*")
-    sorted_rows = dealt.repartition(max(1, len(begins)), "shard").sortWithinPartitions("shard", "page_id", "is_page", "url", "html")
+    sorted_rows = dealt.repartitionById(max(1, len(begins)), "shard").sortWithinPartitions("shard", "page_id", "is_page", "url", "html")
     sorted_rows.mapInArrow(_writer(folder, file_bytes), _MANIFEST).write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
