@@ -17,13 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
-WORDS_KEPT = 250_000
+WORDS_KEPT = 1_500_000
+#: Texts whose new words are encoded side by side.
+TEXTS_TOGETHER = 1000
 #: Latin text and general punctuation, on which all versions of Unicode agree.
 _FAMILIAR = regex.compile(r"[\x00-\u02AF\u2010-\u2027\u20AC]*+")
 _encoders: dict[int, Encoder] = {}
@@ -132,25 +136,29 @@ def _definition(docs: DataFrame, tokenizer_file: str):
         return docs.sparkSession.sparkContext.broadcast(f.read())
 
 
-def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
-    """Add ``token_ids``: the text's ids as packed little-endian unsigned 32-bit
-    integers (``numpy.frombuffer(ids, '<u4')``), the form token files are stored in.
+def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", check: bool = False) -> DataFrame:
+    """``docs`` with the text replaced by ``token_ids``: packed little-endian unsigned
+    32-bit integers (``numpy.frombuffer(ids, '<u4')``), the form token files are stored in.
 
-    NULL and empty texts have no ids. Rows and their other columns stay as they
-    are. ``tokenizer_file`` is read by the driver.
+    With ``check``, ``decoded`` holds the text that the ids decode to. NULL and
+    empty texts have no ids. All other columns stay, but for any that are named
+    like the new ones. ``tokenizer_file`` is read by the driver.
     """
     shared = _definition(docs, tokenizer_file)
+    added = [T.StructField("token_ids", T.BinaryType()), *([T.StructField("decoded", T.StringType())] if check else [])]
+    others = [c for c in docs.columns if c not in (text_col, *(f.name for f in added))]
+    shape = T.StructType([*(docs.schema[c] for c in others), *added])
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for texts in batches:
-            out: list[bytes] = []
-            for k in range(0, len(texts), 500):
-                out += encoder.encode([t or "" for t in texts[k : k + 500]])
-            yield pd.Series(out, dtype=object)
-
-    return docs.withColumn("token_ids", encoded(text_col))
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_TOGETHER):
+                *kept, texts = batch.slice(start, TEXTS_TOGETHER).columns
+                ids = encoder.encode([t or "" for t in texts.to_pylist()])
+                new = [pa.array(ids, pa.binary()), *([pa.array(map(encoder.decode, ids), pa.string())] if check else [])]
+                yield pa.record_batch([*kept, *new], names=shape.names)
+
+    return docs.select(*others, text_col).mapInArrow(run, shape)
 
 
 def decode(tokens: DataFrame, tokenizer_file: str, ids_col: str = "token_ids") -> DataFrame:

@@ -41,8 +41,7 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens per document, with digests of its ids and of the text they decode to."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    ids = bpe.encode(docs, tokenizer_file()).select("doc_id", "token_ids")
-    return bpe.decode(ids, tokenizer_file()).select(
+    return bpe.encode(docs, tokenizer_file(), check=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
