@@ -25,9 +25,9 @@ from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
-WORDS_KEPT = 1_500_000
+WORDS_KEPT = 500_000
 #: Texts whose new words are encoded side by side.
-TEXTS_TOGETHER = 1000
+TEXTS_TOGETHER = 500
 #: Latin text and general punctuation, on which all versions of Unicode agree.
 _FAMILIAR = regex.compile(r"[\x00-\u02AF\u2010-\u2027\u20AC]*+")
 _encoders: dict[int, Encoder] = {}

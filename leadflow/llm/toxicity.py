@@ -17,13 +17,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadflow.llm.storage import stored
 
@@ -60,8 +60,13 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
+def _sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a worker holds few texts at once."""
+    return (b.slice(k, rows) for b in batches for k in range(0, len(b), rows))
+
+
 def _labelled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _sliced(batches):
         found = [np.unique(terms(t.as_py())) for t in batch.column(1)]
         yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["label", "terms"])
 
@@ -117,12 +122,13 @@ def score(docs: DataFrame, model: FactorizationMachine, text_col: str = "text")
 
     An input column named ``toxicity`` is replaced; all others stay.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    others = [c for c in docs.columns if c != "toxicity"]
+    shape = T.StructType([*(docs.schema[c] for c in others), T.StructField("toxicity", T.DoubleType())])
 
-    @F.pandas_udf("double")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield texts.map(lambda t: shared.value.score(terms(t)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _sliced(batches):
+            scores = [shared.value.score(terms(t.as_py())) for t in part.column(others.index(text_col))]
+            yield pa.record_batch([*part.columns, pa.array(scores, pa.float64())], names=shape.names)
 
-    return docs.withColumn("toxicity", scored(text_col))
+    return docs.select(*others).mapInArrow(run, shape)
