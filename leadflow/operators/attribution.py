@@ -84,12 +84,15 @@ def lead_to_delivery(
     """Lead -> deals -> projects (won deals only) -> task totals, one row per
     lead x deal x project. Tasks are summarised per project before joining."""
     chain = leads_to_deals(leads, deals)
-    p = projects.select(F.col("deal_id").alias("_pdeal"), "project_id")
-    linked = split_left_join(
-        chain, p, "deal_id", "_pdeal", ["project_id"], F.coalesce(is_won("stage", won_mode), F.lit(False))
-    )
     summary = task_summary(tasks).withColumnRenamed("project_id", "_tproj")
-    full = linked.join(summary, F.col("project_id") == F.col("_tproj"), "left")
+    totals = ["total_tasks", "completed_tasks", "hours_logged"]
+    # Totals join the projects, which have ids, and not the chain, where most rows have no project.
+    p = projects.join(summary, F.col("project_id") == F.col("_tproj"), "left").select(
+        F.col("deal_id").alias("_pdeal"), "project_id", *totals
+    )
+    full = split_left_join(
+        chain, p, "deal_id", "_pdeal", ["project_id", *totals], F.coalesce(is_won("stage", won_mode), F.lit(False))
+    )
     has_project = F.col("project_id").isNotNull()
     return full.select(
         "lead_id",

@@ -23,13 +23,13 @@ def deal_cycle_time(changes: DataFrame, won_mode: str = "contains") -> DataFrame
     won = F.coalesce(is_won("stage", won_mode), F.lit(False))
     agg = changes.groupBy("deal_id").agg(
         F.min("changed_at").alias("first_seen"),
-        F.min(F.when(won, F.struct("change_seq", "changed_at"))).alias("first_won"),
+        F.min_by("changed_at", F.when(won, F.col("change_seq"))).alias("first_won"),
     )
     return agg.filter(F.col("first_won").isNotNull()).select(
         "deal_id",
         F.col("first_seen").cast("timestamp_ntz").alias("first_seen"),
-        F.col("first_won.changed_at").cast("timestamp_ntz").alias("won_at"),
-        F.date_diff(F.to_date("first_won.changed_at"), F.to_date("first_seen")).cast("int").alias("days_to_win"),
+        F.col("first_won").cast("timestamp_ntz").alias("won_at"),
+        F.date_diff(F.to_date("first_won"), F.to_date("first_seen")).cast("int").alias("days_to_win"),
     )
 
 

@@ -3,20 +3,8 @@
 Two leads are linked when they share a normalised email or phone; clusters are
 the connected components of these links. The links are never materialised as
 pairs (a shared phone held by a third of all leads would make a quadratic
-number of them). Instead each lead points at its at most two keys, a
-bipartite graph with O(leads) edges, and labels propagate over it:
-
-1. every key takes the smallest label of its leads (a grouped min: map-side
-   partial aggregation absorbs a hot key);
-2. every lead takes the smallest label of its keys (a join on key, where
-   AQE's skew-join handling splits a hot key's partition);
-
-until no label changes. Labels start as the lead's own id, so the fixed
-point gives each lead the smallest lead_id of its component. After the
-first round only the edges of keys next to a changed label are revisited.
-Each round is checkpointed into the cluster's checkpoint folder, which keeps
-the plan small and lets a lost executor recompute one round instead of the
-chain.
+number of them): each lead is linked to the smallest lead that holds the same
+key, which gives the same components with at most two links per lead.
 """
 
 from __future__ import annotations
@@ -25,13 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.rules import space_trim_lower
+from leadflow.operators.components import connected_components
 
 MIN_PHONE_DIGITS = 7
 
-# Safety stop: propagation needs about half the component diameter in rounds.
-# Reaching this limit raises instead of returning partial clusters.
-MAX_ROUNDS = 200
-
 
 def email_key(email: str | F.Column = "contact_email") -> F.Column:
     """Trimmed, lower-cased email; NULL when empty."""
@@ -58,37 +43,14 @@ def identity_edges(leads: DataFrame, id_col: str = "lead_id") -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Smallest node id of each node's component in a node-key bipartite graph.
-
-    ``edges`` has columns (node, key). Returns (node, label) for every node
-    that has at least one edge.
+def key_links(edges: DataFrame) -> DataFrame:
+    """(a, b): each node of ``edges`` (node, key) with the smallest node of each of its keys.
 
-    The first round runs over all edges. After it, only keys that hold a
-    node whose label just dropped can offer anything new, so each later round
-    joins only those keys' edges (the frontier); the rounds shrink with the
-    number of labels still moving.
+    The smallest nodes are checkpointed before the join, so that a key which
+    many leads share is split between tasks.
     """
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    frontier = edges
-    for _ in range(max_rounds):
-        key_label = frontier.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offer = frontier.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        moved = (
-            offer.join(labels, "node")
-            .filter(F.col("offer") < F.col("label"))
-            .select("node", F.col("offer").alias("new_label"))
-            .checkpoint(eager=True)
-        )
-        if moved.isEmpty():
-            return labels
-        labels = labels.join(moved, "node", "left").select(
-            "node", F.coalesce(F.col("new_label"), F.col("label")).alias("label")
-        ).checkpoint(eager=True)
-        touched = edges.join(moved.select("node"), "node", "left_semi").select("key").distinct()
-        frontier = edges.join(touched, "key", "left_semi")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    first = edges.groupBy("key").agg(F.min("node").alias("b")).checkpoint()
+    return edges.join(first, "key").select(F.col("node").alias("a"), "b")
 
 
 def duplicate_lead_clusters(leads: DataFrame) -> DataFrame:
@@ -97,9 +59,9 @@ def duplicate_lead_clusters(leads: DataFrame) -> DataFrame:
     ``leads`` must be one row per lead_id. Leads without any key are clusters
     of one.
     """
-    labels = connected_components(identity_edges(leads))
+    groups = connected_components(key_links(identity_edges(leads)))
     assigned = leads.select("lead_id").join(
-        labels.withColumnRenamed("node", "lead_id"), "lead_id", "left"
-    ).select("lead_id", F.coalesce(F.col("label"), F.col("lead_id")).alias("cluster_id"))
-    sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+        groups.withColumnRenamed("node", "lead_id"), "lead_id", "left"
+    ).select("lead_id", F.coalesce(F.col("component"), F.col("lead_id")).alias("cluster_id")).checkpoint()
+    sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")).checkpoint()
     return assigned.join(sizes, "cluster_id").select("lead_id", "cluster_id", "cluster_size")

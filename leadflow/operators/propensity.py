@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ from leadflow.functions.rules import is_lost, is_won, space_trim_lower
 CATEGORICAL = ["source_key", "industry_key", "lead_status_key", "last_open_stage"]
 NUMERIC = ["log_value", "has_value", "log_revenue", "has_account", "n_versions", "days_open", "has_history"]
 
+HASHED_WIDTH = 1024
+
 
 def deal_features(deals: DataFrame, changes: DataFrame, leads: DataFrame, accounts: DataFrame,
                   won_mode: str = "contains") -> DataFrame:
@@ -46,6 +48,8 @@ def deal_features(deals: DataFrame, changes: DataFrame, leads: DataFrame, accoun
         F.min("changed_at").alias("first_change"),
         F.max_by(space_trim_lower("stage"), "change_seq").alias("last_open_stage"),
     )
+    # Stored, the one-row-per-key sides leave a plain shuffle that splits hot accounts and missing leads.
+    lead_attrs, account_attrs = lead_attrs.checkpoint(), account_attrs.checkpoint()
     base = deals.select(
         "deal_id", "lead_id", "stage", "value", "close_date", "account_name",
         F.when(won, "won").when(lost, "lost").otherwise("open").alias("outcome"),
@@ -72,15 +76,14 @@ def deal_features(deals: DataFrame, changes: DataFrame, leads: DataFrame, accoun
 
 
 def propensity_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    """Index and one-hot encode the categorical features, assemble them with
-    the numeric ones and fit a regularised logistic regression."""
-    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORICAL], outputCol="features")
+    """Hash the categorical features into a vector of fixed width, assemble it with
+    the numeric ones and fit a regularised logistic regression. Free-text
+    categories may be many; hashing needs no list of them."""
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="categories", numFeatures=HASHED_WIDTH)
+    assembler = VectorAssembler(inputCols=[*NUMERIC, "categories"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
                             standardization=True)
-    return Pipeline(stages=[indexer, encoder, assembler, lr])
+    return Pipeline(stages=[hasher, assembler, lr])
 
 
 def fit_propensity(features: DataFrame, model_path: str, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:

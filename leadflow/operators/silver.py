@@ -158,7 +158,7 @@ def parse_amount(text: Column) -> Column:
     return F.when(F.trim(text) != "", text.try_cast(MONEY))
 
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_iso_date(text: Column) -> Column:

@@ -58,8 +58,9 @@ def load_deal_changes(
     """Bring a keyed deals table up to date from a change feed.
 
     ``initial`` is the first full load (one row per deal_id); ``feed`` holds
-    change rows and ``increment_of`` names the increment each row belongs to
-    (for example its change month). A manifest under ``out_dir`` records the
+    change rows and ``increment_of`` names the increment each row belongs to.
+    An increment must be complete when it is first seen: a landed file is, a
+    calendar month is not, because more of its changes may still arrive. A manifest under ``out_dir`` records the
     applied increments. Each run reduces every pending increment to the
     newest version per deal and merges it into the current version with a
     full outer join on deal_id; the current table is stored bucketed by
@@ -96,12 +97,13 @@ def load_deal_changes(
 
 
 def incremental_deal_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Deals kept current from the change feed, applied in monthly increments."""
+    """Deals kept current from the change feed, applied file by file as files land."""
     raw = RawTables(spark, folder)
     initial = silver.latest_entities(raw.crm_deals, "crm_deals")
     feed = raw.deal_changes
     out_dir = f"{app_dir(spark, 'incremental_deal_load')}/{folder_tag(folder)}"
-    return load_deal_changes(spark, initial, feed, F.date_format("changed_at", "yyyy-MM"), out_dir,
+    landed = F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return load_deal_changes(spark, initial, feed, landed, out_dir,
                              table=table_name("silver_deals_current", out_dir))
 
 

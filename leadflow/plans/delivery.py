@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadflow.functions.rules import is_won
 from leadflow.operators import attribution, gold, kpis, silver
 from leadflow.plans.inputs import latest
 from leadflow.plans.sql_fragments import (
@@ -98,7 +99,7 @@ def gold_sales_to_projects(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawTables(spark, folder)
     # Both inputs feed two join branches; checkpoint them so each is deduplicated once.
     return gold.sales_to_projects(
-        silver.silver_table(raw.crm_deals, "crm_deals").checkpoint(eager=True),
+        silver.silver_table(raw.crm_deals.filter(is_won("stage", "exact")), "crm_deals").checkpoint(eager=True),
         silver.silver_table(raw.projects, "projects").checkpoint(eager=True),
         "exact",
     )

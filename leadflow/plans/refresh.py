@@ -234,7 +234,11 @@ def full_refresh(
     the silver tables are written once and the gold tables read them back;
     otherwise they are checkpointed for the duration of the run. Returns
     (table_name, row_count) of the gold tables, counted during their writes.
+    An input without deals is refused before anything is written, unless
+    ``allow_empty``.
     """
+    if not allow_empty and raw.crm_deals.isEmpty():
+        raise RuntimeError("no deals in the input; refusing to overwrite the stored tables")
     entities = {
         "silver_marketing_leads": silver.silver_marketing_leads(raw.meta_ads, raw.google_ads, raw.youtube_analytics),
         "silver_sales_leads": silver.latest_entities(raw.crm_leads, "crm_leads"),
@@ -254,8 +258,6 @@ def full_refresh(
     frames: dict[str, DataFrame] = run_concurrently(
         {name: (lambda name=name, df=df: materialize(name, df)) for name, df in entities.items()}
     )
-    if not allow_empty and frames["silver_deals"].isEmpty():
-        raise RuntimeError("no deals in the input; refusing to overwrite the gold tables")
     marketing, deals = frames["silver_marketing_leads"], frames["silver_deals"]
     golds = {
         "gold_marketing_performance": gold.campaign_ctr(marketing),

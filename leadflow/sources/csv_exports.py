@@ -19,15 +19,14 @@ from leadflow.schemas import EXPORT_HEADERS, RAW_SCHEMAS
 
 CSV_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**CSV_OPTIONS).csv(path).columns
+def _header(spark: SparkSession, path: str, multi_line: bool) -> list[str]:
+    return spark.read.options(**CSV_OPTIONS, multiLine=multi_line).csv(path).columns
 
 
 def read_csv_export(
@@ -35,20 +34,23 @@ def read_csv_export(
     path: str,
     table: str,
     header_map: dict[str, str] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a CSV export of raw table ``table`` into its fixed raw schema.
 
     Headers are matched by name (``header_map`` defaults to the known export
     headers; a header that already is a raw column name also matches). Empty
     fields become NULL; extra columns are dropped; missing ones are typed NULLs.
+    ``multi_line`` allows line breaks inside quoted fields, for which each file
+    is read by one task; without it, large files are split.
     """
     schema = RAW_SCHEMAS[table]
     mapping = dict(header_map or EXPORT_HEADERS.get(table, {}))
     mapping.update({f.name: f.name for f in schema.fields})
-    header = _header(spark, path)
+    header = _header(spark, path, multi_line)
     text_schema = StructType([StructField(h, StringType(), True) for h in header])
     raw = (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**CSV_OPTIONS, multiLine=multi_line)
         .option("enforceSchema", "false")
         .schema(text_schema)
         .csv(path)
