@@ -27,7 +27,7 @@ from tokenizers.pre_tokenizers import Split
 
 WORDS_KEPT = 500_000
 #: Texts whose new words are encoded side by side.
-TEXTS_TOGETHER = 500
+TEXTS_TOGETHER = 250
 #: Latin text and general punctuation, on which all versions of Unicode agree.
 _FAMILIAR = regex.compile(r"[\x00-\u02AF\u2010-\u2027\u20AC]*+")
 _encoders: dict[int, Encoder] = {}

@@ -19,8 +19,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.ml.classification import FMClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,6 +77,10 @@ def fit(
     Labels other than 0 and 1 are ignored. With one class only, or none, the
     model gives every text that class's label as its score (0 without any).
     """
+    # Imported here, as the workers that only score have no use for it.
+    from pyspark.ml.classification import FMClassifier
+    from pyspark.ml.functions import array_to_vector
+
     order = Window.partitionBy("label").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
     chosen = stored(
         labels.filter("label IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "label").distinct()
