@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions.rules import is_won, space_trim_lower
+from leadflow.functions.rules import is_lost, is_won, space_trim_lower
 from leadflow.operators.silver import latest_by_key
 
 
@@ -87,6 +87,26 @@ def stage_transitions(changes: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame
     )
 
 
+def deal_slippage(changes: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:
+    """Per deal and normalised stage: how often the expected close date moved later
+    in that stage, and by how many days in total.
+
+    Only open versions (neither won nor lost) with a close date count, each
+    compared with the one before it. Moves to an earlier date offset nothing.
+    """
+    closed = F.coalesce(is_won("stage", "contains"), F.lit(False)) | F.coalesce(is_lost("stage"), F.lit(False))
+    version = F.struct("deal_id", space_trim_lower("stage").alias("stage_key"), "close_date")
+    versions = (
+        changes.filter(~closed & F.col("close_date").isNotNull())
+        .select("deal_id", "change_seq", version.alias("version")).distinct()
+    )
+    pairs = consecutive_versions(versions, "deal_id", "change_seq", "version", bucket)
+    days = F.date_diff("to_value.close_date", "from_value.close_date")
+    return pairs.filter(days > 0).groupBy("to_value.deal_id", "to_value.stage_key").agg(
+        F.count(F.lit(1)).alias("slips"), F.sum(days).cast("bigint").alias("days_slipped")
+    )
+
+
 def high_water_mark(target: DataFrame, ts_col: str):
     """The target's greatest ``ts_col`` (one small aggregate action), or None."""
     return target.agg(F.max(ts_col)).first()[0]

@@ -46,6 +46,21 @@ SELECT from_stage, to_stage, count(*) AS transitions FROM p WHERE rn > 1 GROUP B
 """
 
 
+def deal_slippage(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals whose expected close date moved later, with the days slipped per stage."""
+    return changes.deal_slippage(RawTables(spark, folder).deal_changes)
+
+
+DEAL_SLIPPAGE_SQL = """
+WITH v AS (SELECT DISTINCT deal_id, change_seq, lower(trim(stage, ' ')) AS stage_key, close_date FROM deal_changes
+           WHERE close_date IS NOT NULL AND (stage IS NULL OR NOT (contains(lower(stage), 'won') OR contains(lower(stage), 'lost')))),
+     m AS (SELECT deal_id, stage_key,
+                  close_date - lag(close_date) OVER (PARTITION BY deal_id ORDER BY change_seq) AS days FROM v)
+SELECT deal_id, stage_key, count(*) AS slips, CAST(sum(days) AS BIGINT) AS days_slipped
+FROM m WHERE days > 0 GROUP BY deal_id, stage_key
+"""
+
+
 def load_deal_changes(
     spark: SparkSession,
     initial: DataFrame,
