@@ -1,12 +1,15 @@
 """Removal of passages of several lines that occur elsewhere in the corpus.
 
-Every text is cut into chunks of lines at boundaries its own content chooses: a
-hash rolling over the last ``WINDOW`` line hashes ends a chunk wherever it is a
-multiple of ``LINES_PER_CHUNK``. Lines added or removed above a passage
-therefore shift no boundary inside it, and the same passage gives the same
-chunks in every document. Chunks of two lines or more that occur again, equal
-byte for byte, are removed everywhere but at their first place (by id, then
-position). Single lines, which repeat in clean documents too, always stay.
+A hash rolls over the line hashes of every text, ``WINDOW`` lines at a time.
+Where its values occur again in the corpus, a chunk begins, and it ends where
+they stop: content alone sets the boundaries, so lines added or removed around a
+passage shift none of them, and a passage is found from its first line to its
+last. The lines of a chunk are removed once they equal, byte for byte, those at
+the first place of the passage (by id, then position). Single lines, which
+repeat in clean documents too, always stay.
+
+The windows are found and matched as numbers; only the texts of repeated chunks
+are moved for the comparison.
 """
 
 from __future__ import annotations
@@ -16,91 +19,106 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.storage import stored
 
+#: Lines under the rolling hash, and so the lines of the shortest chunk.
 WINDOW = 2
-LINES_PER_CHUNK = 3
+_BLANK = " \t\r\n"
 
 
 def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
+    """The lines with their line ends; blank lines belong to the line before them."""
+    return F.split(F.coalesce(text, F.lit("")), r"(?<=\n)(?=[^\S\n]*+\S)", -1)
 
 
-def _ends(hashes: Column) -> Column:
-    """Indexes of the last line of every chunk."""
+def _bare(line: Column) -> Column:
+    return F.rtrim(line, F.lit(_BLANK))
 
-    def rolled(i: Column) -> Column:
-        total = F.pmod(hashes[i], F.lit(1 << 40))
-        for back in range(1, WINDOW):
-            earlier = F.coalesce(F.when(i >= back, F.pmod(hashes[F.greatest(i - back, F.lit(0))], F.lit(1 << 40))), F.lit(0))
-            total = total + F.lit(31**back) * earlier
-        return total
 
-    last = F.size(hashes) - 1
-    return F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (F.pmod(rolled(i), F.lit(LINES_PER_CHUNK)) == 0))
+def _same_text(left: DataFrame, right: DataFrame) -> Column:
+    return left["doc"].eqNullSafe(right["doc"]) & (left["copy"] == right["copy"])
 
 
-def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The chunks of two lines or more: (doc, copy, start, n, chunk, body).
-
-    ``copy`` tells texts with one id apart, ``start`` is the first line's index,
-    ``n`` the number of lines, ``chunk`` a hash of the lines and ``body`` their text.
-    """
-    lined = docs.select(
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc, copy, lines); ``copy`` tells texts with one id apart."""
+    return docs.select(
         F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("copy"), _lines(F.col(text_col)).alias("lines")
-    ).filter(F.size("lines") > 1)
-    hashed = lined.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-    ended = hashed.withColumn("ends", _ends(F.col("hashes")))
-    ends = F.col("ends")
-    spans = F.transform(
-        ends,
-        lambda e, k: F.struct(
-            F.when(k == 0, 0).otherwise(ends[F.greatest(k - 1, F.lit(0))] + 1).alias("start"), e.alias("end")
-        ),
-    )
-    cut = ended.select("doc", "copy", "lines", "hashes", F.explode(F.filter(spans, lambda s: s.end > s.start)).alias("s"))
-    n = F.col("s.end") - F.col("s.start") + 1
-    return cut.select(
-        "doc", "copy", F.col("s.start").alias("start"), n.alias("n"),
-        F.xxhash64(F.slice("hashes", F.col("s.start") + 1, n)).alias("chunk"),
-        F.array_join(F.slice("lines", F.col("s.start") + 1, n), "\n").alias("body"),
+    ).filter(F.size("lines") >= WINDOW)
+
+
+def windows(texts: DataFrame) -> DataFrame:
+    """(doc, copy, at, roll): the rolling hash of the ``WINDOW`` lines from line ``at`` on."""
+    hashed = texts.select(
+        "doc", "copy", (_bare(F.col("lines")[0]) == "").alias("blank_start"),
+        F.transform("lines", lambda x: F.xxhash64(_bare(x))).alias("hashes"),
     )
+    starts = F.sequence(F.lit(0), F.size("hashes") - WINDOW)
+    rolls = F.transform(starts, lambda i: F.xxhash64(*(F.col("hashes")[i + k] for k in range(WINDOW))))
+    rolled = hashed.select("doc", "copy", "blank_start", F.posexplode(rolls).alias("at", "roll"))
+    return rolled.filter(~F.col("blank_start") | (F.col("at") > 0)).drop("blank_start")
+
+
+def _covering(found: Column) -> Column:
+    """Of a text's repeated windows, sorted by ``at``, as many as cover all their lines."""
+
+    def needed(w: Column, k: Column) -> Column:
+        before = (k > 0) & (found[F.greatest(k - 1, F.lit(0))]["at"] == w["at"] - 1)
+        after = (k < F.size(found) - 1) & (found[F.least(k + 1, F.size(found) - 1)]["at"] == w["at"] + 1)
+        return (w["at"] % WINDOW == 0) | ~(before & after)
+
+    return F.filter(found, needed)
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc, copy, repeats): the line indexes of each text that lie in a repeated chunk."""
-    every = chunks(docs, id_col, text_col)
-    again = stored(every.groupBy("chunk").agg(F.count("*").alias("c")).filter("c > 1").select("chunk"), "repeated_chunks")
-    found = stored(every.join(again.hint("merge"), "chunk"), "chunk_places")  # one plan for every size of the corpus
-    place = F.struct("doc", "copy", "start")
-    first = stored(  # grouping by the text itself is the byte comparison
-        found.groupBy("chunk", "body").agg(F.min(place).alias("first"), F.count("*").alias("c")).filter("c > 1").drop("c"),
-        "first_places",
+    texts = _texts(docs, id_col, text_col)
+    every = stored(windows(texts), "line_windows")
+    again = stored(every.groupBy("roll").agg(F.count("*").alias("c")).filter("c > 1").select("roll"), "repeated_windows")
+    # The hints keep one plan for every size of the corpus.
+    found = stored(every.join(again.hint("merge"), "roll"), "window_places")
+    place = F.struct("doc", "copy", "at")
+    first = stored(found.groupBy("roll").agg(F.min(place).alias("first")), "first_places")
+    later = found.join(first.hint("merge"), "roll").filter(place != F.col("first"))
+    chunks = later.groupBy("doc", "copy").agg(F.sort_array(F.collect_set(F.struct("at", "roll"))).alias("found"))
+    claims = stored(chunks.select("doc", "copy", F.explode(_covering(F.col("found"))).alias("w")), "repeat_claims")
+
+    claimed = claims.select(F.col("w.roll").alias("roll")).distinct()
+    origins = first.join(claimed.hint("merge"), "roll").select(
+        "first.doc", "first.copy", F.struct("first.at", "roll").alias("w"), F.lit(True).alias("origin")
     )
-    later = found.join(first, ["chunk", "body"]).filter(place != F.col("first"))
-    return later.groupBy("doc", "copy").agg(
-        F.array_distinct(
-            F.flatten(F.collect_set(F.sequence(F.col("start"), F.col("start") + F.col("n") - 1)))
-        ).alias("repeats")
+    wanted = claims.withColumn("origin", F.lit(False)).unionAll(origins).groupBy("doc", "copy").agg(
+        F.collect_set(F.struct("w.at", "w.roll", "origin")).alias("wanted")
     )
+    read = texts.join(wanted.hint("merge"), _same_text(texts, wanted)).select(
+        texts["doc"], texts["copy"], "lines", F.explode("wanted").alias("w")
+    )
+    body = F.transform(F.slice("lines", F.col("w.at") + 1, WINDOW), _bare)
+    bodies = stored(read.select("doc", "copy", "w.*", F.array_join(body, "\n").alias("body")), "chunk_texts")
+    same = bodies.filter("NOT origin").join(
+        bodies.filter("origin").select("roll", "body").hint("merge"), ["roll", "body"], "left_semi"
+    )
+    covered = F.explode(F.sequence(F.col("at"), F.col("at") + WINDOW - 1)).alias("line")
+    return same.select("doc", "copy", covered).groupBy("doc", "copy").agg(F.collect_set("line").alias("repeats"))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the repeated chunks cut out of the text, plus ``removed_lines``.
 
     Every row stays, with all its other columns; a text that was repeated whole
-    becomes empty, NULL stays NULL. Rows with the same id and text are one
-    document and lose the same lines; a NULL id counts as an id that sorts first.
+    becomes empty, NULL stays NULL. Every line that is removed stays at an earlier
+    place. White space at the end of lines and blank lines make no difference to
+    the comparison. Rows with the same id and text are one document and lose the
+    same lines; a NULL id counts as an id that sorts first.
     """
     repeats = repeated_lines(docs, id_col, text_col)
     marked = docs.select(
-        F.struct(*docs.columns).alias("row"), F.col(id_col).alias("_doc"), F.xxhash64(text_col).alias("_copy")
-    )
-    joined = marked.join(
-        repeats, F.col("_doc").eqNullSafe(F.col("doc")) & (F.col("_copy") == F.col("copy")), "left"
+        F.struct(*docs.columns).alias("row"), F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("copy")
     )
+    joined = marked.join(repeats, _same_text(marked, repeats), "left")
     text = F.col("row")[text_col]
     lines = _lines(text)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeats")
-    cut = F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
+    last = F.size(lines) - 1
+    kept = F.array_except(F.sequence(F.lit(0), last), "repeats")
+    cut = F.array_join(F.transform(kept, lambda i: lines[i]), "")
+    cut = F.when(F.array_contains("repeats", last), F.rtrim(cut, F.lit("\r\n"))).otherwise(cut)
     new = F.when(F.col("repeats").isNull(), text).otherwise(cut)
     others = [new.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
     return joined.select(*others, F.coalesce(F.size("repeats"), F.lit(0)).cast("long").alias("removed_lines"))

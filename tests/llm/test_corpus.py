@@ -40,10 +40,23 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert len(got) == len(rows)
     text = {r.doc_id: r.text for r in got}
     assert text[11] == rows[1][1] and text[9] == rows[3][1] and text[6] == "long " * 30_000
-    for k in (12, 13):
-        left = text[k].split("\n")
-        assert left[0] == f"head {k}" and left[-1] == f"tail {k}"
-        assert len(left) < 15, "most of the passage is gone"
+    assert all(text[k] == f"head {k}\nnext {k}\ntail {k}" for k in (12, 13))
+
+
+def test_short_and_shifted_passages_go_whole(spark):
+    rng = random.Random(8)
+    one, two, three, four = (" ".join(_words(rng, 30)) for _ in range(4))
+    rows = [
+        (1, f"a\n{one}\n{two}\nb", "s"), (2, f"{one}  \n\n{two}", "s"), (3, f"c\nd\n{one}\n{two}\n\ne\n", "s"),
+        (4, f"{three}\nf\n{three}\ng", "s"), (5, f"h\n{two}\n{three}", "s"), (6, f"{four}\n{four}\n{four}\ni", "s"),
+        (None, f"j\n{four}\nk", "s"), (None, f"l\n{four}\nk", "s"),
+    ]
+    got = line_dedup.without_repeated_lines(_docs(spark, rows)).collect()
+    text = {r.doc_id: r.text for r in got if r.doc_id}
+    assert (text[1], text[2], text[3]) == (rows[0][1], "", "c\nd\ne\n")
+    assert (text[4], text[5]) == (rows[3][1], rows[4][1]), "single lines stay"
+    assert text[6] == f"{four}\ni", "each line stays at its first place"
+    assert sorted(r.removed_lines for r in got if r.doc_id is None) == [0, 2]
 
 
 def test_personal_data_matches_plain_regular_expressions(spark):
