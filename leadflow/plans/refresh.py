@@ -33,7 +33,14 @@ from leadflow.schemas import CRM_DEALS, CRM_LEADS
 from leadflow.session import application_id, output_dir
 from leadflow.sources.bronze import RawTables
 from leadflow.sources.deal_pages import read_deal_pages
-from leadflow.sources.sinks import publish_views, recreate_table, run_concurrently, write_observed, write_table
+from leadflow.sources.sinks import (
+    publish_view,
+    publish_views,
+    recreate_table,
+    run_concurrently,
+    write_observed,
+    write_table,
+)
 
 COUNT_SCHEMA = "{name} STRING, row_count BIGINT"
 
@@ -45,10 +52,10 @@ def _counts(spark: SparkSession, name_col: str, figures: dict[str, int]) -> Data
     )
 
 
-def _count_views(spark: SparkSession, names: list[str], name_col: str) -> DataFrame:
-    """(name, row_count) of several tables or views in one Spark job."""
-    parts = [spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias(name_col), "row_count")
-             for n in names]
+def _count_rows(tables: dict[str, DataFrame], name_col: str) -> DataFrame:
+    """(name, row_count) of several tables in one Spark job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias(name_col), "row_count")
+             for n, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -80,7 +87,8 @@ def build_silver(spark: SparkSession, raw: RawTables, out_dir: str, fmt: str = "
         for name, df in silver_frames(raw).items()
     }
     figures = run_concurrently(writes)
-    publish_views({name: spark.read.format(fmt).load(f"{out_dir}/{name}") for name in SILVER_TABLES})
+    for name in SILVER_TABLES:
+        publish_view(spark, name, f"{out_dir}/{name}", fmt)
     return _counts(spark, "table_name", figures)
 
 
@@ -100,10 +108,6 @@ UNION ALL SELECT 'silver_tasks', count(*) FROM ({SILVER_TASKS_SQL})
 
 # ------------------------------------------------------------- view publish
 
-VIEW_NAMES = SILVER_TABLES + ["gold_marketing_performance", "gold_sales_pipeline", "gold_sales_to_projects",
-                              "gold_project_delivery"]
-
-
 def gold_views(frames: dict[str, DataFrame], won_mode: str = "exact") -> dict[str, DataFrame]:
     """The four gold views over the silver frames, as the SQL layer defines them."""
     return {
@@ -117,12 +121,13 @@ def gold_views(frames: dict[str, DataFrame], won_mode: str = "exact") -> dict[st
 
 
 def view_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the six silver and four gold results as named views; return their row counts."""
-    frames = silver_frames(RawTables(spark, folder))
-    publish_views(frames)
-    views = {name: spark.table(name) for name in SILVER_TABLES}
-    publish_views(gold_views(views))
-    return _count_views(spark, VIEW_NAMES, "view_name")
+    """Publish the six silver and four gold results as catalog views; return their row counts.
+
+    The gold results are computed from the stored silver ones.
+    """
+    base = output_dir(spark, "view_publish", folder)
+    views = publish_views(silver_frames(RawTables(spark, folder)), base)
+    return _count_rows(views | publish_views(gold_views(views), base), "view_name")
 
 
 VIEW_PUBLISH_SQL = f"""

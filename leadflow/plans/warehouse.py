@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadflow.operators import silver
 from leadflow.schemas import EXPORT_HEADERS
+from leadflow.session import fresh_dir
 from leadflow.sources.csv_exports import read_csv_export
 from leadflow.sources.sinks import publish_views, run_concurrently, write_table
 
@@ -51,9 +52,10 @@ def load_warehouse_exports(spark: SparkSession, exports: dict[str, str], out_dir
                            fmt: str = "parquet") -> DataFrame:
     """Load the exports into raw tables (stored under ``out_dir`` when given),
     publish the three views, return (view_name, row_count)."""
-    publish_views(warehouse_frames(load_raw_exports(spark, exports, out_dir, fmt)))
+    frames = warehouse_frames(load_raw_exports(spark, exports, out_dir, fmt))
+    views = publish_views(frames, out_dir or fresh_dir(spark, "warehouse_views"), fmt)
     parts = [
-        spark.table(v).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(v).alias("view_name"), "row_count")
+        views[v].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(v).alias("view_name"), "row_count")
         for v in WAREHOUSE_VIEWS
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: The catalog schema of the published views.
+VIEW_SCHEMA = "reporting"
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -75,10 +77,29 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int =
         return {name: f.result() for name, f in futures.items()}
 
 
-def publish_views(tables: dict[str, DataFrame]) -> None:
-    """Create or replace one temporary view per (name, DataFrame)."""
+def publish_view(spark: SparkSession, name: str, path: str, fmt: str = "parquet", schema: str = VIEW_SCHEMA) -> None:
+    """Create or replace the catalog view ``schema.name`` over the data at ``path``.
+
+    Every session that shares the catalog can read it. Views live in a schema of
+    their own, so none hides a stored table of the same name.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(schema)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(f'{schema}.{name}')} AS SELECT * FROM {fmt}.`{path}`")
+
+
+def publish_views(tables: dict[str, DataFrame], base: str, fmt: str = "parquet", schema: str = VIEW_SCHEMA) -> dict[str, DataFrame]:
+    """Store each (name, DataFrame) in a new folder under ``base`` and publish it
+    as a view; returns the stored tables.
+
+    A view changes only once its new data is complete.
+    """
+    paths = {name: f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}" for name in tables}
+    run_concurrently({
+        name: (lambda df=df, path=paths[name]: df.write.format(fmt).save(path)) for name, df in tables.items()
+    })
     for name, df in tables.items():
-        df.createOrReplaceTempView(name)
+        publish_view(df.sparkSession, name, paths[name], fmt, schema)
+    return {name: df.sparkSession.table(f"{schema}.{name}") for name, df in tables.items()}
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

@@ -49,3 +49,13 @@ def test_long_chain_of_leads_is_one_cluster(spark):
     )
     sizes = identity.duplicate_lead_clusters(leads).select("cluster_id", "cluster_size").distinct().collect()
     assert [tuple(r) for r in sizes] == [("L0000", 1000)]
+
+
+def test_views_are_read_by_other_sessions_and_hide_no_table(spark, sf_small):
+    counts = {r.view_name: r.row_count for r in refresh.view_publish(spark, sf_small).collect()}
+    stored = refresh.gold_table_overwrite(spark, sf_small)
+    other = spark.newSession()
+    assert len(counts) == 10
+    assert {n: other.table(f"reporting.{n}").count() for n in counts} == counts
+    assert other.table("gold_sales_pipeline").columns == stored.columns
+    assert {r.view_name: r.row_count for r in refresh.view_publish(other, sf_small).collect()} == counts
