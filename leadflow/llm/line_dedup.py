@@ -112,13 +112,15 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     marked = docs.select(
         F.struct(*docs.columns).alias("row"), F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("copy")
     )
-    joined = marked.join(repeats, _same_text(marked, repeats), "left")
     text = F.col("row")[text_col]
-    lines = _lines(text)
+    joined = marked.join(repeats, _same_text(marked, repeats), "left").select(
+        "row", "repeats", F.when(F.col("repeats").isNotNull(), _lines(text)).alias("lines")
+    )
+    lines = F.col("lines")
     last = F.size(lines) - 1
     kept = F.array_except(F.sequence(F.lit(0), last), "repeats")
     cut = F.array_join(F.transform(kept, lambda i: lines[i]), "")
     cut = F.when(F.array_contains("repeats", last), F.rtrim(cut, F.lit("\r\n"))).otherwise(cut)
-    new = F.when(F.col("repeats").isNull(), text).otherwise(cut)
+    new = F.when(lines.isNull(), text).otherwise(cut)
     others = [new.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
     return joined.select(*others, F.coalesce(F.size("repeats"), F.lit(0)).cast("long").alias("removed_lines"))
