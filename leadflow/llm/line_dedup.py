@@ -1,14 +1,16 @@
-"""Removal of passages of several lines that occur elsewhere in the corpus.
+"""Removal of passages that occur elsewhere in the corpus.
 
-A hash rolls over the line hashes of every text, ``WINDOW`` lines at a time.
-Where its values occur again in the corpus, a chunk begins, and it ends where
-they stop: content alone sets the boundaries, so lines added or removed around a
-passage shift none of them, and a passage is found from its first line to its
+A passage is a run of whole lines with at least ``LEAST_WORDS`` words: many short
+lines, or one long paragraph. From every line on, and up to every line, the
+shortest such run is a chunk, and its hash is compared with those of all others.
+Content alone sets the boundaries, so lines added or removed around a passage
+shift none of them, and its chunks together cover it from its first line to its
 last. The lines of a chunk are removed once they equal, byte for byte, those at
-the first place of the passage (by id, then position). Single lines, which
-repeat in clean documents too, always stay.
+the first place of the chunk (by id, then position). Shorter repeats, such as
+closing brackets or a greeting, are part of clean documents and always stay, and
+so does a repeated part of a line whose rest is new.
 
-The windows are found and matched as numbers; only the texts of repeated chunks
+The chunks are found and matched as numbers; only the texts of repeated chunks
 are moved for the comparison.
 """
 
@@ -19,9 +21,12 @@ from pyspark.sql import functions as F
 
 from leadflow.llm.storage import stored
 
-#: Lines under the rolling hash, and so the lines of the shortest chunk.
-WINDOW = 2
+#: Words of the shortest passage that is removed.
+LEAST_WORDS = 31
 _BLANK = " \t\r\n"
+# Scripts without spaces: two Han or kana characters, or five of South-East Asia, count as a word.
+_HAN, _ASIA = r"\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF", r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF"
+_WORD = rf"[^\s{_HAN}{_ASIA}]++|[{_HAN}]{{1,2}}+|[{_ASIA}]{{1,5}}+"
 
 
 def _lines(text: Column) -> Column:
@@ -41,28 +46,51 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(doc, copy, lines); ``copy`` tells texts with one id apart."""
     return docs.select(
         F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("copy"), _lines(F.col(text_col)).alias("lines")
-    ).filter(F.size("lines") >= WINDOW)
+    )
+
+
+def _reach(words: Column) -> Column:
+    """How many of the first numbers add up to ``LEAST_WORDS``; 0 if all of them do not."""
+    enough = LEAST_WORDS << 8  # the sum stands above the lowest eight bits, the count in them
+    packed = F.aggregate(words, F.lit(0).cast("long"), lambda s, w: F.when(s < enough, s + w * 256 + 1).otherwise(s))
+    return F.when(packed >= enough, packed % 256).otherwise(0).cast("int")
+
+
+def _chunks(line: Column) -> Column:
+    """(at, n, roll) of every chunk, from the hashes and numbers of words of a text's lines."""
+    hashes, words, most = line["hashes"], line["words"], F.lit(LEAST_WORDS)
+
+    def onward(w: Column, i: Column) -> Column:
+        # Blank lines before the text belong to no passage.
+        return F.struct(i.alias("at"), F.when(w > 0, _reach(F.slice(words, i + 1, most))).otherwise(0).alias("n"))
+
+    def backward(w: Column, i: Column) -> Column:
+        n = _reach(F.reverse(F.slice(words, F.greatest(i + 2 - most, F.lit(1)), F.least(i + 1, most))))
+        return F.struct((i + 1 - n).alias("at"), n.alias("n"))
+
+    places = F.array_distinct(F.concat(F.transform(words, onward), F.transform(words, backward)))
+    return F.transform(
+        F.filter(places, lambda c: c["n"] > 0),
+        lambda c: F.struct(c["at"].alias("at"), c["n"].alias("n"), F.xxhash64(F.slice(hashes, c["at"] + 1, c["n"])).alias("roll")),
+    )
 
 
 def windows(texts: DataFrame) -> DataFrame:
-    """(doc, copy, at, roll): the rolling hash of the ``WINDOW`` lines from line ``at`` on."""
-    hashed = texts.select(
-        "doc", "copy", (_bare(F.col("lines")[0]) == "").alias("blank_start"),
+    """(doc, copy, at, n, roll): the hash of the ``n`` lines from line ``at`` on, for every chunk."""
+    line = F.struct(
         F.transform("lines", lambda x: F.xxhash64(_bare(x))).alias("hashes"),
+        F.transform("lines", lambda x: F.regexp_count(x, F.lit(_WORD)).cast("long")).alias("words"),
     )
-    starts = F.sequence(F.lit(0), F.size("hashes") - WINDOW)
-    rolls = F.transform(starts, lambda i: F.xxhash64(*(F.col("hashes")[i + k] for k in range(WINDOW))))
-    rolled = hashed.select("doc", "copy", "blank_start", F.posexplode(rolls).alias("at", "roll"))
-    return rolled.filter(~F.col("blank_start") | (F.col("at") > 0)).drop("blank_start")
+    # As an argument the arrays are made once; as columns the optimizer may put them inside the loops.
+    return texts.select("doc", "copy", F.inline(F.flatten(F.transform(F.array(line), _chunks))))
 
 
 def _covering(found: Column) -> Column:
-    """Of a text's repeated windows, sorted by ``at``, as many as cover all their lines."""
+    """Of a text's repeated chunks, sorted by place, as many as cover all their lines."""
 
     def needed(w: Column, k: Column) -> Column:
-        before = (k > 0) & (found[F.greatest(k - 1, F.lit(0))]["at"] == w["at"] - 1)
-        after = (k < F.size(found) - 1) & (found[F.least(k + 1, F.size(found) - 1)]["at"] == w["at"] + 1)
-        return (w["at"] % WINDOW == 0) | ~(before & after)
+        before, after = found[F.greatest(k - 1, F.lit(0))], found[F.least(k + 1, F.size(found) - 1)]
+        return (k % 2 == 0) | (k == F.size(found) - 1) | (after["at"] > before["at"] + before["n"])
 
     return F.filter(found, needed)
 
@@ -74,28 +102,28 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     again = stored(every.groupBy("roll").agg(F.count("*").alias("c")).filter("c > 1").select("roll"), "repeated_windows")
     # The hints keep one plan for every size of the corpus.
     found = stored(every.join(again.hint("merge"), "roll"), "window_places")
-    place = F.struct("doc", "copy", "at")
+    place = F.struct("doc", "copy", "at", "n")
     first = stored(found.groupBy("roll").agg(F.min(place).alias("first")), "first_places")
     later = found.join(first.hint("merge"), "roll").filter(place != F.col("first"))
-    chunks = later.groupBy("doc", "copy").agg(F.sort_array(F.collect_set(F.struct("at", "roll"))).alias("found"))
+    chunks = later.groupBy("doc", "copy").agg(F.sort_array(F.collect_set(F.struct("at", "n", "roll"))).alias("found"))
     claims = stored(chunks.select("doc", "copy", F.explode(_covering(F.col("found"))).alias("w")), "repeat_claims")
 
     claimed = claims.select(F.col("w.roll").alias("roll")).distinct()
     origins = first.join(claimed.hint("merge"), "roll").select(
-        "first.doc", "first.copy", F.struct("first.at", "roll").alias("w"), F.lit(True).alias("origin")
+        "first.doc", "first.copy", F.struct("first.at", "first.n", "roll").alias("w"), F.lit(True).alias("origin")
     )
     wanted = claims.withColumn("origin", F.lit(False)).unionAll(origins).groupBy("doc", "copy").agg(
-        F.collect_set(F.struct("w.at", "w.roll", "origin")).alias("wanted")
+        F.collect_set(F.struct("w.at", "w.n", "w.roll", "origin")).alias("wanted")
     )
     read = texts.join(wanted.hint("merge"), _same_text(texts, wanted)).select(
         texts["doc"], texts["copy"], "lines", F.explode("wanted").alias("w")
     )
-    body = F.transform(F.slice("lines", F.col("w.at") + 1, WINDOW), _bare)
+    body = F.transform(F.slice("lines", F.col("w.at") + 1, F.col("w.n")), _bare)
     bodies = stored(read.select("doc", "copy", "w.*", F.array_join(body, "\n").alias("body")), "chunk_texts")
     same = bodies.filter("NOT origin").join(
         bodies.filter("origin").select("roll", "body").hint("merge"), ["roll", "body"], "left_semi"
     )
-    covered = F.explode(F.sequence(F.col("at"), F.col("at") + WINDOW - 1)).alias("line")
+    covered = F.explode(F.sequence(F.col("at"), F.col("at") + F.col("n") - 1)).alias("line")
     return same.select("doc", "copy", covered).groupBy("doc", "copy").agg(F.collect_set("line").alias("repeats"))
 
 

@@ -59,6 +59,15 @@ def test_short_and_shifted_passages_go_whole(spark):
     assert sorted(r.removed_lines for r in got if r.doc_id is None) == [0, 2]
 
 
+def test_short_repeats_stay_however_often_they_follow_each_other(spark):
+    rng = random.Random(9)
+    common = [" ".join(_words(rng, 4)) for _ in range(12)]
+    rows = [(k, f"    }}\n}}\nown {k}\n{common[k]}\n{common[k + 1]}\n", "s") for k in range(11)]
+    rows.append((20, "\n".join(common), "s"))  # each pair of lines is known, the whole is not
+    got = line_dedup.without_repeated_lines(_docs(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in got} == {k: t for k, t, _ in rows}
+
+
 def test_personal_data_matches_plain_regular_expressions(spark):
     # Made-up addresses and numbers.
     texts = [
