@@ -68,6 +68,16 @@ def test_short_repeats_stay_however_often_they_follow_each_other(spark):
     assert {r.doc_id: r.text for r in got} == {k: t for k, t, _ in rows}
 
 
+def test_long_paragraphs_go_without_a_repeated_neighbour(spark):
+    rng = random.Random(10)
+    long, other = (" ".join(_words(rng, 51)) for _ in range(2))
+    han = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(110))
+    rows = [(1, f"a\n{long}\nb", "s"), (2, f"c\n{long}\nd", "s"), (3, long, "s"), (4, other, "s"), (5, other, "s"),
+            (6, han, "s"), (7, f"e\n{han}", "s"), (8, f"f\n{other}\nshort end", "s"), (9, f"{other}\nshort end\ng", "s")]
+    text = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(_docs(spark, rows)).collect()}
+    assert [text[k] for k in range(1, 10)] == [rows[0][1], "c\nd", "", other, "", han, "e", "f\nshort end", "g"]
+
+
 def test_personal_data_matches_plain_regular_expressions(spark):
     # Made-up addresses and numbers.
     texts = [
