@@ -42,7 +42,25 @@ def _is_account(found: Column) -> Column:
         value = F.instr(F.lit("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"), letter) - 1
         return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
 
-    return F.length(packed).between(15, 34) & (F.aggregate(F.split(turned, ""), F.lit(0), step) == 1)
+    return F.aggregate(F.split(turned, ""), F.lit(0), step) == 1
+
+
+#: Length of the account numbers of each country in the IBAN registry.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """An account number as long as its country's are, whatever follows it; other countries' end with the run."""
+    known = "|".join(
+        rf"(?:{'|'.join(names.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{size - 4}}}+" for size, names in _ACCOUNT_LENGTHS.items()
+    )
+    others = rf"(?!{'|'.join(' '.join(_ACCOUNT_LENGTHS.values()).split())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}+"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|{others})\b"
 
 
 @dataclass(frozen=True)
@@ -73,7 +91,7 @@ KINDS = (
 )
 #: Further kinds; the last is a mere number unless the words before it say otherwise.
 MORE_KINDS = (
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", _is_account, 0.8, "iban|account|bank"),
+    Kind("iban", _account_pattern(), _is_account, 0.8, "iban|account|bank"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda x: F.lit(True), 0.3, "ssn|social security"),
 )
 

@@ -96,6 +96,18 @@ def test_personal_data_matches_plain_regular_expressions(spark):
     assert len(spans[105]) == 1 and not spans[103] and not spans[1]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers in made-up sentences.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947", "FR1420041010050500013M02606"]
+    behind = [" BIC COBADEFF", " Please pay", " Amount 5", " 2024", ".", " DE89 3704 0044 0532 0130 00", ""]
+    texts = [f"To {n}{b}" for n in numbers for b in behind] + ["To DE89 3704 0044 0532 0130 01 Please", "To DE89 3704 0044 0532 0130 007"]
+    got = pii.with_personal_data(_docs(spark, [(k, t, "s") for k, t in enumerate(texts)])).collect()
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.personal_data if s.kind == "iban"] for r in got}
+    second = "DE89 3704 0044 0532 0130 00"
+    assert [found[k] for k in range(len(texts))] == [
+        [n, second] if b.strip() == second else [n] for n in numbers for b in behind] + [[], []]
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
