@@ -7,7 +7,9 @@ mention of a group from either of them alone, which added weights cannot.
 
 Only the fit is bounded: at most ``max_rows`` labelled texts per class, chosen
 by a hash of their ids, teach the model, and it uses the ``n_terms`` buckets
-whose presence tells most about the label. Every text is then scored whole.
+whose presence tells most about the label. The bias is corrected for the share
+of each class that was chosen, so scores do not drift with the number of labels.
+Every text is then scored whole.
 """
 
 from __future__ import annotations
@@ -81,11 +83,13 @@ def fit(
     from pyspark.ml.classification import FMClassifier
     from pyspark.ml.functions import array_to_vector
 
+    known = stored(
+        labels.filter("label IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "label").distinct(), "toxicity_labels"
+    )
+    totals = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     order = Window.partitionBy("label").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
     chosen = stored(
-        labels.filter("label IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "label").distinct()
-        .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= max_rows).drop("n"),
-        "toxicity_sample",
+        known.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= max_rows).drop("n"), "toxicity_sample"
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # 2 * max_rows ids at most
     rows = stored(
@@ -108,15 +112,18 @@ def fit(
         .orderBy(tells.desc(), "term").limit(n_terms)
     )
     buckets = np.array(sorted(r.term for r in top.select("term").collect()), np.int64)
-    known = F.lit([int(x) for x in buckets])
+    used = F.lit([int(x) for x in buckets])
     features = rows.select(
         F.col("label").cast("double"),
-        array_to_vector(F.transform(known, lambda t: F.array_contains("terms", t).cast("double"))).alias("features"),
+        array_to_vector(F.transform(used, lambda t: F.array_contains("terms", t).cast("double"))).alias("features"),
     ).persist()
     learner = FMClassifier(factorSize=factors, maxIter=60, stepSize=0.1, regParam=1e-4, initStd=0.01, seed=seed)
     model = learner.fit(features)
     features.unpersist()
-    return FactorizationMachine(buckets, model.linear.toArray(), model.factors.toArray(), float(model.intercept))
+    # A class of which a smaller share was chosen is rarer in the sample than among all labels.
+    shares = {k: min(1.0, max_rows / n) for k, n in totals.items()}
+    bias = float(model.intercept) - float(np.log(shares[1] / shares[0]))
+    return FactorizationMachine(buckets, model.linear.toArray(), model.factors.toArray(), bias)
 
 
 def score(docs: DataFrame, model: FactorizationMachine, text_col: str = "text") -> DataFrame:

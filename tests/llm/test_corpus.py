@@ -235,6 +235,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit(docs, labels.limit(0)).score(np.array([3])) < 0.01
 
 
+def test_toxicity_keeps_the_share_of_toxic_labels_when_rows_are_bounded(spark):
+    # Made-up words that tell nothing: the score is the share of the toxic label.
+    docs = _docs(spark, [(k, "plain words only", "s") for k in range(1000)])
+    labels = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(1000)], "doc_id long, label int")
+    present = toxicity.terms("plain words only")
+    whole, bounded = (toxicity.fit(docs, labels, max_rows=n).score(present) for n in (1000, 100))
+    assert whole == pytest.approx(0.1, abs=0.05) and bounded == pytest.approx(0.1, abs=0.05)
+
+
 def test_empty_tables(spark, tmp_path):
     docs = _docs(spark, [(1, "a", "s")]).limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
