@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,10 +87,10 @@ def fit(
         labels.filter("label IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "label").distinct(), "toxicity_labels"
     )
     totals = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
-    order = Window.partitionBy("label").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-    chosen = stored(
-        known.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= max_rows).drop("n"), "toxicity_sample"
+    toxic_ids, clean_ids = (
+        known.filter(F.col("label") == k).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_rows) for k in (1, 0)
     )
+    chosen = stored(toxic_ids.unionAll(clean_ids), "toxicity_sample")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # 2 * max_rows ids at most
     rows = stored(
         texts.select(F.col("label").cast("int"), "text").mapInArrow(_labelled_terms, "label int, terms array<long>"),
