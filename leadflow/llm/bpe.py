@@ -33,7 +33,7 @@ _FAMILIAR = regex.compile(r"[\x00-\u02AF\u2010-\u2027\u20AC]*+")
 _encoders: dict[int, Encoder] = {}
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
@@ -46,7 +46,7 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
         ids, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner, self.last = [ids[x] for x in letters], [ids[x + end] for x in letters]
         self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(spec["model"]["merges"])}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}

@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm import bpe, licenses, line_dedup, mixing, ngram_join, pii, topk, toxicity, vector_dedup, warc
+from leadflow.llm import (
+    bpe,
+    collocations,
+    licenses,
+    line_dedup,
+    mixing,
+    ngram_join,
+    pii,
+    repetition,
+    token_counts,
+    topk,
+    toxicity,
+    vector_dedup,
+    warc,
+)
 from leadflow.llm.storage import read, stored
 from leadflow.session import fresh_dir
 
@@ -20,11 +34,13 @@ MIX_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_SHARE = 1.5
 MIX_EPOCHS = 2.0
 MIX_SEED = 11
+#: Tokens that fit into a model's context.
+TOKEN_LIMIT = 1024
 
 
-def tokenizer_file() -> str:
-    """The word-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names; by default the word-level BPE."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -119,3 +135,34 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs per document: their number, the longest one, and digests of all runs and of the text without them."""
+    found = repetition.without_repetition(docs.select("doc_id", "text"))
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    top = found.withColumn("top", F.struct(best["length"].alias("length"), (-best["col2"]).alias("start"), (-best["col3"]).alias("period")))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return top.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_counts_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds ``TOKEN_LIMIT``."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.with_token_counts(docs, tokenizer_file("byte_bpe_50k.json"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return counted.select("doc_id", size, "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language, the phrases whose words belong together most."""
+    return collocations.collocations(read(spark, folder, "documents"))
