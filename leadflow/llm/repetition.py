@@ -30,7 +30,9 @@ from leadflow.llm.storage import stored
 LEAST_WORDS = 12
 _RUNS = "array<struct<start:bigint,period:bigint,length:bigint>>"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_TILE = "low int, high int, step int, at long, words array<int>"
+_TILE = "low int, high int, step int, at long, middle long, words array<int>"
+#: Words that a task looks through at once.
+WORDS_TOGETHER = 500_000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -70,22 +72,48 @@ def _boundaries(stretches: np.ndarray, half: int, low: int, high: int, step: int
     return np.unique(np.concatenate([again, again + 1])) * step
 
 
-def tiles_of(codes: np.ndarray) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
-    """(low, high, step, boundary, words around it) of a text's tiles that may hold part of a run."""
-    n = len(codes)
+def _repeats_within(codes: np.ndarray, stretches: np.ndarray, begin: int, end: int, low: int) -> bool:
+    """Whether the whole tile repeats with a period below ``low``, so that smaller tiles find its runs."""
+    again = np.flatnonzero(stretches[begin + 1 : begin + low] == stretches[begin]) + 1
+    return len(again) > 0 and np.array_equal(codes[begin + again[0] : end], codes[begin : end - again[0]])
+
+
+def tiles_of(texts: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
+    """The tiles of the texts (given as words) that may hold part of a run, scale by scale.
+
+    ``text`` is the text's number, ``at`` the boundary, and ``middle`` its place
+    among the ``words`` of the tile, which are numbered.
+    """
+    # The texts lie side by side; a word of its own behind each keeps them apart.
+    side_by_side = [w for k, text in enumerate(texts) for w in (*text, b"\xff%d" % k)]
+    codes = pa.array(side_by_side, pa.binary()).dictionary_encode().indices.to_numpy()
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    ends = np.cumsum(sizes + 1) - 1
     ones = (codes.astype(np.uint64) + np.uint64(1)) * _FACTOR
     ones ^= ones >> np.uint64(29)
     twos = _joined(ones, ones[1:])
     stretches = twos
-    for low, high, step in scales(n):
+    for low, high, step in scales(int(sizes.max(initial=0))):
         if low == 1:
-            found = _boundaries(_joined(twos, ones[2:]), 3, low, high, step)
+            at = _boundaries(_joined(twos, ones[2:]), 3, low, high, step)
         else:
-            half = low // 2
-            stretches = _joined(stretches, stretches[half // 2 :])
-            found = _boundaries(stretches, half, low, high, step)
-        for at in found[found < n].tolist():
-            yield low, high, step, at, codes[max(0, at - step) : at + step + high]
+            stretches = _joined(stretches, stretches[low // 4 :])
+            at = _boundaries(stretches, low // 2, low, high, step)
+        text = np.searchsorted(ends, at[at < len(codes)])
+        at = at[: len(text)]
+        begin, end = np.maximum(at - step, ends[text] - sizes[text]), np.minimum(at + step + high, ends[text])
+        good = (at < end) & (sizes[text] >= max(LEAST_WORDS, 2 * low))
+        if low > 1:
+            for k in np.flatnonzero(good).tolist():
+                good[k] = not _repeats_within(codes, stretches, int(begin[k]), int(end[k]), low)
+        text, at, begin, end = text[good], at[good], begin[good], end[good]
+        if len(at):
+            bounds = np.concatenate([[0], np.cumsum(end - begin)])
+            places = np.arange(bounds[-1]) + np.repeat(begin - bounds[:-1], end - begin)
+            tiles = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(codes[places], pa.int32()))
+            scale = (pa.array(np.full(len(at), x, np.int32)) for x in (low, high, step))
+            columns = [pa.array(text), *scale, pa.array(at - ends[text] + sizes[text]), pa.array(at - begin), tiles]
+            yield pa.record_batch(columns, names=["text", "low", "high", "step", "at", "middle", "words"])
 
 
 def _z(text: list[int]) -> list[int]:
@@ -116,19 +144,20 @@ def _parts(period: int) -> tuple[int, ...]:
     return (*out, period // rest) if rest > 1 else tuple(out)
 
 
-def solve_tile(low: int, high: int, step: int, at: int, tile: list[int]) -> Iterator[tuple[int, int, int]]:
+def solve_tile(low: int, high: int, step: int, at: int, middle: int, tile: list[int]) -> Iterator[tuple[int, int, int]]:
     """(period, start, end) of the places around the boundary ``at`` whose word stands again a period on.
 
     Rows that reach the next boundary are cut there. Periods that are multiples
     of a smaller one are left to that one.
     """
-    middle = min(at, step)
     right = tile[middle:]
     reach = min(high, len(right))
     onward = [*_z(right), 0]
     backward = _z([*tile[:middle][::-1], -1, *tile[: middle + reach][::-1]])
     for period in range(low, reach + 1):
         after = min(onward[period], step)
+        if not after:
+            continue  # what ends here meets the boundary before
         before = backward[middle + 1 + reach - period] if middle else 0
         if before < step and after < step and before + after < max(LEAST_WORDS - period, period):
             continue
@@ -137,36 +166,32 @@ def solve_tile(low: int, high: int, step: int, at: int, tile: list[int]) -> Iter
         yield period, at - before, at + after
 
 
+def _with_keys(batch: pa.RecordBatch, rows: pa.Array, columns: list[pa.Array], names: list[str]) -> pa.RecordBatch:
+    """``columns`` beside the first two columns (doc, copy) of the given rows of ``batch``."""
+    return pa.record_batch([*batch.select([0, 1]).take(rows).columns, *columns], names=["doc", "copy", *names])
+
+
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc", "copy", "low", "high", "step", "at", "words"]
-    kinds = [pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
     for batch in batches:
-        held: list[tuple] = []
-        size = 0
-        for k, text in enumerate(batch.column(2)):
-            codes = pa.array(words(text.as_py()), pa.binary()).dictionary_encode().indices.to_numpy()
-            for tile in tiles_of(codes):
-                held.append((k, *tile))
-                size += len(tile[-1])
-                if size > 1_000_000:
-                    yield _packed(batch, held, names, kinds)
-                    held, size = [], 0
-        if held:
-            yield _packed(batch, held, names, kinds)
-
-
-def _packed(batch: pa.RecordBatch, tiles: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
-    rows, *columns = zip(*tiles, strict=True)
-    keys = batch.select([0, 1]).take(pa.array(rows))
-    return pa.record_batch([*keys.columns, *map(pa.array, columns, kinds)], names=names)
+        held: list[list[bytes]] = []
+        size = first = 0
+        for k, text in enumerate(batch.column(2), 1):
+            held.append(words(text.as_py()))
+            size += len(held[-1])
+            if size > WORDS_TOGETHER or k == len(batch):
+                for tiles in tiles_of(held):
+                    rows = pa.array(tiles.column(0).to_numpy() + first)
+                    yield _with_keys(batch, rows, tiles.columns[1:], tiles.schema.names[1:])
+                held, size, first = [], 0, k
 
 
 def _solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tiles = zip(*(batch.column(c).to_pylist() for c in range(2, 7)), strict=True)
-        found = [(k, *piece) for k, tile in enumerate(tiles) for piece in solve_tile(*tile)]
+        tiles = zip(*(batch.column(c).to_pylist() for c in range(2, 7)), batch.column(7), strict=True)
+        found = [(k, *piece) for k, (*tile, text) in enumerate(tiles) for piece in solve_tile(*tile, text.values.to_numpy().tolist())]
         if found:
-            yield _packed(batch, found, ["doc", "copy", "period", "start", "end"], [pa.int64()] * 3)
+            rows, *columns = (pa.array(c, pa.int64()) for c in zip(*found, strict=True))
+            yield _with_keys(batch, rows, columns, ["period", "start", "end"])
 
 
 def runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -220,5 +245,6 @@ def without_repetition(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.struct(*kept).alias("row"), F.xxhash64(text_col).alias("copy"))
     same = rows["row"][id_col].eqNullSafe(found["doc"]) & (rows["copy"] == found["copy"])
     own = F.coalesce("runs", F.array().cast(_RUNS)).alias("runs")
-    joined = rows.join(found, same, "left").select(*(F.col("row")[c].alias(c) for c in kept), own)
+    # The hint keeps one plan for every size of the corpus.
+    joined = rows.join(found.hint("merge"), same, "left").select(*(F.col("row")[c].alias(c) for c in kept), own)
     return joined.withColumn("collapsed", _collapsed(text_col, "runs"))
