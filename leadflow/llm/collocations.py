@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from leadflow.llm.storage import stored
 
 #: Candidates of one trie; when there are more, further tries take further passes.
-PHRASES_TOGETHER = 1_000_000
+PHRASES_TOGETHER = 500_000
 #: Bytes of text that are cut into words together.
 TEXT_TOGETHER = 4_000_000
 #: Hashed pairs of a phrase and its next word that a task holds before it hands them on.
-PAIRS_HELD = 3_000_000
+PAIRS_HELD = 2_000_000
+#: Rows that a task hands on at once.
+ROWS_TOGETHER = 100_000
 _BREAK = b"\xff"  # stands in no UTF-8 text
 _LETTERS = bytearray(range(256))
 _LETTERS[65:91] = range(97, 123)
@@ -102,8 +104,9 @@ class PhraseTrie:
             begins = np.flatnonzero(fresh)
             states = self._place(states, node[begins], column[begins])
             node = np.cumsum(fresh) - 1
-        self.phrase = np.full(len(self.free), -1, np.int64)
+        self.phrase = np.full(len(self.free), -1, np.int32)
         self.phrase[states[node]] = by_path
+        self.base, self.parent = self.base.astype(np.int32), self.parent.astype(np.int32)
         del self.free
 
     @staticmethod
@@ -112,6 +115,9 @@ class PhraseTrie:
 
     def _grow(self, size: int) -> None:
         more = max(0, size - len(self.free))
+        if not more:
+            return
+        more += len(self.free) // 4
         self.free = np.concatenate([self.free, np.ones(more, bool)])
         self.base = np.concatenate([self.base, np.zeros(more, np.int64)])
         self.parent = np.concatenate([self.parent, np.full(more, -1)])
@@ -121,11 +127,11 @@ class PhraseTrie:
         begins = np.flatnonzero(np.diff(above, prepend=-1))
         sizes = np.diff(begins, append=len(above))
         out = np.empty(len(above), np.int64)
-        window, start, last = 2048, 0, 0
+        window, start, last = 2048, 0, int(sizes.max(initial=0))
         for k in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)].tolist():
             own = letters[begins[k] : begins[k] + sizes[k]]
-            if sizes[k] != last:
-                start, last = 0, sizes[k]
+            if 2 * sizes[k] <= last:  # the gaps that larger families left may do now
+                start, last = 0, int(sizes[k])
             while True:
                 self._grow(start + window + int(own[-1]) + 1)
                 room = self.free[start + own[0] : start + own[0] + window].copy()
@@ -184,16 +190,17 @@ def _count(chunks: DataFrame, phrases: DataFrame, length: int, onward: bool) ->
     trie = PhraseTrie(rows.column("lang").to_pylist(), codes)
     shared = chunks.sparkSession.sparkContext.broadcast((trie, rows.column("key").to_numpy()))
 
-    def emitted(keys: np.ndarray, following: np.ndarray | None, counts: np.ndarray) -> pa.RecordBatch:
+    def emitted(keys: np.ndarray, following: np.ndarray | None, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         after = pa.nulls(len(keys), pa.int64()) if following is None else pa.array(following)
-        return pa.record_batch([pa.array(keys), after, pa.array(counts)], names=["key", "next", "n"])
+        rows = pa.record_batch([pa.array(keys), after, pa.array(counts)], names=["key", "next", "n"])
+        return (rows.slice(k, ROWS_TOGETHER) for k in range(0, len(rows), ROWS_TOGETHER))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, keys = shared.value
         totals = np.zeros(len(keys), np.int64)
         held: list[np.ndarray] = []
 
-        def pairs() -> pa.RecordBatch:
+        def pairs() -> Iterator[pa.RecordBatch]:
             found, counts = np.unique(np.concatenate(held), return_counts=True)
             return emitted(keys[found >> 32], found & 0xFFFFFFFF, counts)
 
@@ -205,14 +212,14 @@ def _count(chunks: DataFrame, phrases: DataFrame, length: int, onward: bool) ->
                 if onward:
                     following = words[np.minimum(at + length, len(words) - 1)]
                     inside = following != 0  # the last word of every chunk is a break
-                    held.append(found[inside] << 32 | (following[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64))
+                    held.append(found[inside].astype(np.int64) << 32 | (following[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64))
                     if sum(map(len, held)) > PAIRS_HELD:
-                        yield pairs()
+                        yield from pairs()
                         held.clear()
         if held:
-            yield pairs()
+            yield from pairs()
         some = np.flatnonzero(totals)
-        yield emitted(keys[some], None, totals[some])
+        yield from emitted(keys[some], None, totals[some])
 
     return chunks.select("lang", "codes").mapInArrow(run, "key long, next long, n long")
 
