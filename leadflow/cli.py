@@ -19,9 +19,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.plans import api, changes, crm, delivery, insights, marketing, refresh, sales, streams
+from leadflow.plans import (
+    api,
+    changes,
+    crm,
+    delivery,
+    history,
+    incremental,
+    insights,
+    marketing,
+    outlook,
+    refresh,
+    sales,
+    streams,
+)
 
-JOB_MODULES = (marketing, sales, delivery, crm, insights, api, changes, refresh, streams)
+JOB_MODULES = (marketing, sales, delivery, crm, insights, outlook, api, changes, history, refresh, incremental, streams)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

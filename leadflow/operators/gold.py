@@ -98,7 +98,11 @@ def project_delivery(projects: DataFrame, tasks: DataFrame) -> DataFrame:
     project that holds a tenth of all tasks costs a partial aggregate, not a
     skewed join.
     """
-    summary = task_summary(tasks)
+    return delivery_of(projects, task_summary(tasks))
+
+
+def delivery_of(projects: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each project row with its totals from a ``task_summary``."""
     joined = projects.select("project_id", "project_name", "status").join(summary, "project_id", "left")
     total = F.coalesce(F.col("total_tasks"), F.lit(0)).cast("bigint")
     done = F.coalesce(F.col("completed_tasks"), F.lit(0)).cast("bigint")

@@ -166,8 +166,8 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
-def normalize_api_deals(raw: DataFrame) -> DataFrame:
-    """API deal fields -> API form of silver deals; text is kept as sent."""
+def normalize_api_deals(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """API deal fields -> API form of silver deals; text is kept as sent, and so are the columns in ``keep``."""
     return raw.select(
         F.col("id").alias("deal_id"),
         F.col("Deal_Name").alias("deal_name"),
@@ -175,6 +175,7 @@ def normalize_api_deals(raw: DataFrame) -> DataFrame:
         parse_amount(F.col("Amount")).alias("value"),
         parse_iso_date(F.col("Closing_Date")).alias("close_date"),
         F.col("Account_Name").alias("account_name"),
+        *keep,
     )
 
 

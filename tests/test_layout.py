@@ -8,7 +8,7 @@ import pathlib
 import leadflow
 
 ALLOWED_ROOTS = {"leadflow", "pyspark", "__future__", "collections", "concurrent", "typing", "os", "sys",
-                 "uuid", "hashlib", "inspect", "argparse", "math", "re", "datetime", "decimal", "json"}
+                 "uuid", "hashlib", "threading", "inspect", "argparse", "math", "re", "datetime", "decimal", "json"}
 
 
 def test_library_imports_only_its_own_package_and_spark():
