@@ -5,7 +5,7 @@ BPE with word ends, and gives the same ids. Each task encodes a batch of texts
 together: their new words are laid side by side, an index maps every pair of
 neighbouring symbols to all its positions, and merges are applied by rank, each
 to all its positions at once, updating the lists of the pairs it touches. The
-words' ids are kept, in a store of bounded size, for the batches that follow.
+words' ids are kept, in a store of bounded size, for the task's batches that follow.
 """
 
 from __future__ import annotations
@@ -25,12 +25,11 @@ from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer
 from tokenizers.pre_tokenizers import Split
 
-WORDS_KEPT = 500_000
+WORDS_KEPT = 200_000
 #: Texts whose new words are encoded side by side.
 TEXTS_TOGETHER = 250
 #: Latin text and general punctuation, on which all versions of Unicode agree.
 _FAMILIAR = regex.compile(r"[\x00-\u02AF\u2010-\u2027\u20AC]*+")
-_encoders: dict[int, Encoder] = {}
 
 
 def byte_letters() -> list[str]:
@@ -123,14 +122,6 @@ class Encoder:
         return " ".join(map(self.names.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-def _encoder(definition: str) -> Encoder:
-    """One encoder per vocabulary and Python worker, kept for the worker's next tasks."""
-    key = hash(definition)
-    if key not in _encoders:
-        _encoders[key] = Encoder(definition)
-    return _encoders[key]
-
-
 def _definition(docs: DataFrame, tokenizer_file: str):
     with open(tokenizer_file, encoding="utf-8") as f:
         return docs.sparkSession.sparkContext.broadcast(f.read())
@@ -150,7 +141,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", check:
     shape = T.StructType([*(docs.schema[c] for c in others), *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = Encoder(shared.value)  # goes with the task, as workers are reused for other work
         for batch in batches:
             for start in range(0, len(batch), TEXTS_TOGETHER):
                 *kept, texts = batch.slice(start, TEXTS_TOGETHER).columns
@@ -167,7 +158,7 @@ def decode(tokens: DataFrame, tokenizer_file: str, ids_col: str = "token_ids") -
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(shared.value)
+        encoder = Encoder(shared.value)  # goes with the task, as workers are reused for other work
         for ids in batches:
             yield pd.Series([encoder.decode(x or b"") for x in ids], dtype=object)
 
