@@ -30,10 +30,19 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of similar documents."""
+    """The longest document of each group of similar documents; of equally long ones, that with the smallest id.
+
+    The stage before left each repeated passage in one document only. That one is
+    longer than its near copies without the passage, so the passage stays.
+    ``doc_id`` names a document: rows that share it stay or go together.
+    """
     groups = ngram_join.similar_documents(docs)
-    others = stored(groups.filter("doc_id != component_id").select("doc_id"), "similar_documents")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    sizes = docs.groupBy("doc_id").agg(F.max(F.length("text")).alias("size"))
+    members = stored(groups.join(sizes, "doc_id").select("doc_id", "component_id", "size"), "similar_documents")
+    longest = members.groupBy("component_id").agg(F.max(F.struct("size", -F.col("doc_id"))).alias("best"))
+    kept = longest.select((-F.col("best.col2")).alias("kept"))
+    others = members.join(kept, members["doc_id"] == kept["kept"], "left_anti").select("doc_id")
+    return docs.join(stored(others, "dropped_documents"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
