@@ -23,6 +23,8 @@ _SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 #: A span's score must reach this, except for kinds that are certain by their form.
 MIN_SCORE = 0.5
 _CONTEXT_CHARS = 40
+#: Matches whose spans are gathered together: each one added copies those before it in its slice alone.
+_TOGETHER = 256
 
 
 def _digits(found: Column) -> Column:
@@ -109,8 +111,17 @@ def _spans(found: Column, between: Column, kind: Kind) -> Column:
         return F.struct(end.alias("at"), F.when(good, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     none = F.array().cast(_SPANS)
-    empty = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    folded = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), empty, step, lambda s: s["spans"])
+    last = F.size(found) - 1
+
+    def slice_step(state: Column, first: Column) -> Column:
+        places = F.sequence(first, F.least(first + _TOGETHER - 1, last))
+        own = F.aggregate(places, F.struct(state["at"].alias("at"), none.alias("spans")), step)
+        # As an argument the slice is folded once.
+        return F.transform(F.array(own), lambda x: F.struct(
+            x["at"].alias("at"), F.concat(state["parts"], F.array(x["spans"])).alias("parts")))[0]
+
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("parts"))
+    folded = F.aggregate(F.sequence(F.lit(0), last, F.lit(_TOGETHER)), empty, slice_step, lambda s: F.flatten(s["parts"]))
     return F.when(F.size(found) > 0, folded).otherwise(none)
 
 

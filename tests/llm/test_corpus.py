@@ -224,6 +224,18 @@ def test_similar_documents_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), part.get(i)) for i, s in sets.items()}
 
 
+def test_spans_of_a_text_with_many_matches(spark):
+    # Made-up numbers and addresses; more of each than are gathered together.
+    rng = random.Random(12)
+    parts = [f"+1 555 010 {rng.randrange(10_000):04d}" if rng.random() < 0.5 else f"é{k}@mail{k}.example.org" for k in range(1500)]
+    text = "".join(part + rng.choice([", ", "; ", "\n"]) for part in parts)
+    (row,) = pii.with_personal_data(_docs(spark, [(1, text, "s")])).select("personal_data").collect()
+    patterns = (("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), ("phone", r"\+[0-9][ ().0-9-]+[0-9]"))
+    want = [(kind, m.start(), m.end()) for kind, pattern in patterns for m in re.finditer(pattern, text)]
+    assert len(want) == 1500
+    assert [(s.kind, s.start, s.end) for s in row.personal_data if s.kind in ("email", "phone")] == want
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults among made-up words.
     rng = random.Random(6)
