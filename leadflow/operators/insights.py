@@ -144,3 +144,22 @@ def lead_response_time(leads: DataFrame, changes: DataFrame) -> DataFrame:
         F.count("_lead").alias("leads_engaged"),
         F.avg(days.cast("double")).alias("avg_days_to_first_deal"),
     )
+
+
+def project_overruns(projects: DataFrame, tasks: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per known project: first and newest planned hours, hours logged and how far they exceed the plan.
+
+    ``tasks`` holds one row per task. A higher ``plan_id`` is a newer plan; plans
+    without hours don't count. Hours without a plan exceed nothing: NULL.
+    """
+    planned = plans.filter("planned_hours IS NOT NULL").groupBy("project_id").agg(
+        F.min_by("planned_hours", "plan_id").alias("first_planned_hours"),
+        F.max_by("planned_hours", "plan_id").alias("planned_hours"),
+    )
+    logged = tasks.groupBy("project_id").agg(F.sum("time_logs_hours").alias("logged"))
+    hours = F.coalesce("logged", F.lit(0)).cast("decimal(38,2)")
+    known = projects.select("project_id").distinct()
+    return known.join(planned, "project_id", "left").join(logged, "project_id", "left").select(
+        "project_id", "first_planned_hours", "planned_hours", hours.alias("logged_hours"),
+        (hours - F.col("planned_hours")).cast("decimal(38,2)").alias("overrun_hours"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.functions.rules import is_won
-from leadflow.operators import attribution, gold, kpis, silver
+from leadflow.operators import attribution, gold, insights, kpis, silver
 from leadflow.plans.inputs import latest
 from leadflow.plans.sql_fragments import (
     COMPLETED_SQL,
@@ -230,3 +230,21 @@ SELECT assigned_to, count(*) AS tasks, count(*) FILTER (WHERE {COMPLETED_SQL}) A
        CAST(coalesce(sum(time_logs_hours), 0) AS DECIMAL(38,2)) AS hours_logged
 FROM ({LATEST_TASKS_SQL}) GROUP BY assigned_to
 """
+
+
+def project_overruns(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours logged on each project beside the hours planned for it."""
+    raw = RawTables(spark, folder)
+    return insights.project_overruns(raw.projects, latest(raw, "tasks"), raw.project_plans)
+
+
+PROJECT_OVERRUNS_SQL = f"""
+WITH p AS (SELECT project_id, arg_min(planned_hours, plan_id) AS first_planned_hours,
+                  arg_max(planned_hours, plan_id) AS planned_hours
+           FROM project_plans WHERE planned_hours IS NOT NULL GROUP BY project_id),
+     t AS (SELECT project_id, sum(time_logs_hours) AS h FROM ({LATEST_TASKS_SQL}) GROUP BY project_id)
+SELECT k.project_id, first_planned_hours, planned_hours, CAST(coalesce(h, 0) AS DECIMAL(38,2)) AS logged_hours,
+       CAST(coalesce(h, 0) - planned_hours AS DECIMAL(38,2)) AS overrun_hours
+FROM (SELECT DISTINCT project_id FROM projects) k
+LEFT JOIN p ON p.project_id = k.project_id LEFT JOIN t ON t.project_id = k.project_id
+"""

@@ -144,6 +144,12 @@ STAGES = _struct(
     ("probability", PROBABILITY),
 )
 
+PROJECT_PLANS = _struct(
+    ("plan_id", LongType()),
+    ("project_id", StringType()),
+    ("planned_hours", MONEY),
+)
+
 RAW_SCHEMAS: dict[str, StructType] = {
     "meta_ads": META_ADS,
     "google_ads": GOOGLE_ADS,
@@ -156,6 +162,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "projects": PROJECTS,
     "tasks": TASKS,
     "stages": STAGES,
+    "project_plans": PROJECT_PLANS,
 }
 
 # Business key and the date that marks the newest version of an entity row.

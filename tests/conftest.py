@@ -20,6 +20,7 @@ RAW_TABLES = [
     "projects",
     "tasks",
     "stages",
+    "project_plans",
 ]
 
 
