@@ -7,6 +7,10 @@ bits, so they stand side by side in most passes; the pairs found in all passes
 are united. The number of passes follows the number of vectors, so the chance
 to miss a pair at the threshold stays about the same at any size.
 
+Vectors of one label often share a direction, and then share most bits by chance.
+So their mean is taken off before they are projected. What is left of two close
+vectors differs more than they do, so such labels get more passes.
+
 A bounded window cannot see every link inside a large group of near copies.
 So the groups found are then compared in full, in blocks of bounded size, which
 counts all links inside them. Equal vectors are one vector with a count from
@@ -34,11 +38,17 @@ BLOCK = 1024
 _BITS = 60
 #: The chance to miss a pair just at the threshold in all passes.
 _MISS = 0.01
+#: Where even the rests of close vectors are less alike than this, nearly all vectors of the label are close.
+_LEAST_ALIKE = 0.5
+
 
+def passes_for(vectors: int, threshold: float = THRESHOLD, spread: float = 1.0) -> int:
+    """Passes after which a pair at ``threshold`` was neighbours at least once, but for a chance of ``_MISS``.
 
-def passes_for(vectors: int, threshold: float = THRESHOLD) -> int:
-    """Passes after which a pair at ``threshold`` was neighbours at least once, but for a chance of ``_MISS``."""
-    same_bit = 1 - math.acos(threshold) / math.pi
+    ``spread`` is the mean squared length of unit vectors once their mean is taken off.
+    """
+    alike = max(_LEAST_ALIKE, 1 - (1 - threshold) / max(spread, 1e-9))
+    same_bit = 1 - math.acos(min(threshold, alike)) / math.pi
     together = same_bit ** max(1.0, math.log2(max(2, vectors) / WINDOW))
     return max(2, math.ceil(math.log(_MISS) / math.log(1 - together)))
 
@@ -50,7 +60,34 @@ def _unit(vectors: pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _projected(passes: int, seed: int):
+def _directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch, label and length: the number of vectors and the sum of their directions."""
+    for part in batches:
+        names = part.column("label").dictionary_encode()
+        codes, dims = names.indices.to_numpy(), np.array([len(v) for v in part.column("vector")])
+        for size in np.unique(dims):
+            at = np.flatnonzero(dims == size)
+            units = _unit(pa.chunked_array([part.column("vector").take(pa.array(at))]))
+            own, place = np.unique(codes[at], return_inverse=True)
+            sums = np.zeros((len(own), int(size)))
+            np.add.at(sums, place, units)
+            yield pa.record_batch(
+                [names.dictionary.take(pa.array(own)), pa.array(np.full(len(own), size, np.int32)),
+                 pa.array(np.bincount(place)), pa.array(list(sums), pa.list_(pa.float64()))],
+                names=["label", "dims", "n", "sums"],
+            )
+
+
+def _means(vectors: DataFrame) -> DataFrame:
+    """The mean direction of each label's vectors of one length."""
+    sums = vectors.select("label", "vector").mapInArrow(_directions, "label string, dims int, n long, sums array<double>")
+    parts = sums.select("label", "dims", "n", F.posexplode("sums").alias("at", "part"))
+    means = parts.groupBy("label", "dims", "at").agg((F.sum("part") / F.sum("n")).alias("mean"))
+    ordered = F.array_sort(F.collect_list(F.struct("at", "mean")))
+    return means.groupBy("label", "dims").agg(F.transform(ordered, lambda x: x["mean"]).alias("mean"))
+
+
+def _projected(vectors: int, threshold: float, seed: int):
     """One row per vector and pass: the signs of ``_BITS`` projections as one number."""
     shifts = np.int64(1) << np.arange(_BITS - 1, -1, -1, dtype=np.int64)
 
@@ -59,15 +96,18 @@ def _projected(passes: int, seed: int):
             table = pa.Table.from_batches([part])
             dims = np.array([len(v) for v in part.column("vector")])
             for size in np.unique(dims):
-                at = np.flatnonzero(dims == size)
-                own = table.take(pa.array(at))
-                units = _unit(own["vector"])
-                planes = np.random.default_rng([seed, int(size)]).standard_normal((passes, int(size), _BITS))
-                for k in range(passes):
-                    keys = ((units @ planes[k]) > 0) @ shifts
+                own = table.take(pa.array(np.flatnonzero(dims == size)))
+                means = own["mean"].combine_chunks().flatten().to_numpy().reshape(own.num_rows, -1)
+                rest = _unit(own["vector"]) - means
+                spreads, place = np.unique((1 - (means**2).sum(1)).round(3), return_inverse=True)
+                passes = np.array([passes_for(vectors, threshold, x) for x in spreads])[place]
+                rng = np.random.default_rng([seed, int(size)])
+                for k in range(passes.max()):
+                    planes, at = rng.standard_normal((int(size), _BITS)), np.flatnonzero(passes > k)
+                    labels, ids = (own[c].combine_chunks().take(pa.array(at)) for c in ("label", "id"))
                     yield pa.record_batch(
-                        [pa.array(np.full(len(at), k, np.int32)), own["label"].combine_chunks(),
-                         pa.array(np.full(len(at), size, np.int32)), pa.array(keys), own["id"].combine_chunks()],
+                        [pa.array(np.full(len(at), k, np.int32)), labels, pa.array(np.full(len(at), size, np.int32)),
+                         pa.array(((rest[at] @ planes) > 0) @ shifts), ids],
                         names=["pass", "label", "dims", "key", "id"],
                     )
 
@@ -135,8 +175,10 @@ def near_duplicates(
         rows.filter(taking).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")),
         "distinct_vectors",
     )
-    keys = distinct.select("label", "id", "vector").mapInArrow(
-        _projected(passes_for(distinct.count(), threshold), seed), "pass int, label string, dims int, key long, id long"
+    means = stored(_means(distinct), "mean_directions")
+    centred = distinct.withColumn("dims", F.size("vector")).join(means, ["label", "dims"])
+    keys = centred.select("label", "id", "vector", "mean").mapInArrow(
+        _projected(distinct.count(), threshold, seed), "pass int, label string, dims int, key long, id long"
     )
     order = ["pass", "label", "dims", "key", "id"]
     placed = with_running_total(keys.withColumn("one", F.lit(1)), order, "one", "at")

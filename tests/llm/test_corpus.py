@@ -188,6 +188,20 @@ def test_near_duplicate_vectors_and_their_links(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k in (400, 600, 601, 602))
 
 
+@pytest.mark.parametrize("pairs", [1000, 5000])
+def test_near_vectors_are_found_where_all_share_a_direction(spark, pairs):
+    rng = np.random.default_rng(8)
+    shared = np.full(64, (0.7 / 64) ** 0.5)
+    base = shared + rng.standard_normal((pairs, 64)) * (0.3 / 64) ** 0.5
+    unit = np.concatenate([base, base + rng.standard_normal((pairs, 64)) * (0.12 / 64) ** 0.5])
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    assert 0.6 < np.mean(unit[:500] @ unit[500:1000].T) < 0.75
+    near = sum(int((unit[k : k + 1000] @ unit.T >= 0.93).sum()) for k in range(0, len(unit), 1000)) - len(unit)
+    frame = spark.createDataFrame([(k, v.tolist(), "x") for k, v in enumerate(unit)], "vec_id long, embedding array<double>, label string")
+    found = vector_dedup.near_duplicates(frame).agg({"n_links": "sum"}).first()[0]
+    assert near > pairs and 0.98 * near <= found <= near
+
+
 def test_license_places_and_expressions(spark):
     assert licenses.postfix("MIT OR (Apache-2.0 AND GPL-2.0 WITH x) */") == ["mit", "apache-2.0", "gpl-2.0", "x", "with", "and", "or"]
     assert licenses.evaluate("GPL-2.0 AND MIT")[1] == 0.3 and licenses.evaluate("GPL-2.0 OR MIT OR")[1] == 1.0
