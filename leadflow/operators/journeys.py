@@ -139,5 +139,7 @@ def stage_win_chances(changes: DataFrame, precision: float = 1e-15) -> DataFrame
     known = direct.select("s", "moves").join(chances, "s")
     return stages.withColumn("s", name("stage_key")).join(known, "s", "left").select(
         "stage_key", F.coalesce("moves", F.lit(0)).cast("bigint").alias("moves"),
-        F.coalesce("win", F.lit(0.0)).alias("win_chance"), F.coalesce("loss", F.lit(0.0)).alias("loss_chance"),
+        F.coalesce(F.least("win", F.lit(1.0)), F.lit(0.0)).alias("win_chance"),
+        # Rounding may carry the two sums past 1 together.
+        F.coalesce(F.least("loss", F.greatest(1 - F.col("win"), F.lit(0.0))), F.lit(0.0)).alias("loss_chance"),
     )
