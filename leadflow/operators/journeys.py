@@ -137,9 +137,10 @@ def stage_win_chances(changes: DataFrame, precision: float = 1e-15) -> DataFrame
             F.sum(F.col("share") * F.col("next")).alias("share")
         ).checkpoint()
     known = direct.select("s", "moves").join(chances, "s")
+    win, loss = (F.coalesce(c, F.lit(0.0)) for c in ("win", "loss"))
     return stages.withColumn("s", name("stage_key")).join(known, "s", "left").select(
         "stage_key", F.coalesce("moves", F.lit(0)).cast("bigint").alias("moves"),
-        F.coalesce(F.least("win", F.lit(1.0)), F.lit(0.0)).alias("win_chance"),
-        # Rounding may carry the two sums past 1 together.
-        F.coalesce(F.least("loss", F.greatest(1 - F.col("win"), F.lit(0.0))), F.lit(0.0)).alias("loss_chance"),
+        # Rounding may carry the sums past 1.
+        F.least(win, F.lit(1.0)).alias("win_chance"),
+        F.least(loss, F.greatest(1 - win, F.lit(0.0))).alias("loss_chance"),
     )
