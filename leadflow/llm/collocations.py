@@ -25,8 +25,12 @@ from leadflow.llm.storage import stored
 
 #: Candidates of one trie; when there are more, further tries take further passes.
 PHRASES_TOGETHER = 500_000
-#: Bytes of text that are cut into words together.
+#: Bytes of text that a task holds before it cuts those of one language into words.
 TEXT_TOGETHER = 4_000_000
+#: Words of a chunk, up to the next break. Readers and writers hold at least a hundred rows, so rows must be small.
+WORDS_TOGETHER = 16_384
+#: Bytes of a row group: what every task that reads chunks holds at once.
+ROW_GROUP = 16 << 20
 #: Hashed pairs of a phrase and its next word that a task holds before it hands them on.
 PAIRS_HELD = 2_000_000
 #: Rows that a task hands on at once.
@@ -48,31 +52,42 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts (lang, text) as chunks: all words' hashes in order, 0 for a break, and how often each word occurs."""
     held: dict[str, list[bytes]] = {}
     sizes: dict[str, int] = {}
+    total = 0
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             own = pieces(text.as_py())
             held.setdefault(lang, []).append(own)
             sizes[lang] = sizes.get(lang, 0) + len(own)
-            if sizes[lang] > TEXT_TOGETHER:
-                yield _chunk(lang, b"".join(held.pop(lang)))
-                del sizes[lang]
+            total += len(own)
+            if total > TEXT_TOGETHER:
+                most = max(sizes, key=sizes.__getitem__)
+                total -= sizes.pop(most)
+                yield _chunks_of(most, b"".join(held.pop(most)))
     for lang, texts in held.items():
-        yield _chunk(lang, b"".join(texts))
+        yield _chunks_of(lang, b"".join(texts))
 
 
-def _chunk(lang: str, text: bytes) -> pa.RecordBatch:
+def _chunks_of(lang: str, text: bytes) -> pa.RecordBatch:
+    """Chunks of one language, cut at breaks, which no phrase spans. Each has a share of the vocabulary of all."""
     words = pa.array(text.split(), pa.binary()).dictionary_encode()
     vocabulary = words.dictionary.to_pylist()
     codes = np.fromiter((w != _BREAK and xxhash.xxh3_64_intdigest(w) for w in vocabulary), np.uint64, len(vocabulary))
     places = words.indices.to_numpy()
-    counts = np.bincount(places, minlength=len(vocabulary)).tolist()
-    known = [
-        {"word": w.decode("utf-8", "surrogatepass"), "code": c, "n": n}
-        for w, c, n in zip(vocabulary, codes.view(np.int64).tolist(), counts, strict=True) if w != _BREAK
-    ]
-    kind = pa.list_(pa.struct([("word", pa.string()), ("code", pa.int64()), ("n", pa.int64())]))
-    columns = [pa.array([lang]), pa.array([codes[places].tobytes()], pa.binary()), pa.array([known], kind)]
-    return pa.record_batch(columns, names=["lang", "codes", "vocabulary"])
+    packed = codes[places]
+    breaks = np.flatnonzero(packed == 0) + 1  # the last word is a break
+    ends = np.unique(np.append(breaks[np.searchsorted(breaks, np.arange(WORDS_TOGETHER, len(packed), WORDS_TOGETHER))], len(packed)))
+
+    real = np.array([w != _BREAK for w in vocabulary])
+    counts = np.bincount(places, minlength=len(vocabulary))[real]
+    known = pa.StructArray.from_arrays(
+        [words.dictionary.filter(pa.array(real)).cast(pa.string()), pa.array(codes[real].view(np.int64)), pa.array(counts)],
+        ["word", "code", "n"],
+    )
+    shares = pa.array(np.linspace(0, len(known), len(ends) + 1).astype(np.int32))
+    rows = pa.array([part.tobytes() for part in np.split(packed, ends[:-1])], pa.binary())
+    return pa.record_batch(
+        [pa.array([lang] * len(ends)), rows, pa.ListArray.from_arrays(shares, known)], names=["lang", "codes", "vocabulary"]
+    )
 
 
 class PhraseTrie:
@@ -182,9 +197,11 @@ class PhraseTrie:
         return at, self.phrase[states]
 
 
-def _count(chunks: DataFrame, phrases: DataFrame, length: int, onward: bool) -> DataFrame:
+def _count(chunks: DataFrame, phrases: DataFrame, length: int, onward: bool, whole: bool) -> DataFrame:
     """(key, next, n) over all chunks: how often each phrase occurs (``next`` NULL) and,
-    with ``onward``, how often with which word behind it, as 32 bits of the word's hash."""
+    with ``onward``, how often with which word behind it, as 32 bits of the word's hash.
+    If ``phrases`` are the ``whole`` level, words are left out where none of them ends:
+    a longer phrase is frequent only if the part without its first word is a candidate too."""
     rows = phrases.select("lang", "key", "codes").toArrow()
     codes = rows.column("codes").combine_chunks().flatten().to_numpy().reshape(-1, length)
     trie = PhraseTrie(rows.column("lang").to_pylist(), codes)
@@ -205,13 +222,14 @@ def _count(chunks: DataFrame, phrases: DataFrame, length: int, onward: bool) ->
             return emitted(keys[found >> 32], found & 0xFFFFFFFF, counts)
 
         for batch in batches:
-            for lang, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = np.frombuffer(packed, np.uint64)
+            for lang, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                words = np.frombuffer(packed.as_buffer(), np.uint64)
                 at, found = trie.find(lang, words, length)
                 totals += np.bincount(found, minlength=len(totals))
                 if onward:
                     following = words[np.minimum(at + length, len(words) - 1)]
-                    inside = following != 0  # the last word of every chunk is a break
+                    # The last word of every chunk is a break.
+                    inside = np.diff(at, append=-1) == 1 if whole else following != 0
                     held.append(found[inside].astype(np.int64) << 32 | (following[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64))
                     if sum(map(len, held)) > PAIRS_HELD:
                         yield from pairs()
@@ -237,7 +255,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text_co
     language is ``und``; NULL and empty texts have no words.
     """
     texts = docs.filter(F.col(text_col) != "").select(F.coalesce(lang_col, F.lit("und")).alias("lang"), text_col)
-    chunks = stored(texts.mapInArrow(_chunks, _CHUNK), "word_chunks")
+    chunks = stored(texts.mapInArrow(_chunks, _CHUNK), "word_chunks", ROW_GROUP)
     vocabulary = stored(
         chunks.select("lang", F.inline("vocabulary")).groupBy("lang", "word", "code").agg(F.sum("n").alias("n")), "vocabulary"
     )
@@ -249,7 +267,10 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text_co
         candidates = stored(candidates, "phrase_candidates")
         tries = -(-candidates.count() // PHRASES_TOGETHER)
         counts = [
-            stored(_count(chunks, candidates.filter(F.pmod("key", F.lit(tries)) == k), length, length < longest), "phrase_counts")
+            stored(
+                _count(chunks, candidates.filter(F.pmod("key", F.lit(tries)) == k), length, length < longest, tries == 1)
+                .groupBy("key", "next").agg(F.sum("n").alias("n")).filter(F.col("n") >= least), "phrase_counts"
+            )
             for k in range(tries)
         ]
         if not counts:
@@ -257,12 +278,12 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text_co
         every = counts[0]
         for more in counts[1:]:
             every = every.unionAll(more)
-        totals = every.filter("next IS NULL").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+        totals = every.filter("next IS NULL").drop("next")
         frequent = stored(candidates.join(totals, "key"), "frequent_phrases")
         levels.append(frequent.select("lang", "phrase", F.lit(length).alias("length"), "n"))
         if length == longest:
             break
-        often = every.filter("next IS NOT NULL").groupBy("key", "next").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+        often = every.filter("next IS NOT NULL")
         # Words that share the 32 bits are all proposed; the next pass counts them apart.
         following = words.withColumn("next", F.col("code").bitwiseAND(0xFFFFFFFF))
         longer = frequent.drop("n").join(often.drop("n"), "key").join(following, ["lang", "next"]).select(

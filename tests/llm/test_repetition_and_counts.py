@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from leadflow.llm import collocations, queries, repetition, token_counts
@@ -144,3 +145,19 @@ def test_tables_without_rows_or_words(spark):
         assert collocations.collocations(docs).collect() == []
         assert {r.n_tokens for r in token_counts.with_token_counts(docs, path).collect()} <= {0}
         assert {r.collapsed for r in repetition.without_repetition(docs).collect()} <= {""}
+
+
+def test_chunks_stay_small_and_lose_nothing(monkeypatch):
+    monkeypatch.setattr(collocations, "TEXT_TOGETHER", 400_000)
+    # Made-up sentences; a task that reads or writes chunks holds many at once.
+    texts = [" ".join(f"w{(k * 7 + i) % 997} common." if i % 9 == 8 else f"w{(k * 7 + i) % 997}" for i in range(20_000)) for k in range(12)]
+    batch = pa.record_batch([pa.array(["en", "de"] * 6), pa.array(texts)], names=["lang", "text"])
+    rows = [row for chunk in collocations._chunks(iter([batch])) for row in chunk.to_pylist()]
+    assert max(len(row["codes"]) for row in rows) <= 8 * (collocations.WORDS_TOGETHER + 11)
+    assert all(row["codes"][-8:] == bytes(8) for row in rows)
+    for lang, own in (("en", texts[::2]), ("de", texts[1::2])):
+        found = Counter()
+        for row in rows:
+            if row["lang"] == lang:
+                found.update({v["word"]: v["n"] for v in row["vocabulary"]})
+        assert found == Counter(" ".join(own).replace(".", "").split())
