@@ -107,6 +107,14 @@ def test_dedup_limits_rows_before_the_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+@pytest.mark.parametrize("job", [delivery.silver_tasks, crm.silver_sales_leads])
+def test_rows_are_dealt_to_tasks_before_they_are_grouped_or_sorted(spark, sf_small, job):
+    operators = plan_text(job(spark, sf_small)).split("\n\n")[0]
+    for scan in operators.split("Exchange")[1:]:
+        if "Scan" in scan:
+            assert "Aggregate" not in scan.split("Scan")[0] and "Sort" not in scan.split("Scan")[0], operators
+
+
 def test_merge_into_bucketed_table_shuffles_only_the_increment(spark, sf_small, tmp_path):
     from leadflow.operators import changes, silver
     from leadflow.sources.bronze import RawTables
