@@ -115,6 +115,15 @@ def test_rows_are_dealt_to_tasks_before_they_are_grouped_or_sorted(spark, sf_sma
             assert "Aggregate" not in scan.split("Scan")[0] and "Sort" not in scan.split("Scan")[0], operators
 
 
+def test_every_silver_table_is_dealt_to_tasks_before_it_is_grouped(spark, sf_small):
+    from leadflow.plans.refresh import silver_frames
+    from leadflow.sources.bronze import RawTables
+
+    for name, df in silver_frames(RawTables(spark, sf_small)).items():
+        scan = plan_text(df).split("\n\n")[0].split("Exchange")[-1]
+        assert "Scan" in scan and "Aggregate" not in scan, name
+
+
 def test_merge_into_bucketed_table_shuffles_only_the_increment(spark, sf_small, tmp_path):
     from leadflow.operators import changes, silver
     from leadflow.sources.bronze import RawTables
