@@ -246,11 +246,11 @@ def full_refresh(
         raise RuntimeError("no deals in the input; refusing to overwrite the stored tables")
     entities = {
         "silver_marketing_leads": silver.silver_marketing_leads(raw.meta_ads, raw.google_ads, raw.youtube_analytics),
-        "silver_sales_leads": silver.latest_entities(raw.crm_leads, "crm_leads"),
-        "silver_accounts": silver.latest_entities(raw.crm_accounts, "crm_accounts"),
-        "silver_deals": silver.latest_entities(raw.crm_deals, "crm_deals"),
-        "silver_projects": silver.latest_entities(raw.projects, "projects"),
-        "silver_tasks": silver.latest_entities(raw.tasks, "tasks"),
+        "silver_sales_leads": silver.latest_entities(silver.dealt(raw.crm_leads, "crm_leads"), "crm_leads"),
+        "silver_accounts": silver.latest_entities(silver.dealt(raw.crm_accounts, "crm_accounts"), "crm_accounts"),
+        "silver_deals": silver.latest_entities(silver.dealt(raw.crm_deals, "crm_deals"), "crm_deals"),
+        "silver_projects": silver.latest_entities(silver.dealt(raw.projects, "projects"), "projects"),
+        "silver_tasks": silver.latest_entities(silver.dealt(raw.tasks, "tasks"), "tasks"),
     }
 
     def materialize(name: str, df: DataFrame) -> DataFrame:

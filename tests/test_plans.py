@@ -124,6 +124,17 @@ def test_every_silver_table_is_dealt_to_tasks_before_it_is_grouped(spark, sf_sma
         assert "Scan" in scan and "Aggregate" not in scan, name
 
 
+def test_entities_are_dealt_to_tasks_before_they_are_sorted(spark, sf_small):
+    from leadflow.operators import silver
+    from leadflow.schemas import ENTITY_KEYS
+    from leadflow.sources.bronze import RawTables
+
+    for table in ENTITY_KEYS:
+        df = silver.latest_entities(silver.dealt(RawTables(spark, sf_small)[table], table), table)
+        shuffles = plan_text(df).split("\n\n")[0].split("Exchange")
+        assert len(shuffles) == 3 and "Sort" not in shuffles[-1] and "WindowGroupLimit" in shuffles[1], table
+
+
 def test_merge_into_bucketed_table_shuffles_only_the_increment(spark, sf_small, tmp_path):
     from leadflow.operators import changes, silver
     from leadflow.sources.bronze import RawTables
