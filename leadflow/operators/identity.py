@@ -44,13 +44,15 @@ def identity_edges(leads: DataFrame, id_col: str = "lead_id") -> DataFrame:
 
 
 def key_links(edges: DataFrame) -> DataFrame:
-    """(a, b): each node of ``edges`` (node, key) with the smallest node of each of its keys.
+    """(a, b): each node of ``edges`` (node, key) with the smallest other node of each of its keys.
 
-    The smallest nodes are checkpointed before the join, so that a key which
-    many leads share is split between tasks.
+    Keys of one node alone link nothing and are left out, which are most. The
+    smallest nodes are checkpointed before the join, so that a key which many
+    leads share is split between tasks.
     """
-    first = edges.groupBy("key").agg(F.min("node").alias("b")).checkpoint()
-    return edges.join(first, "key").select(F.col("node").alias("a"), "b")
+    shared = edges.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).filter("b < last")
+    first = shared.drop("last").checkpoint()
+    return edges.join(first, "key").filter("node != b").select(F.col("node").alias("a"), "b")
 
 
 def duplicate_lead_clusters(leads: DataFrame) -> DataFrame:

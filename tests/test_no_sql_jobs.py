@@ -91,6 +91,12 @@ def test_clusters_chain_through_email_and_phone(spark):
     }
 
 
+def test_keys_of_one_lead_make_no_links(spark):
+    # Made-up leads and keys: only k2 is shared.
+    keys = spark.createDataFrame([("L1", "k1"), ("L1", "k2"), ("L2", "k2"), ("L3", "k3")], "node STRING, key STRING")
+    assert [tuple(r) for r in identity.key_links(keys).collect()] == [("L2", "L1")]
+
+
 def test_clusters_hot_key_is_not_quadratic(spark):
     # Made-up leads: 3,000 share one phone number, one long email chain hangs off them.
     hot = [(f"H{i:05d}", None, "555 123 4567") for i in range(3000)]
