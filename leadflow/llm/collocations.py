@@ -4,7 +4,8 @@ Phrases are found by length, each length from the one before. The candidates of
 length (all their parts are frequent, so none that counts can be missing) go into
 double-array tries of bounded size that every executor gets. numpy then advances
 the states of all positions of a text together, word by word, and counts the
-states in which a candidate ends; the tasks' counts are added up. The same pass
+states in which a candidate ends; the tasks' counts are added up, packed closely
+since there are nearly as many as words. The same pass
 proposes the longer candidates: a frequent phrase with a word that often follows.
 
 Texts are cut into words once. Words are kept as 64-bit hashes, in chunks of one
@@ -33,8 +34,8 @@ WORDS_TOGETHER = 16_384
 ROW_GROUP = 16 << 20
 #: Hashed pairs of a phrase and its next word that a task holds before it hands them on.
 PAIRS_HELD = 2_000_000
-#: Rows that a task hands on at once.
-ROWS_TOGETHER = 100_000
+#: Chunks for each part that counts are dealt to, and the least number of parts.
+CHUNKS_PER_PART, LEAST_PARTS = 128, 200
 _BREAK = b"\xff"  # stands in no UTF-8 text
 _LETTERS = bytearray(range(256))
 _LETTERS[65:91] = range(97, 123)
@@ -92,14 +93,15 @@ def _chunks_of(lang: str, text: bytes) -> pa.RecordBatch:
 
 class PhraseTrie:
     """Phrases of one length as a double array: the state after a word is ``base[state] + letter``
-    if ``parent`` names the state before there. A phrase's language is its first letter."""
+    if ``parent`` names the state before there. A phrase's language is its first letter.
+    ``words`` (hashes) have letters too, whether or not a phrase holds them."""
 
-    def __init__(self, langs: list[str], phrases: np.ndarray) -> None:
+    def __init__(self, langs: list[str], phrases: np.ndarray, words: np.ndarray) -> None:
         first = np.array([self._code(lang) for lang in langs], np.uint64).reshape(-1, 1)
         rows = np.hstack([first, phrases.view(np.uint64)])
-        self.codes, letters = np.unique(rows, return_inverse=True)
+        self.codes = np.unique(np.concatenate([rows.ravel(), words.view(np.uint64)]))
+        letters = np.searchsorted(self.codes, rows)
         # Frequent words get the low letters, so that the children of a state lie close together.
-        letters = letters.reshape(rows.shape)
         order = np.argsort(-np.bincount(letters.ravel(), minlength=len(self.codes)), kind="stable")
         self.letters = np.empty(len(order), np.int64)
         self.letters[order] = np.arange(len(order))
@@ -185,8 +187,8 @@ class PhraseTrie:
         to[~good] = 0
         return np.where(good & (self.parent[to] == states), to, -1)
 
-    def find(self, lang: str, codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """(place, phrase) of every phrase in a text that is given as its words' hashes."""
+    def find(self, lang: str, codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place and number of every phrase in a text that is given as its words' hashes, and all words' letters."""
         start = self._step(np.zeros(1, np.int64), self._letters_of(np.array([self._code(lang)], np.uint64)))
         letters = self._letters_of(codes)
         at = np.flatnonzero(letters[: max(0, len(letters) - length + 1)] >= 0) if start[0] >= 0 else np.empty(0, np.int64)
@@ -194,52 +196,99 @@ class PhraseTrie:
         for k in range(length):
             states = self._step(states, letters[at + k])
             at, states = at[states >= 0], states[states >= 0]
-        return at, self.phrase[states]
+        return at, self.phrase[states], letters
 
 
-def _count(chunks: DataFrame, phrases: DataFrame, length: int, onward: bool, whole: bool) -> DataFrame:
-    """(key, next, n) over all chunks: how often each phrase occurs (``next`` NULL) and,
-    with ``onward``, how often with which word behind it, as 32 bits of the word's hash.
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers byte by byte: first the lowest byte of each, then the next. Small ones compress well so."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel().astype(np.int64)
+
+
+class PairParts:
+    """Counted pairs of a phrase and a letter, dealt to ``parts`` so that those of one phrase
+    spread over all. A part's pairs are numbered without gaps, sorted, and kept as differences."""
+
+    def __init__(self, letters: int, parts: int) -> None:
+        self.parts, self.width = parts, letters // parts + 1
+
+    def pack(self, phrases: np.ndarray, letters: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """One row (part, pairs, counts) for each part that has any of the pairs, which are sorted."""
+        part = (phrases + letters) % self.parts
+        order = np.argsort(part, kind="stable")
+        numbers, counts = (phrases * self.width + letters // self.parts)[order], counts[order]
+        found, begins = np.unique(part[order], return_index=True)
+        return pa.record_batch([
+            pa.array(found), pa.array([_packed(np.diff(own, prepend=0)) for own in np.split(numbers, begins[1:])], pa.binary()),
+            pa.array([_packed(own) for own in np.split(counts, begins[1:])], pa.binary()),
+        ], names=["part", "pairs", "counts"])
+
+    def total(self, rows: pa.Table, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(phrase, letter, count) of the pairs that the rows of one part count ``least`` times or more in all."""
+        numbers = np.concatenate([np.cumsum(_unpacked(own.as_py())) for own in rows.column("pairs")])
+        counts = np.concatenate([_unpacked(own.as_py()) for own in rows.column("counts")])
+        order = np.argsort(numbers, kind="stable")
+        numbers = numbers[order]
+        begins = np.flatnonzero(np.diff(numbers, prepend=-1))
+        sums = np.add.reduceat(counts[order], begins)
+        numbers, sums = numbers[begins[sums >= least]], sums[sums >= least]
+        phrases = numbers // self.width
+        return phrases, numbers % self.width * self.parts + (rows.column("part")[0].as_py() - phrases) % self.parts, sums
+
+
+def _count(chunks: DataFrame, phrases: DataFrame, words: np.ndarray, length: int, least: int, parts: int, onward: bool,
+           whole: bool) -> DataFrame:
+    """(key, next, n) over all chunks, from ``least`` on: how often each phrase occurs (``next`` NULL)
+    and, with ``onward``, how often with which of the frequent ``words`` behind it (hashes).
     If ``phrases`` are the ``whole`` level, words are left out where none of them ends:
     a longer phrase is frequent only if the part without its first word is a candidate too."""
     rows = phrases.select("lang", "key", "codes").toArrow()
     codes = rows.column("codes").combine_chunks().flatten().to_numpy().reshape(-1, length)
-    trie = PhraseTrie(rows.column("lang").to_pylist(), codes)
-    shared = chunks.sparkSession.sparkContext.broadcast((trie, rows.column("key").to_numpy()))
-
-    def emitted(keys: np.ndarray, following: np.ndarray | None, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        after = pa.nulls(len(keys), pa.int64()) if following is None else pa.array(following)
-        rows = pa.record_batch([pa.array(keys), after, pa.array(counts)], names=["key", "next", "n"])
-        return (rows.slice(k, ROWS_TOGETHER) for k in range(0, len(rows), ROWS_TOGETHER))
+    trie = PhraseTrie(rows.column("lang").to_pylist(), codes, words)
+    size, alone = len(codes), len(trie.codes)  # stands for no word behind the phrase
+    dealt = PairParts(alone + 1, parts)
+    context = chunks.sparkSession.sparkContext
+    shared = context.broadcast(trie)
+    names = context.broadcast((rows.column("key").to_numpy(), trie.codes[np.argsort(trie.letters)].view(np.int64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, keys = shared.value
-        totals = np.zeros(len(keys), np.int64)
+        trie = shared.value
+        totals = np.zeros(size, np.int64)
         held: list[np.ndarray] = []
 
-        def pairs() -> Iterator[pa.RecordBatch]:
+        def pairs() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(held), return_counts=True)
-            return emitted(keys[found >> 32], found & 0xFFFFFFFF, counts)
+            held.clear()
+            return dealt.pack(found >> 32, found & 0xFFFFFFFF, counts)
 
         for batch in batches:
             for lang, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = np.frombuffer(packed.as_buffer(), np.uint64)
-                at, found = trie.find(lang, words, length)
+                at, found, letters = trie.find(lang, np.frombuffer(packed.as_buffer(), np.uint64), length)
                 totals += np.bincount(found, minlength=len(totals))
                 if onward:
-                    following = words[np.minimum(at + length, len(words) - 1)]
-                    # The last word of every chunk is a break.
-                    inside = np.diff(at, append=-1) == 1 if whole else following != 0
-                    held.append(found[inside].astype(np.int64) << 32 | (following[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64))
+                    # The last word of every chunk is a break, which has no letter.
+                    following = letters[np.minimum(at + length, len(letters) - 1)]
+                    inside = np.diff(at, append=-1) == 1 if whole else following >= 0
+                    held.append(found[inside].astype(np.int64) << 32 | following[inside])
                     if sum(map(len, held)) > PAIRS_HELD:
-                        yield from pairs()
-                        held.clear()
-        if held:
-            yield from pairs()
+                        yield pairs()
+        if sum(map(len, held)):
+            yield pairs()
         some = np.flatnonzero(totals)
-        yield from emitted(keys[some], None, totals[some])
+        if len(some):
+            yield dealt.pack(some, np.full(len(some), alone), totals[some])
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys, words = names.value
+        found, letters, counts = dealt.total(rows, least)
+        after = pa.array(words[np.minimum(letters, alone - 1)], mask=letters == alone)
+        return pa.table([pa.array(keys[found]), after, pa.array(counts)], names=["key", "next", "n"])
 
-    return chunks.select("lang", "codes").mapInArrow(run, "key long, next long, n long")
+    found = chunks.select("lang", "codes").mapInArrow(run, "part long, pairs binary, counts binary")
+    return found.groupBy("part").applyInArrow(add, "key long, next long, n long")
 
 
 def _key(phrase: Column) -> Column:
@@ -255,12 +304,14 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text_co
     language is ``und``; NULL and empty texts have no words.
     """
     texts = docs.filter(F.col(text_col) != "").select(F.coalesce(lang_col, F.lit("und")).alias("lang"), text_col)
-    chunks = stored(texts.mapInArrow(_chunks, _CHUNK), "word_chunks", ROW_GROUP)
+    chunks = stored(texts.mapInArrow(_chunks, _CHUNK), "word_chunks", ROW_GROUP, "zstd")
     vocabulary = stored(
         chunks.select("lang", F.inline("vocabulary")).groupBy("lang", "word", "code").agg(F.sum("n").alias("n")), "vocabulary"
     )
     sizes = vocabulary.groupBy("lang").agg(F.sum("n").alias("n"))
     words = vocabulary.filter(F.col("n") >= least).select("lang", "word", "code")
+    known = words.select("code").distinct().toArrow().column("code").to_numpy()
+    parts = max(LEAST_PARTS, chunks.count() // CHUNKS_PER_PART)
     candidates = words.select("lang", F.col("word").alias("phrase"), F.array("code").alias("codes"), _key(F.col("word")).alias("key"))
     levels = []
     for length in range(1, longest + 1):
@@ -268,8 +319,8 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text_co
         tries = -(-candidates.count() // PHRASES_TOGETHER)
         counts = [
             stored(
-                _count(chunks, candidates.filter(F.pmod("key", F.lit(tries)) == k), length, length < longest, tries == 1)
-                .groupBy("key", "next").agg(F.sum("n").alias("n")).filter(F.col("n") >= least), "phrase_counts"
+                _count(chunks, candidates.filter(F.pmod("key", F.lit(tries)) == k), known, length, least, parts,
+                       length < longest, tries == 1), "phrase_counts"
             )
             for k in range(tries)
         ]
@@ -284,8 +335,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text_co
         if length == longest:
             break
         often = every.filter("next IS NOT NULL")
-        # Words that share the 32 bits are all proposed; the next pass counts them apart.
-        following = words.withColumn("next", F.col("code").bitwiseAND(0xFFFFFFFF))
+        following = words.withColumn("next", F.col("code"))
         longer = frequent.drop("n").join(often.drop("n"), "key").join(following, ["lang", "next"]).select(
             "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), F.concat("codes", F.array("code")).alias("codes")
         )

@@ -12,7 +12,7 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def stored(df: DataFrame, name: str, row_group: int = 128 << 20) -> DataFrame:
+def stored(df: DataFrame, name: str, row_group: int = 128 << 20, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder and read it back.
 
     Cuts the lineage with files that outlive any executor, and gives Spark the
@@ -22,5 +22,5 @@ def stored(df: DataFrame, name: str, row_group: int = 128 << 20) -> DataFrame:
     them holds one whole.
     """
     path = fresh_dir(df.sparkSession, "corpus", name)
-    df.write.option("parquet.block.size", row_group).parquet(path)
+    df.write.option("parquet.block.size", row_group).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,7 +7,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from leadflow.llm import collocations, queries, repetition, token_counts
@@ -161,3 +163,21 @@ def test_chunks_stay_small_and_lose_nothing(monkeypatch):
             if row["lang"] == lang:
                 found.update({v["word"]: v["n"] for v in row["vocabulary"]})
         assert found == Counter(" ".join(own).replace(".", "").split())
+
+
+def test_counted_pairs_are_packed_closely_and_add_up():
+    rng = np.random.default_rng(5)
+    dealt = collocations.PairParts(letters=50_000, parts=40)
+    tasks, want = [], Counter()
+    for _ in range(2):
+        pairs = np.unique(rng.integers(0, 50_000, 200_000) << 32 | rng.zipf(1.3, 200_000) % 50_000)
+        counts = rng.integers(1, 4, len(pairs))
+        want.update(dict(zip(pairs.tolist(), counts.tolist(), strict=True)))
+        tasks.append(dealt.pack(pairs >> 32, pairs & 0xFFFFFFFF, counts))
+        sent = b"".join(value.as_py() for name in ("pairs", "counts") for value in tasks[-1].column(name))
+        assert len(pa.compress(sent, "lz4", asbytes=True)) < 6 * len(pairs)
+    rows, got = pa.Table.from_batches(tasks), {}
+    for part in range(40):
+        found, letters, sums = dealt.total(rows.filter(pc.equal(rows["part"], part)), least=4)
+        got |= dict(zip((found << 32 | letters).tolist(), sums.tolist(), strict=True))
+    assert got == {pair: n for pair, n in want.items() if n >= 4}
