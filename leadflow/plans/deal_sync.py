@@ -12,6 +12,8 @@ from leadflow.sources.keyed_store import KeyedStore, drain
 
 #: The version fetched last wins; on one page, the last element.
 FETCH_ORDER = ["fetched_at", "page_id", "position"]
+#: Stands between the JSON documents of one file (as in RFC 7464), so each may spread over several lines.
+RECORD_SEPARATOR = "\x1e"
 _DEALS = ("deal_id STRING, deal_name STRING, stage STRING, value DECIMAL(18,2), close_date DATE, account_name STRING, "
           "fetched_at TIMESTAMP_NTZ, page_id BIGINT, position INT")
 
@@ -25,7 +27,10 @@ def fetched_deals(pages: DataFrame) -> DataFrame:
 
 def sync_deals(spark: SparkSession, landed: str, state_dir: str, allow_empty: bool = False, won_mode: str = "contains",
                buckets: int = 32) -> KeyedStore:
-    """Apply the JSON documents at ``landed`` (one per file) that no earlier run has read.
+    """Apply the JSON documents at ``landed`` that no earlier run has read.
+
+    A file holds one document in UTF-8, or many with ``RECORD_SEPARATOR`` between
+    them; where there are many pages, few large files are listed and read much faster.
 
     All new documents are parsed before anything is written, so a malformed one
     fails the run and leaves every table as it was; the next run reads them again.
@@ -47,7 +52,7 @@ def sync_deals(spark: SparkSession, landed: str, state_dir: str, allow_empty: bo
             {"current_deals": (*store.write(deals, "current_deals", "deal_id"), touched)}, notes,
         )
 
-    reader = spark.readStream.schema(DEAL_PAGES).option("multiLine", True).option("mode", "FAILFAST")
+    reader = spark.readStream.schema(DEAL_PAGES).option("lineSep", RECORD_SEPARATOR).option("mode", "FAILFAST")
     drain(store, "deal_documents", reader.json(landed), apply).awaitTermination()
     deals = current_deals(store)
     if not allow_empty and deals.isEmpty():

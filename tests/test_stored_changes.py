@@ -110,6 +110,14 @@ def test_deal_documents_over_several_runs(spark, tmp_path):
     assert {r.deal_id: r.fetched_at.day for r in current_deals(keyed_store.KeyedStore(spark, state)).collect()}["x"] == 5
 
 
+def test_one_file_holds_many_deal_documents(spark, tmp_path):
+    documents = [_document(1, 5, [("x", "Won", "10")]), _document(2, 6, None), _document(3, 7, [("x", "Lost", "4"), ("y", "Open", "2")])]
+    (tmp_path / "a.json").write_text("\x1e".join(documents))
+    store = sync_deals(spark, f"{tmp_path}/*.json", str(tmp_path / "state"))
+    assert {(r.deal_id, r.stage, r.fetched_at.day) for r in current_deals(store).collect()} == {("x", "Lost", 7), ("y", "Open", 7)}
+    assert [tuple(r) for r in store.read("pages_without_data").collect()] == [(1, 2)]
+
+
 def test_no_deals_do_not_blank_the_report(spark, tmp_path):
     (tmp_path / "a.json").write_text(_document(1, 1, None))
     with pytest.raises(RuntimeError, match="refusing"):
